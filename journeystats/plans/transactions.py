@@ -107,7 +107,8 @@ def device_ols_fit(spark: SparkSession, base: str) -> DataFrame:
 def _long_measures(spark: SparkSession, base: str) -> DataFrame:
     rows = transactions(spark, base)
     pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in MEASURES])
-    return rows.select("deviceCategory", F.explode(pairs).alias("_m")).select("_m.measure", "deviceCategory", "_m.value")
+    kept = rows.where(F.col("deviceCategory").isNotNull())
+    return kept.select("deviceCategory", F.explode(pairs).alias("_m")).select("_m.measure", "deviceCategory", "_m.value")
 
 
 def box_summary(spark: SparkSession, base: str) -> DataFrame:

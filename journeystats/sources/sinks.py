@@ -28,21 +28,27 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "journeystats", *parts])
 
 
+CSV_NULL = "\\N"  # marker for a null field, distinct from an empty string
+
+
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headed, comma-separated files, replacing earlier output.
 
-    Nulls are written as empty unquoted fields and empty strings as a quoted
-    empty field, so both read back as they were; quotes inside text are
-    escaped by doubling, so commas, quotes and non-ASCII text survive.
+    Nulls are written as ``\\N`` and empty strings as a quoted empty field, so
+    both read back as they were (with :func:`read_csv`); quotes inside text are
+    escaped by doubling, and surrounding white space is kept, so commas,
+    quotes, trailing spaces and non-ASCII text survive.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", None)
+        .option("nullValue", CSV_NULL)
         .option("emptyValue", '""')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

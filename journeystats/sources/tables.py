@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from journeystats.sources.sinks import CSV_NULL
+
 # One row per exported web session; hits and products nest two levels deep.
 SESSIONS_SCHEMA = (
     "fullvisitorid STRING, visitId BIGINT, visitNumber BIGINT, visitStartTime BIGINT, "
@@ -72,12 +74,21 @@ def read_country_stats(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",") -> DataFrame:
-    """A headed CSV file or folder.
+    """A headed CSV file or folder, as written by :func:`journeystats.sources.write_csv_folder`.
 
     With ``schema`` the declared types are used (the production path); without
     it the types are inferred from the data, as an analyst's notebook would.
     """
-    reader = spark.read.option("header", True).option("sep", sep)
+    reader = (
+        spark.read.option("header", True)
+        .option("sep", sep)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .option("nullValue", CSV_NULL)
+    )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
