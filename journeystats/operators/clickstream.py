@@ -183,18 +183,24 @@ def purchase_span(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _transaction_ids() -> Column:
+    # A leaf path through the hit array: Parquet then reads only the transaction
+    # ids of the hits, not the pages and products around them.
+    return F.col("hits.transaction.transactionId")
+
+
 def session_days(sessions: DataFrame) -> DataFrame:
     """One row per (visitor, valid date, device): whether any session bought, and the
     smallest and largest transaction id seen, which tell repeat buyers apart without a
     distinct count. Rows with a malformed date are dropped; repeats collapse."""
     day = parse_yyyymmdd("date")
-    tids = F.transform(_purchase_hits(), lambda h: h["transaction"]["transactionId"])
+    tids = _transaction_ids()
     return (
         sessions.select(
             VISITOR,
             day.alias("day"),
             F.col("device.deviceCategory").alias("device"),
-            _has_purchase().alias("bought"),
+            F.coalesce(F.exists(tids, lambda t: t.isNotNull()), F.lit(False)).alias("bought"),
             F.array_min(tids).alias("min_tid"),
             F.array_max(tids).alias("max_tid"),
         )
@@ -297,8 +303,12 @@ def durations_from_days(
     on_last = F.col("day") == F.col("last_visit")
     on_event = F.col("bought") & (F.col("day") == F.col("event_day"))
 
+    # x is partitioned by visitor after the window, so the per-visitor aggregate
+    # below needs no further shuffle. Each visitor's candidate devices are the
+    # distinct devices of one day, a handful of values.
+    candidates = x.where(on_last | on_event)
     if ties == "one":
-        subjects = x.groupBy(VISITOR).agg(
+        subjects = candidates.groupBy(VISITOR).agg(
             F.first("first_visit").alias("first_visit"),
             F.first("last_visit").alias("last_visit"),
             F.first("event_day").alias("event_day"),
@@ -307,11 +317,20 @@ def durations_from_days(
         )
         device = F.when(F.col("event_day").isNotNull(), F.col("event_device")).otherwise(F.col("last_device"))
     else:
-        last_devices = x.where(on_last).select(
-            VISITOR, "first_visit", "last_visit", "event_day", F.col("device").alias("last_device")
+        # Devices are wrapped in a struct so that a null device is kept as a value.
+        grouped = candidates.groupBy(VISITOR).agg(
+            F.first("first_visit").alias("first_visit"),
+            F.first("last_visit").alias("last_visit"),
+            F.first("event_day").alias("event_day"),
+            F.collect_list(F.when(on_last, F.struct(F.col("device").alias("d")))).alias("_last"),
+            F.collect_list(F.when(on_event, F.struct(F.col("device").alias("d")))).alias("_event"),
+        )
+        subjects = (
+            grouped.withColumn("_l", F.explode("_last"))
+            .withColumn("_e", F.explode_outer("_event"))
+            .select(VISITOR, "first_visit", "last_visit", "event_day",
+                    F.col("_l.d").alias("last_device"), F.col("_e.d").alias("event_device"))
         )
-        event_devices = x.where(on_event).select(VISITOR, F.col("device").alias("event_device"))
-        subjects = last_devices.join(event_devices, VISITOR, "left")
         device = F.coalesce(F.col("event_device"), F.col("last_device"))
 
     visitor = F.col(VISITOR) if id_prefix is None else F.concat(F.lit(id_prefix), F.col(VISITOR))
