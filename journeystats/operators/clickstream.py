@@ -346,9 +346,13 @@ def durations_from_days(
 
 
 def product_appearances(sessions: DataFrame) -> DataFrame:
-    """One row per (session row, hit, product entry), with the session's visit total."""
-    hits = sessions.select(VISITOR, F.col("totals.visits").alias("visits"), F.explode("hits").alias("h"))
-    return hits.select(VISITOR, "visits", F.explode("h.product").alias("p")).select(
+    """One row per (session row, hit, product entry), with the session's visit total.
+
+    The products are reached through the leaf path ``hits.product``, so the
+    scan reads no page or transaction fields.
+    """
+    per_hit = sessions.select(VISITOR, F.col("totals.visits").alias("visits"), F.explode("hits.product").alias("ps"))
+    return per_hit.select(VISITOR, "visits", F.explode("ps").alias("p")).select(
         VISITOR,
         "visits",
         F.col("p.v2ProductName").alias("Product"),
@@ -390,6 +394,9 @@ def purchase_features(sessions: DataFrame) -> DataFrame:
     null product name or category matches nothing. The visitor id is dropped
     afterwards and the rows are not de-duplicated again, so lines can repeat.
     """
+    # Only the leaves a line needs are zipped, so the scan skips pages and other hit fields.
+    hit_parts = F.arrays_zip(
+        F.col("hits.transaction.transactionId"), F.col("hits.transaction.transactionRevenue"), F.col("hits.product"))
     purchases = sessions.select(
         VISITOR,
         F.col("device.deviceCategory").alias("deviceCategory"),
@@ -397,18 +404,18 @@ def purchase_features(sessions: DataFrame) -> DataFrame:
         F.col("trafficSource.campaign").alias("campaign"),
         F.col("trafficSource.medium").alias("medium"),
         F.col("geoNetwork.country").alias("country"),
-        F.explode(_purchase_hits()).alias("h"),
-    )
+        F.explode(hit_parts).alias("h"),
+    ).where(F.col("h.transactionId").isNotNull())
     lines = (
         purchases.select(
-            F.col("h.transaction.transactionId").alias("ID_Transaction"),
+            F.col("h.transactionId").alias("ID_Transaction"),
             "deviceCategory",
             "operatingSystem",
             "campaign",
             "medium",
             "country",
             VISITOR,
-            F.coalesce(F.col("h.transaction.transactionRevenue") / MILLION, F.lit(0.0)).alias("CA"),
+            F.coalesce(F.col("h.transactionRevenue") / MILLION, F.lit(0.0)).alias("CA"),
             F.explode("h.product").alias("p"),
         )
         .select(

@@ -123,7 +123,14 @@ def logrank_test(subjects: DataFrame, group: str = "device", duration: str = "ti
     Output: one row ``statistic double, df bigint, p_value double, reject boolean``.
     """
     spark = subjects.sparkSession
-    kept = subjects.where(F.col(group).isNotNull())
+    kept = subjects.where(F.col(group).isNotNull()).persist()
+    try:
+        return _logrank(spark, kept, group, duration, event, alpha)
+    finally:
+        kept.unpersist()
+
+
+def _logrank(spark: SparkSession, kept: DataFrame, group: str, duration: str, event: str, alpha: float) -> DataFrame:
     levels = _levels(kept, group)
     k = len(levels)
     if k <= 1:

@@ -25,6 +25,7 @@ MIXED_AXES = 96
 CLUSTER_COUNTS = [3, 4]
 ELBOW_KS = range(1, 10)
 N_INIT = 10
+ELBOW_N_INIT = 3  # the elbow chart needs only the level of each k's inertia
 SEED = 7
 FEATURES_SCHEMA = (
     "ID_Transaction STRING, deviceCategory STRING, operatingSystem STRING, campaign STRING, medium STRING, "
@@ -141,8 +142,9 @@ def mixed_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _vectors(mixed: DataFrame) -> DataFrame:
-    # Checkpointed for a short lineage, and cached for the many passes of the fits.
-    return cut_lineage(sg.as_vectors(mixed, "mixed").select("_features")).persist()
+    # Checkpointed for a short lineage, sized to the row count, and cached for
+    # the many passes of the fits.
+    return sg.sized_for_fitting(cut_lineage(sg.as_vectors(mixed, "mixed").select("_features")))
 
 
 def _fits(mixed: DataFrame, ks=CLUSTER_COUNTS, n_init: int = N_INIT) -> dict[int, sg.Clustering]:
@@ -165,7 +167,7 @@ def kmeans_elbow(spark: SparkSession, base: str) -> DataFrame:
     mixed = _mixed(spark, base)[0]
     vectors = _vectors(mixed)
     try:
-        curve = sg.elbow(vectors, ELBOW_KS, n_init=N_INIT, seed=SEED)
+        curve = sg.elbow(vectors, ELBOW_KS, n_init=ELBOW_N_INIT, seed=SEED)
     finally:
         vectors.unpersist()
     return spark.createDataFrame(curve, "k int, inertia double")
