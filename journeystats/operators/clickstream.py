@@ -104,34 +104,36 @@ def session_quality(sessions: DataFrame) -> DataFrame:
     than their date, restated sessions (one visitor and visit id in more than
     one shard), null and empty hit arrays and null visit totals.
 
-    The rows are shuffled once by (visitor, visit id); the exact distinct-row
-    count and the restatement count then both aggregate within that
-    partitioning, and the final row is a global sum.
+    Distinct rows are found without shuffling the rows themselves: each row is
+    reduced to its visitor, visit id and two independent hashes of all its
+    columns (96 bits), which together identify it within its visit; copies of
+    a row can only collide with rows of the same visit, a handful at most.
+    Every other count is a function of the row, so one partial aggregation per
+    (visit, row identity) and one per visit give all the numbers.
     """
     day = parse_yyyymmdd("date")
-    keyed = sessions.repartition(VISITOR, "visitId")
-    distinct_rows = keyed.groupBy(*sessions.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    c = F.col("_copies")
-    flags = distinct_rows.select(
+    every = [F.col(c) for c in sessions.columns]
+    rows = sessions.select(
         VISITOR,
         "visitId",
         "table_suffix",
-        c,
-        F.when(day.isNull(), c).otherwise(0).alias("_malformed"),
-        F.when(day.isNotNull() & (F.col("table_suffix") > F.col("date")), c).otherwise(0).alias("_late"),
-        F.when(F.col("hits").isNull(), c).otherwise(0).alias("_null_hits"),
-        F.when(F.size("hits") == 0, c).otherwise(0).alias("_empty_hits"),
-        F.when(F.col("totals.visits").isNull(), c).otherwise(0).alias("_null_visits"),
+        F.xxhash64(*every).alias("_h1"),
+        F.hash(*every).alias("_h2"),
+        day.isNull().cast("long").alias("_malformed"),
+        (day.isNotNull() & (F.col("table_suffix") > F.col("date"))).cast("long").alias("_late"),
+        F.col("hits").isNull().cast("long").alias("_null_hits"),
+        F.coalesce(F.size("hits") == 0, F.lit(False)).cast("long").alias("_empty_hits"),
+        F.col("totals.visits").isNull().cast("long").alias("_null_visits"),
     )
-    per_visit = flags.groupBy(VISITOR, "visitId").agg(
+    flags = ["_malformed", "_late", "_null_hits", "_empty_hits", "_null_visits"]
+    distinct_rows = rows.groupBy(VISITOR, "visitId", "_h1", "_h2").agg(
+        F.count(F.lit(1)).alias("_copies"), F.first("table_suffix").alias("table_suffix"),
+        *[F.first(f).alias(f) for f in flags])
+    per_visit = distinct_rows.groupBy(VISITOR, "visitId").agg(
         F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum("_malformed").alias("malformed"),
-        F.sum("_late").alias("late"),
         (F.min("table_suffix") < F.max("table_suffix")).cast("long").alias("restated"),
-        F.sum("_null_hits").alias("null_hits"),
-        F.sum("_empty_hits").alias("empty_hits"),
-        F.sum("_null_visits").alias("null_visits"),
+        *[F.sum(F.col(f) * F.col("_copies")).alias(f) for f in flags],
     )
 
     def total(name: str, out: str) -> Column:
@@ -140,12 +142,12 @@ def session_quality(sessions: DataFrame) -> DataFrame:
     return per_visit.agg(
         total("rows", "n_rows"),
         total("distinct_rows", "n_distinct"),
-        total("malformed", "n_malformed_dates"),
-        total("late", "n_late"),
+        total("_malformed", "n_malformed_dates"),
+        total("_late", "n_late"),
         total("restated", "n_restated"),
-        total("null_hits", "n_null_hits"),
-        total("empty_hits", "n_empty_hits"),
-        total("null_visits", "n_null_visits"),
+        total("_null_hits", "n_null_hits"),
+        total("_empty_hits", "n_empty_hits"),
+        total("_null_visits", "n_null_visits"),
     )
 
 

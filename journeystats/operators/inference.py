@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeystats.functions.distributions import chi2_upper_tail, f_upper_tail, student_t_two_sided
+from journeystats.sources.sinks import cut_lineage
 
 MAX_LEVELS = 1000
 
@@ -200,21 +201,75 @@ def ols_one_factor(df: DataFrame, value: str, factor: str) -> DataFrame:
 # ---------------------------------------------------------------- box plot
 
 
+def sorted_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` sorted by ``order`` with ``_pos``, each row's 0-based place in that order.
+
+    Spark range-partitions and sorts the rows; a row's place is its index in
+    its sorted partition plus the row count of the earlier partitions (one
+    small row per partition). The sorted rows are checkpointed first, so both
+    passes see the same partitioning and no task holds more than one partition,
+    however large a group is.
+    """
+    ordered = cut_lineage(
+        df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    )
+    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"),
+    )
+    # monotonically_increasing_id is (partition id << 33) + index within the partition.
+    index = F.col("_row") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return ordered.join(F.broadcast(offsets), "_pid").withColumn("_pos", index + F.col("_offset")).drop(
+        "_pid", "_row", "_offset")
+
+
+def exact_quantiles(df: DataFrame, value: str, by: str, probs: Sequence[float]) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per level of ``by``: ``(by, n, q0, q1, ...)``.
+
+    The p-quantile of a group's sorted values x_0..x_(n-1) sits at position
+    (n - 1)p. Values are globally sorted by (group, value) and numbered (see
+    :func:`sorted_positions`); a group's rows are then contiguous, so its order
+    statistics are the rows at its first position plus the target offsets.
+    Only those few rows per group are joined back: no task ever holds a whole
+    group, which a per-group percentile aggregate would.
+    """
+    v = clean_measure(value)
+    kept = df.select(F.col(by).alias(by), v.alias("_v")).where(F.col(by).isNotNull() & F.col("_v").isNotNull())
+    ranked = sorted_positions(kept, [F.col(by), F.col("_v")])
+    groups = ranked.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("_start"))
+    targets = []
+    for i, p in enumerate(probs):
+        at = (F.col("n") - 1) * F.lit(float(p))
+        lo = F.floor(at).cast("long")
+        targets.append(F.struct(F.lit(i).alias("i"), (F.col("_start") + lo).alias("lo"),
+                                (F.col("_start") + F.ceil(at).cast("long")).alias("hi"), (at - lo).alias("frac")))
+    wanted = groups.select(by, "n", F.explode(F.array(*targets)).alias("_t")).select(by, "n", "_t.*")
+    ends = wanted.select(by, "i", F.explode(F.array(F.struct(F.lit(0).alias("end"), F.col("lo").alias("_pos")),
+                                                    F.struct(F.lit(1).alias("end"), F.col("hi").alias("_pos")))).alias("_e"))
+    ends = ends.select(by, "i", "_e.end", "_e._pos")
+    values = ends.join(ranked.select("_pos", "_v"), "_pos")
+    picked = values.groupBy(by, "i").agg(F.max(F.when(F.col("end") == 0, F.col("_v"))).alias("_lo"),
+                                         F.max(F.when(F.col("end") == 1, F.col("_v"))).alias("_hi"))
+    q = wanted.join(picked, [by, "i"]).select(by, "n", "i", (F.col("_lo") + F.col("frac") * (F.col("_hi") - F.col("_lo"))).alias("q"))
+    return q.groupBy(by).agg(F.first("n").alias("n"),
+                             *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))])
+
+
 def box_summary(df: DataFrame, value: str, by: str) -> DataFrame:
     """Box-plot data per level of ``by``: quartiles, whiskers and outliers.
 
-    Quartiles interpolate linearly between order statistics (position
-    (n - 1)p). Whiskers are the furthest values within 1.5 IQR of the box;
-    outliers are all values beyond them, ascending with repeats. The fences of
-    each group (one row per group) are joined back to the values, then a
-    second aggregation finds whiskers and outliers.
+    Quartiles are exact (:func:`exact_quantiles`). Whiskers are the furthest
+    values within 1.5 IQR of the box; outliers are all values beyond them,
+    ascending with repeats. The fences of each group (one row per group) are
+    joined back to the values, and one more aggregation finds whiskers and
+    outliers.
     """
     v = clean_measure(value)
     kept = df.select(F.col(by).alias(by), v.alias("_v")).where(F.col(by).isNotNull() & F.col("_v").isNotNull())
-    q = kept.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(kept, "_v", by, [0.25, 0.5, 0.75]).select(
+        by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     fences = q.select("*", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
     # Values below the lower fence are exactly those below the lower whisker (the

@@ -133,7 +133,7 @@ def mixed_vectors(features: DataFrame, model: fa.MCAModel) -> DataFrame:
 def _mixed(spark: SparkSession, base: str) -> tuple[DataFrame, fa.MCAModel]:
     features = _checkpointed_features(spark, base)
     model = fa.fit_mca(features, CATEGORICALS, MCA_AXES)
-    return cut_lineage(mixed_vectors(features, model)), model
+    return mixed_vectors(features, model), model
 
 
 def mixed_features(spark: SparkSession, base: str) -> DataFrame:
