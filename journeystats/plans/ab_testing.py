@@ -116,3 +116,20 @@ def ab_significance(spark: SparkSession, base: str) -> DataFrame:
         F.col("term").alias("test"), F.col("z").alias("statistic"), F.lit(None).cast("long").alias("df"), "p_value")
     both = overall.unionByName(terms)
     return both.withColumn("reject", F.col("p_value") < F.lit(ALPHA))
+
+
+def variant_daily_conversions(spark: SparkSession, base: str) -> DataFrame:
+    """Exposures, conversions and conversion rate per UTC day of exposure and variant.
+
+    The daily series shows whether a variant's effect is stable over the test
+    or driven by a few days. Rows as in the model: distinct exposures with a
+    known variant and label.
+    """
+    rows = exposures(spark, base).where(_usable())
+    # Days since 1970-01-01 from the instant itself, independent of the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("exposed_at") / F.lit(86_400_000_000)).cast("int"))
+    counts = rows.groupBy(day.alias("day"), "Views").agg(
+        F.count(F.lit(1)).alias("exposures"),
+        F.sum(binary_recode("Conversions", YES, NO)).cast("long").alias("conversions"),
+    )
+    return counts.withColumn("rate", F.col("conversions") / F.col("exposures"))

@@ -34,6 +34,12 @@ def km_confidence_band(spark: SparkSession, base: str) -> DataFrame:
     return curve.select("time", "survival", "ci_lower", "ci_upper")
 
 
+def km_retention_confidence_band(spark: SparkSession, base: str) -> DataFrame:
+    """The time-to-last-purchase curve with its 95% log-log Greenwood band."""
+    curve = sv.kaplan_meier(retention_durations(spark, base), confidence=True)
+    return curve.select("time", "survival", "ci_lower", "ci_upper")
+
+
 def km_predict(spark: SparkSession, base: str) -> DataFrame:
     """Probability of not yet having bought 0, 1, 11, 200 and 365 days after the first visit."""
     curve = sv.kaplan_meier(conversion_durations(spark, base))
@@ -107,6 +113,11 @@ def cox_one_vs_rest(spark: SparkSession, base: str) -> DataFrame:
     return _one_vs_rest_table(spark, cut_lineage(conversion_durations(spark, base)))
 
 
+def cox_retention_one_vs_rest(spark: SparkSession, base: str) -> DataFrame:
+    """One proportional-hazards model of time to last purchase per device, that device against all others."""
+    return _one_vs_rest_table(spark, cut_lineage(retention_durations(spark, base)))
+
+
 def cox_device_dummies(spark: SparkSession, base: str) -> DataFrame:
     """One proportional-hazards model with an indicator per non-desktop device."""
     subjects = cut_lineage(conversion_durations(spark, base).where(F.col("device").isNotNull()))

@@ -17,7 +17,9 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     is used, but only when Spark runs in local mode: on a cluster a machine-local
     folder would not survive the loss of an executor.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder is stable across applications, so a restarted job finds
+    # its streaming progress again; the context's own folder is a per-run subfolder.
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
