@@ -23,47 +23,34 @@ VISITOR = "fullvisitorid"
 MILLION = 1_000_000.0
 
 
-def _is_purchase(hit: Column) -> Column:
-    return hit["transaction"]["transactionId"].isNotNull()
-
-
-def _purchase_hits(hits: Column | str = "hits") -> Column:
-    """The purchase hits of a session, filtered before any explode so other hits never become rows."""
-    return F.filter(hits, _is_purchase)
-
+# ---------------------------------------------------------------- flattening
 
-def _has_purchase(hits: Column | str = "hits") -> Column:
-    # exists() is null for a null array; such a session is still a visit without purchase.
-    return F.coalesce(F.exists(hits, _is_purchase), F.lit(False))
 
+def _hit_leaves(**leaves: str) -> Column:
+    """The hit array reduced to the named leaf fields, zipped back into one struct per hit.
 
-# ---------------------------------------------------------------- flattening
+    Each leaf is a path through the array (``hits.transaction.transactionId``),
+    so Parquet reads only those fields and not the whole hit.
+    """
+    return F.arrays_zip(*[F.col(path).alias(name) for name, path in leaves.items()])
 
 
 def session_hits(sessions: DataFrame) -> DataFrame:
     """One row per hit; sessions with null or empty ``hits`` give no rows."""
-    return sessions.select(VISITOR, "visitId", "date", "table_suffix", F.explode("hits").alias("h")).select(
-        VISITOR,
-        "visitId",
-        "date",
-        "table_suffix",
-        F.col("h.hitNumber").alias("hitNumber"),
-        F.col("h.type").alias("type"),
-        F.col("h.page.pagePath").alias("pagePath"),
-        F.col("h.transaction.transactionId").alias("transactionId"),
-        F.col("h.transaction.transactionRevenue").alias("transactionRevenue"),
+    hits = _hit_leaves(hitNumber="hits.hitNumber", type="hits.type", pagePath="hits.page.pagePath",
+                       transactionId="hits.transaction.transactionId",
+                       transactionRevenue="hits.transaction.transactionRevenue")
+    return sessions.select(VISITOR, "visitId", "date", "table_suffix", F.explode(hits).alias("h")).select(
+        VISITOR, "visitId", "date", "table_suffix", "h.hitNumber", "h.type", "h.pagePath", "h.transactionId",
+        "h.transactionRevenue",
     )
 
 
 def hit_products(sessions: DataFrame) -> DataFrame:
     """One row per product entry of every hit; hits with no product give no rows."""
-    hits = sessions.select(VISITOR, "visitId", F.explode("hits").alias("h"))
-    return hits.select(
-        VISITOR,
-        "visitId",
-        F.col("h.hitNumber").alias("hitNumber"),
-        F.col("h.transaction.transactionId").alias("transactionId"),
-        F.explode("h.product").alias("p"),
+    hits = _hit_leaves(hitNumber="hits.hitNumber", transactionId="hits.transaction.transactionId", product="hits.product")
+    return sessions.select(VISITOR, "visitId", F.explode(hits).alias("h")).select(
+        VISITOR, "visitId", "h.hitNumber", "h.transactionId", F.explode("h.product").alias("p"),
     ).select(
         VISITOR,
         "visitId",
@@ -79,13 +66,13 @@ def hit_products(sessions: DataFrame) -> DataFrame:
 
 def purchase_hits(sessions: DataFrame) -> DataFrame:
     """One row per purchase hit, revenue converted from millionths to currency units."""
-    return sessions.select(VISITOR, "visitId", "date", F.explode(_purchase_hits()).alias("h")).select(
-        VISITOR,
-        "visitId",
-        "date",
-        F.col("h.hitNumber").alias("hitNumber"),
-        F.col("h.transaction.transactionId").alias("transactionId"),
-        (F.col("h.transaction.transactionRevenue") / MILLION).alias("revenue"),
+    hits = _hit_leaves(hitNumber="hits.hitNumber", transactionId="hits.transaction.transactionId",
+                       revenue="hits.transaction.transactionRevenue")
+    return (
+        sessions.select(VISITOR, "visitId", "date", F.explode(hits).alias("h"))
+        .where(F.col("h.transactionId").isNotNull())
+        .select(VISITOR, "visitId", "date", "h.hitNumber", "h.transactionId",
+                (F.col("h.revenue") / MILLION).alias("revenue"))
     )
 
 
@@ -173,9 +160,8 @@ def purchase_span(sessions: DataFrame) -> DataFrame:
     """First and last purchase date and the distinct transaction count of every buyer."""
     day = parse_yyyymmdd("date")
     return (
-        sessions.select(VISITOR, day.alias("day"), F.explode(_purchase_hits()).alias("h"))
-        .where(F.col("day").isNotNull())
-        .select(VISITOR, "day", F.col("h.transaction.transactionId").alias("tid"))
+        sessions.select(VISITOR, day.alias("day"), F.explode("hits.transaction.transactionId").alias("tid"))
+        .where(F.col("day").isNotNull() & F.col("tid").isNotNull())
         .groupBy(VISITOR)
         .agg(
             F.min("day").alias("first_purchase"),

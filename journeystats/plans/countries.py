@@ -28,14 +28,16 @@ def summarize_countries(rows: DataFrame) -> DataFrame:
     """
     visitors = rows.groupBy(F.col("geoNetwork.country").alias("country")).agg(
         F.count_distinct(cs.VISITOR).alias("visitors"))
-    hits = rows.select(F.col("geoNetwork.country").alias("country"), F.explode(cs._purchase_hits()).alias("h"))
-    quantities = F.transform(F.filter("h.product", lambda p: p["productQuantity"].isNotNull()),
-                             lambda p: p["productQuantity"])
+    hits = cs._hit_leaves(tid="hits.transaction.transactionId", rev="hits.transaction.transactionRevenue",
+                          products="hits.product")
+    purchases = rows.select(F.col("geoNetwork.country").alias("country"), F.explode(hits).alias("h")).where(
+        F.col("h.tid").isNotNull())
+    quantities = F.filter(F.col("h.products")["productQuantity"], lambda q: q.isNotNull())
     hit_items = F.when(F.size(quantities) > 0, F.aggregate(quantities, F.lit(0).cast("long"), lambda acc, q: acc + q))
-    per_tx = hits.select(
+    per_tx = purchases.select(
         "country",
-        F.col("h.transaction.transactionId").alias("tid"),
-        (F.col("h.transaction.transactionRevenue") / cs.MILLION).alias("revenue"),
+        F.col("h.tid").alias("tid"),
+        (F.col("h.rev") / cs.MILLION).alias("revenue"),
         hit_items.alias("items"),
     ).groupBy("tid").agg(
         F.min("country").alias("country"),
