@@ -26,7 +26,7 @@ MILLION = 1_000_000.0
 # ---------------------------------------------------------------- flattening
 
 
-def _hit_leaves(**leaves: str) -> Column:
+def hit_leaves(**leaves: str) -> Column:
     """The hit array reduced to the named leaf fields, zipped back into one struct per hit.
 
     Each leaf is a path through the array (``hits.transaction.transactionId``),
@@ -37,7 +37,7 @@ def _hit_leaves(**leaves: str) -> Column:
 
 def session_hits(sessions: DataFrame) -> DataFrame:
     """One row per hit; sessions with null or empty ``hits`` give no rows."""
-    hits = _hit_leaves(hitNumber="hits.hitNumber", type="hits.type", pagePath="hits.page.pagePath",
+    hits = hit_leaves(hitNumber="hits.hitNumber", type="hits.type", pagePath="hits.page.pagePath",
                        transactionId="hits.transaction.transactionId",
                        transactionRevenue="hits.transaction.transactionRevenue")
     return sessions.select(VISITOR, "visitId", "date", "table_suffix", F.explode(hits).alias("h")).select(
@@ -48,7 +48,7 @@ def session_hits(sessions: DataFrame) -> DataFrame:
 
 def hit_products(sessions: DataFrame) -> DataFrame:
     """One row per product entry of every hit; hits with no product give no rows."""
-    hits = _hit_leaves(hitNumber="hits.hitNumber", transactionId="hits.transaction.transactionId", product="hits.product")
+    hits = hit_leaves(hitNumber="hits.hitNumber", transactionId="hits.transaction.transactionId", product="hits.product")
     return sessions.select(VISITOR, "visitId", F.explode(hits).alias("h")).select(
         VISITOR, "visitId", "h.hitNumber", "h.transactionId", F.explode("h.product").alias("p"),
     ).select(
@@ -66,7 +66,7 @@ def hit_products(sessions: DataFrame) -> DataFrame:
 
 def purchase_hits(sessions: DataFrame) -> DataFrame:
     """One row per purchase hit, revenue converted from millionths to currency units."""
-    hits = _hit_leaves(hitNumber="hits.hitNumber", transactionId="hits.transaction.transactionId",
+    hits = hit_leaves(hitNumber="hits.hitNumber", transactionId="hits.transaction.transactionId",
                        revenue="hits.transaction.transactionRevenue")
     return (
         sessions.select(VISITOR, "visitId", "date", F.explode(hits).alias("h"))
@@ -371,7 +371,7 @@ FEATURE_COLUMNS = [
 ]
 
 
-def purchase_features(sessions: DataFrame) -> DataFrame:
+def purchase_features(sessions: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Purchase lines for segmentation.
 
     Each product of each purchase hit gives a line with the transaction id,
@@ -381,6 +381,10 @@ def purchase_features(sessions: DataFrame) -> DataFrame:
     every product appearance in all hits, are attached by left joins, where a
     null product name or category matches nothing. The visitor id is dropped
     afterwards and the rows are not de-duplicated again, so lines can repeat.
+
+    ``history`` (default: ``sessions``) is the session table the visit totals
+    are counted over, so that lines of newly arrived sessions can be given
+    totals over the visitor's whole history.
     """
     # Only the leaves a line needs are zipped, so the scan skips pages and other hit fields.
     hit_parts = F.arrays_zip(
@@ -420,8 +424,9 @@ def purchase_features(sessions: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    product_totals = visit_totals(sessions, "Product").withColumnRenamed("visits", "Totals_Product_Visits")
-    category_totals = visit_totals(sessions, "Product_Category").withColumnRenamed(
+    history = sessions if history is None else history
+    product_totals = visit_totals(history, "Product").withColumnRenamed("visits", "Totals_Product_Visits")
+    category_totals = visit_totals(history, "Product_Category").withColumnRenamed(
         "visits", "Totals_Product_Category_Visits"
     )
     joined = lines.join(product_totals, [VISITOR, "Product"], "left").join(

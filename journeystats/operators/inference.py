@@ -25,7 +25,8 @@ def clean_measure(col: str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def _levels(df: DataFrame, col: str, limit: int = MAX_LEVELS) -> list:
+def levels_of(df: DataFrame, col: str, limit: int = MAX_LEVELS) -> list:
+    """The distinct non-null values of ``col`` in code-point order, refusing more than ``limit``."""
     rows = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"{col} has more than {limit} levels")
@@ -43,7 +44,7 @@ def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     of the level sets; the row levels stay distributed.
     """
     kept = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    levels = _levels(kept, col)
+    levels = levels_of(kept, col)
     if not levels:
         return kept.select(F.col(row), F.col(col), F.lit(0).cast("long").alias("n")).limit(0)
     code = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col))

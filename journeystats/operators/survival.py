@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from journeystats.functions.distributions import chi2_upper_tail, normal_two_sided
+from journeystats.operators.inference import levels_of
 
 Z95 = 1.959964  # two-sided 95% normal quantile used for all Wald bounds
 
@@ -102,13 +103,6 @@ def survival_at(curve: DataFrame, horizons: Sequence[int], by: Sequence[str] = (
     return joined.groupBy(*by, "horizon").agg(F.max_by("survival", "time").alias("survival"))
 
 
-def _levels(df: DataFrame, col: str, limit: int = MAX_LEVELS) -> list:
-    rows = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{col} has more than {limit} levels")
-    return [r[0] for r in rows]
-
-
 def logrank_test(subjects: DataFrame, group: str = "device", duration: str = "time", event: str = "transaction",
                  alpha: float = 0.05) -> DataFrame:
     """Multi-group log-rank test of equal survival curves.
@@ -131,7 +125,7 @@ def logrank_test(subjects: DataFrame, group: str = "device", duration: str = "ti
 
 
 def _logrank(spark: SparkSession, kept: DataFrame, group: str, duration: str, event: str, alpha: float) -> DataFrame:
-    levels = _levels(kept, group)
+    levels = levels_of(kept, group, MAX_LEVELS)
     k = len(levels)
     if k <= 1:
         return _test_row(spark, 0.0, 0, alpha, p_value=1.0)

@@ -28,7 +28,7 @@ def summarize_countries(rows: DataFrame) -> DataFrame:
     """
     visitors = rows.groupBy(F.col("geoNetwork.country").alias("country")).agg(
         F.count_distinct(cs.VISITOR).alias("visitors"))
-    hits = cs._hit_leaves(tid="hits.transaction.transactionId", rev="hits.transaction.transactionRevenue",
+    hits = cs.hit_leaves(tid="hits.transaction.transactionId", rev="hits.transaction.transactionRevenue",
                           products="hits.product")
     purchases = rows.select(F.col("geoNetwork.country").alias("country"), F.explode(hits).alias("h")).where(
         F.col("h.tid").isNotNull())

@@ -218,7 +218,7 @@ def assign_new_purchases(spark: SparkSession, base: str, new_days: int = 30) ->
         return spark.createDataFrame([], FEATURES_SCHEMA + ", cluster_3 INT, cluster_4 INT")
     cutoff = F.date_format(F.date_sub(F.to_date(F.lit(newest), "yyyyMMdd"), new_days), "yyyyMMdd")
     history = cut_lineage(cs.purchase_features(rows.where(F.col("table_suffix") <= cutoff)))
-    fresh = cs.purchase_features(rows.where(F.col("table_suffix") > cutoff))
+    fresh = cs.purchase_features(rows.where(F.col("table_suffix") > cutoff), history=rows)
     model = fa.fit_mca(history, CATEGORICALS, MCA_AXES)
     fits = _fits(cut_lineage(mixed_vectors(history, model)))
     out = mixed_vectors(fresh, model)

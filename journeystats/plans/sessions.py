@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeystats.operators import clickstream as cs
-from journeystats.sources import read_sessions, table_path, work_dir
+from journeystats.sources import read_sessions, sql_table, table_path, work_dir
 
 
 def sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -103,3 +103,47 @@ def retention_durations(spark: SparkSession, base: str) -> DataFrame:
 def repeat_retention_durations(spark: SparkSession, base: str) -> DataFrame:
     """Retention where only buyers with two or more distinct transactions are events."""
     return cs.duration_table(sessions(spark, base), end="last", min_transactions=2)
+
+
+# The conversion table as one SQL statement over the session view: every
+# visitor's first and last valid date, first purchase date, the devices of the
+# last date and of the purchasing sessions on the purchase date, joined back.
+CONVERSION_DURATIONS_SPARK_SQL = """
+WITH s AS (
+  SELECT fullvisitorid,
+         CASE WHEN date RLIKE '^[0-9]{8}$' THEN try_to_date(date, 'yyyyMMdd') END AS day,
+         device.deviceCategory AS device,
+         coalesce(exists(hits.transaction.transactionId, t -> t IS NOT NULL), false) AS bought
+  FROM sessions
+),
+valid AS (SELECT * FROM s WHERE day IS NOT NULL),
+visit AS (SELECT fullvisitorid, min(day) AS first_visit, max(day) AS last_visit FROM valid GROUP BY fullvisitorid),
+purchase AS (SELECT fullvisitorid, min(day) AS event_day FROM valid WHERE bought GROUP BY fullvisitorid),
+last_device AS (
+  SELECT DISTINCT v.fullvisitorid, s.device
+  FROM valid s JOIN visit v ON s.fullvisitorid = v.fullvisitorid AND s.day = v.last_visit
+),
+event_device AS (
+  SELECT DISTINCT p.fullvisitorid, s.device
+  FROM valid s JOIN purchase p ON s.fullvisitorid = p.fullvisitorid AND s.day = p.event_day
+  WHERE s.bought
+)
+SELECT v.fullvisitorid,
+       CAST(datediff(coalesce(p.event_day, v.last_visit), v.first_visit) AS BIGINT) AS time,
+       CAST(p.event_day IS NOT NULL AS INT) AS transaction,
+       coalesce(e.device, l.device) AS device
+FROM visit v
+LEFT JOIN purchase p ON v.fullvisitorid = p.fullvisitorid
+LEFT JOIN last_device l ON v.fullvisitorid = l.fullvisitorid
+LEFT JOIN event_device e ON v.fullvisitorid = e.fullvisitorid
+"""
+
+
+def conversion_durations_sql(spark: SparkSession, base: str) -> DataFrame:
+    """The conversion table from a Spark SQL statement, for teams that maintain the query as SQL.
+
+    It returns the same rows as :func:`conversion_durations`; that DataFrame
+    version reduces the sessions once and needs no self-joins, so it is the
+    one the other jobs use.
+    """
+    return sql_table(spark, CONVERSION_DURATIONS_SPARK_SQL, {"sessions": sessions(spark, base)})

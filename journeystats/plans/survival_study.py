@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from journeystats.functions.recode import one_vs_rest_code
 from journeystats.operators import survival as sv
 from journeystats.plans.sessions import conversion_durations, repeat_retention_durations, retention_durations
 from journeystats.sources import cut_lineage
@@ -85,11 +86,10 @@ def device_logrank(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _one_vs_rest_fits(subjects: DataFrame) -> list[tuple[str, dict]]:
-    levels = sv._levels(subjects, "device")
+    levels = sv.levels_of(subjects, "device", sv.MAX_LEVELS)
     fits = []
     for level in levels:
-        coded = subjects.withColumn("_x", (F.col("device") == F.lit(level)).cast("int"))
-        coded = coded.withColumn("_x", F.coalesce(F.col("_x"), F.lit(0)))
+        coded = subjects.withColumn("_x", F.coalesce(one_vs_rest_code("device", level), F.lit(0)))
         fits.append((level, sv.cox_fit(coded, ["_x"])))
     return fits
 
@@ -121,7 +121,7 @@ def cox_retention_one_vs_rest(spark: SparkSession, base: str) -> DataFrame:
 def cox_device_dummies(spark: SparkSession, base: str) -> DataFrame:
     """One proportional-hazards model with an indicator per non-desktop device."""
     subjects = cut_lineage(conversion_durations(spark, base).where(F.col("device").isNotNull()))
-    levels = [lvl for lvl in sv._levels(subjects, "device") if lvl != "desktop"]
+    levels = [lvl for lvl in sv.levels_of(subjects, "device", sv.MAX_LEVELS) if lvl != "desktop"]
     coded = subjects.select("time", "transaction",
                             *[(F.col("device") == F.lit(lvl)).cast("int").alias(f"_x{i}") for i, lvl in enumerate(levels)])
     fit = sv.cox_fit(coded, [f"_x{i}" for i in range(len(levels))])
@@ -129,7 +129,7 @@ def cox_device_dummies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _predict_table(spark: SparkSession, subjects: DataFrame, level: str = "tablet") -> DataFrame:
-    coded = subjects.withColumn("_x", F.coalesce((F.col("device") == F.lit(level)).cast("int"), F.lit(0)))
+    coded = subjects.withColumn("_x", F.coalesce(one_vs_rest_code("device", level), F.lit(0)))
     fit = _null_if_degenerate(sv.cox_fit(coded, ["_x"]))
     times, h0 = sv.breslow_baseline(fit)
     beta = fit["coef"][0]

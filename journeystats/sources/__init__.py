@@ -10,6 +10,7 @@ from journeystats.sources.tables import (
     read_exposures,
     read_sessions,
     read_transactions,
+    sql_table,
     table_path,
 )
 from journeystats.sources.sinks import cut_lineage, overwrite_table, work_dir, write_csv_folder
@@ -26,6 +27,7 @@ __all__ = [
     "read_exposures",
     "read_sessions",
     "read_transactions",
+    "sql_table",
     "table_path",
     "work_dir",
     "write_csv_folder",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark import StorageLevel
@@ -60,11 +59,6 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
-def local_path(path: str) -> str:
-    """The plain filesystem path of a ``file:`` URI, for local checks."""
-    return path[len("file:"):] if path.startswith("file:") else os.fspath(path)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder and return a DataFrame reading it back.
 

@@ -92,3 +92,15 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, sep: str
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
+
+
+def sql_table(spark: SparkSession, query: str, views: dict[str, DataFrame]) -> DataFrame:
+    """Run a Spark SQL statement over DataFrames registered as temporary views.
+
+    This is how a multi-CTE SQL query becomes a table in the library: the
+    views are session-scoped names, and Catalyst plans the statement like any
+    DataFrame (pushdown and pruning included).
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

@@ -8,7 +8,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from journeystats.operators import factors as fa
 from journeystats.plans import ab_testing, countries, segmentation, sessions, survival_study, transactions
 
 FOLDERS = ["sf0.01", "odd"]
