@@ -202,58 +202,60 @@ def ols_one_factor(df: DataFrame, value: str, factor: str) -> DataFrame:
 # ---------------------------------------------------------------- box plot
 
 
-def sorted_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """``df`` sorted by ``order`` with ``_pos``, each row's 0-based place in that order.
-
-    Spark range-partitions and sorts the rows; a row's place is its index in
-    its sorted partition plus the row count of the earlier partitions (one
-    small row per partition). The sorted rows are checkpointed first, so both
-    passes see the same partitioning and no task holds more than one partition,
-    however large a group is.
+def weighted_positions(df: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
+    """``df`` sorted by ``order`` with ``_start``: the total ``weight`` of all earlier rows.
+
+    Spark range-partitions and sorts the rows and checkpoints them, so every
+    later pass sees the same partitions. Each row's start is the weight of the
+    earlier partitions (one small row per partition) plus a running sum inside
+    its own partition; no task ever holds more than one partition.
     """
-    ordered = cut_lineage(
-        df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
-    )
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
+    ordered = cut_lineage(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()))
+    totals = ordered.groupBy("_pid").agg(F.sum(weight).alias("_w"))
+    offsets = totals.select(
         "_pid",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        F.coalesce(F.sum("_w").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"),
     )
-    # monotonically_increasing_id is (partition id << 33) + index within the partition.
-    index = F.col("_row") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return ordered.join(F.broadcast(offsets), "_pid").withColumn("_pos", index + F.col("_offset")).drop(
-        "_pid", "_row", "_offset")
+    before = F.sum(weight).over(Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    local = ordered.withColumn("_before", F.coalesce(before, F.lit(0)))
+    return local.join(F.broadcast(offsets), "_pid").withColumn("_start", F.col("_offset") + F.col("_before")).drop(
+        "_pid", "_offset", "_before")
 
 
 def exact_quantiles(df: DataFrame, value: str, by: str, probs: Sequence[float]) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per level of ``by``: ``(by, n, q0, q1, ...)``.
 
     The p-quantile of a group's sorted values x_0..x_(n-1) sits at position
-    (n - 1)p. Values are globally sorted by (group, value) and numbered (see
-    :func:`sorted_positions`); a group's rows are then contiguous, so its order
-    statistics are the rows at its first position plus the target offsets.
-    Only those few rows per group are joined back: no task ever holds a whole
-    group, which a per-group percentile aggregate would.
+    (n - 1)p. Values are first counted per (group, value), so a value repeated
+    in a third of the rows is one row; the distinct values are sorted and each
+    gets the range of positions its copies occupy (see
+    :func:`weighted_positions`). The few target positions per group are then
+    looked up in those ranges with a broadcast of the targets. No task ever
+    holds a whole group, which a per-group percentile aggregate would.
     """
     v = clean_measure(value)
     kept = df.select(F.col(by).alias(by), v.alias("_v")).where(F.col(by).isNotNull() & F.col("_v").isNotNull())
-    ranked = sorted_positions(kept, [F.col(by), F.col("_v")])
-    groups = ranked.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("_start"))
+    counts = kept.groupBy(by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = weighted_positions(counts, [by, "_v"], "_c")
+    groups = ranked.groupBy(by).agg(F.sum("_c").alias("n"), F.min("_start").alias("_first"))
     targets = []
     for i, p in enumerate(probs):
         at = (F.col("n") - 1) * F.lit(float(p))
         lo = F.floor(at).cast("long")
-        targets.append(F.struct(F.lit(i).alias("i"), (F.col("_start") + lo).alias("lo"),
-                                (F.col("_start") + F.ceil(at).cast("long")).alias("hi"), (at - lo).alias("frac")))
+        targets.append(F.struct(F.lit(i).alias("i"), (F.col("_first") + lo).alias("lo"),
+                                (F.col("_first") + F.ceil(at).cast("long")).alias("hi"), (at - lo).alias("frac")))
     wanted = groups.select(by, "n", F.explode(F.array(*targets)).alias("_t")).select(by, "n", "_t.*")
-    ends = wanted.select(by, "i", F.explode(F.array(F.struct(F.lit(0).alias("end"), F.col("lo").alias("_pos")),
-                                                    F.struct(F.lit(1).alias("end"), F.col("hi").alias("_pos")))).alias("_e"))
-    ends = ends.select(by, "i", "_e.end", "_e._pos")
-    values = ends.join(ranked.select("_pos", "_v"), "_pos")
-    picked = values.groupBy(by, "i").agg(F.max(F.when(F.col("end") == 0, F.col("_v"))).alias("_lo"),
-                                         F.max(F.when(F.col("end") == 1, F.col("_v"))).alias("_hi"))
-    q = wanted.join(picked, [by, "i"]).select(by, "n", "i", (F.col("_lo") + F.col("frac") * (F.col("_hi") - F.col("_lo"))).alias("q"))
+    ends = wanted.select(by, "i", F.explode(F.array(F.struct(F.lit(0).alias("end"), F.col("lo").alias("_k")),
+                                                    F.struct(F.lit(1).alias("end"), F.col("hi").alias("_k")))).alias("_e"))
+    ends = ends.select(F.col(by).alias("_g"), "i", "_e.end", "_e._k")
+    # A handful of target positions per group: broadcasting them keeps the values in place.
+    hit = ranked.join(F.broadcast(ends), (ranked[by] == F.col("_g")) & (F.col("_k") >= F.col("_start"))
+                      & (F.col("_k") < F.col("_start") + F.col("_c")))
+    picked = hit.groupBy(by, "i").agg(F.max(F.when(F.col("end") == 0, F.col("_v"))).alias("_lo"),
+                                      F.max(F.when(F.col("end") == 1, F.col("_v"))).alias("_hi"))
+    q = wanted.join(picked, [by, "i"]).select(
+        by, "n", "i", (F.col("_lo") + F.col("frac") * (F.col("_hi") - F.col("_lo"))).alias("q"))
     return q.groupBy(by).agg(F.first("n").alias("n"),
                              *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))])
 
