@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeystats.functions.dates import parse_yyyymmdd
+from journeystats.operators.ordering import weighted_positions
 
 VISITOR = "fullvisitorid"
 MILLION = 1_000_000.0
@@ -435,31 +436,14 @@ def purchase_features(sessions: DataFrame, history: DataFrame | None = None) ->
     return joined.select(*FEATURE_COLUMNS)
 
 
-def rank_by_revenue(features: DataFrame) -> DataFrame:
+def rank_by_revenue(features: DataFrame, seed: int = 17) -> DataFrame:
     """The feature lines with ``position``: their 1-based place by revenue descending, then id.
 
-    Rows are range-partitioned and sorted by Spark; each row's position is its
-    index within its sorted partition plus the row count of all earlier
-    partitions. The sorted rows are checkpointed first so that both uses see
-    the same partitioning, and no task ever holds more than one partition.
+    Rows equal in revenue and id take their places in random order; the random
+    tie-breaker also lets Spark's range partitioning split a heavily repeated
+    line over several tasks. Positions come from :func:`weighted_positions`.
     """
-    ordered = (
-        features.orderBy(F.col("CA").desc_nulls_last(), F.col("ID_Transaction").asc_nulls_last())
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    # monotonically_increasing_id is (partition id << 33) + index within the partition.
-    index = F.col("_row") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    # One row per partition: a size bound that makes the broadcast safe.
-    return (
-        ordered.join(F.broadcast(offsets), "_pid")
-        .select((index + F.col("_offset") + 1).alias("position"), *FEATURE_COLUMNS)
-    )
+    rows = features.withColumn("_tie", F.rand(seed)).withColumn("_one", F.lit(1))
+    order = [F.col("CA").desc_nulls_last(), F.col("ID_Transaction").asc_nulls_last(), F.col("_tie")]
+    ranked = weighted_positions(rows, order, "_one")
+    return ranked.select((F.col("_start") + 1).cast("long").alias("position"), *FEATURE_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeystats.functions.distributions import chi2_upper_tail, f_upper_tail, student_t_two_sided
-from journeystats.sources.sinks import cut_lineage
+from journeystats.operators.ordering import weighted_positions
 
 MAX_LEVELS = 1000
 
@@ -202,27 +202,6 @@ def ols_one_factor(df: DataFrame, value: str, factor: str) -> DataFrame:
 # ---------------------------------------------------------------- box plot
 
 
-def weighted_positions(df: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
-    """``df`` sorted by ``order`` with ``_start``: the total ``weight`` of all earlier rows.
-
-    Spark range-partitions and sorts the rows and checkpoints them, so every
-    later pass sees the same partitions. Each row's start is the weight of the
-    earlier partitions (one small row per partition) plus a running sum inside
-    its own partition; no task ever holds more than one partition.
-    """
-    ordered = cut_lineage(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()))
-    totals = ordered.groupBy("_pid").agg(F.sum(weight).alias("_w"))
-    offsets = totals.select(
-        "_pid",
-        F.coalesce(F.sum("_w").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"),
-    )
-    before = F.sum(weight).over(Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-    local = ordered.withColumn("_before", F.coalesce(before, F.lit(0)))
-    return local.join(F.broadcast(offsets), "_pid").withColumn("_start", F.col("_offset") + F.col("_before")).drop(
-        "_pid", "_offset", "_before")
-
-
 def exact_quantiles(df: DataFrame, value: str, by: str, probs: Sequence[float]) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per level of ``by``: ``(by, n, q0, q1, ...)``.
 
