@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from journeystats.functions.recode import one_vs_rest_code
 from journeystats.operators import survival as sv
-from journeystats.plans.sessions import conversion_durations, repeat_retention_durations, retention_durations
+from journeystats.plans.sessions import (
+    conversion_durations,
+    conversion_durations_one_device,
+    repeat_retention_durations,
+    retention_durations,
+)
 from journeystats.sources import cut_lineage
 
 HORIZONS = [0, 1, 11, 200, 365]  # days after the first visit
@@ -85,6 +90,23 @@ def device_logrank(spark: SparkSession, base: str) -> DataFrame:
     return sv.logrank_test(conversion_durations(spark, base), group="device")
 
 
+def retention_logrank(spark: SparkSession, base: str) -> DataFrame:
+    """Log-rank test of equal time-to-last-purchase curves across device categories."""
+    return sv.logrank_test(retention_durations(spark, base), group="device")
+
+
+def device_conversion_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Visitors, buyers and the share who bought, per device of the one-row-per-visitor conversion table.
+
+    The crude rate next to the curves: it ignores how long each visitor was
+    observed, which is what the Kaplan-Meier curves correct for.
+    """
+    subjects = conversion_durations_one_device(spark, base)
+    rates = subjects.groupBy("device").agg(
+        F.count(F.lit(1)).alias("visitors"), F.sum("transaction").cast("long").alias("buyers"))
+    return rates.withColumn("conversion_rate", F.col("buyers") / F.col("visitors"))
+
+
 def _one_vs_rest_fits(subjects: DataFrame) -> list[tuple[str, dict]]:
     levels = sv.levels_of(subjects, "device", sv.MAX_LEVELS)
     fits = []

@@ -163,3 +163,16 @@ def test_ranked_purchases_and_ab_report(spark, data_dir, folder):
     for term, r in report.items():
         if term != "intercept" and r["p_value"] is not None:
             assert sig[term]["reject"] == (r["p_value"] < 0.05)
+
+
+def test_mca_level_coordinates_carry_the_inertia(spark, data_dir):
+    base = str(data_dir / "sf0.01")
+    levels = segmentation.mca_level_coordinates(spark, base).collect()
+    eig = [r["eigenvalue"] for r in segmentation.mca_eigenvalues(spark, base).orderBy("axis").collect()]
+    mass = np.array([r["mass"] for r in levels])
+    coords = np.array([r["coords"] for r in levels])
+    assert mass.sum() == pytest.approx(1.0)
+    assert (mass[:, None] * coords ** 2).sum(axis=0) == pytest.approx(eig[: coords.shape[1]], rel=1e-9)
+    for var in segmentation.CATEGORICALS:
+        sel = np.array([r["variable"] == var for r in levels])
+        assert (mass[sel][:, None] * coords[sel]).sum(axis=0) == pytest.approx(0.0, abs=1e-9)
