@@ -176,3 +176,32 @@ def test_mca_level_coordinates_carry_the_inertia(spark, data_dir):
     for var in segmentation.CATEGORICALS:
         sel = np.array([r["variable"] == var for r in levels])
         assert (mass[sel][:, None] * coords[sel]).sum(axis=0) == pytest.approx(0.0, abs=1e-9)
+
+
+def test_cox_predict_survival_brute_force(spark, data_dir):
+    base = str(data_dir / "sf0.01")
+    subj = sorted(_subjects_with_ids(spark, base), key=lambda s: (s[0], s[3] is not None, s[3] or ""))
+    t = np.array([s[1] for s in subj], dtype=float)
+    e = np.array([s[2] for s in subj])
+    x = np.array([1.0 if s[3] == "tablet" else 0.0 for s in subj])
+    beta = {r["device"]: r["coef"] for r in survival_study.cox_one_vs_rest(spark, base).collect()}["tablet"]
+    assert beta is not None
+    w = np.exp((x - x.mean()) * beta)
+    times = np.unique(t)
+    h0 = np.cumsum([((t == tt) & (e == 1)).sum() / w[t >= tt].sum() for tt in times])
+    got = survival_study.cox_predict_survival(spark, base).collect()
+    assert len(got) == 5 * len(times)
+    for r in got:
+        s = subj[r["subject_rank"] - 1]
+        assert (r["fullvisitorid"], r["device"]) == (s[0], s[3])
+        xs = 1.0 if s[3] == "tablet" else 0.0
+        want = math.exp(-h0[list(times).index(r["time"])] * math.exp((xs - x.mean()) * beta))
+        assert r["survival"] == pytest.approx(want, rel=1e-9)
+    for rank in range(1, 6):
+        curve = [r["survival"] for r in sorted((r for r in got if r["subject_rank"] == rank), key=lambda r: r["time"])]
+        assert all(a >= b - 1e-15 for a, b in zip(curve, curve[1:]))
+
+
+def _subjects_with_ids(spark, base):
+    return [(r["fullvisitorid"], r["time"], r["transaction"], r["device"])
+            for r in sessions.conversion_durations(spark, base).collect()]
