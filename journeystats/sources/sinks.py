@@ -8,25 +8,32 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for this library's outputs under the cluster's checkpoint folder.
-
-    The checkpoint folder (``spark.checkpoint.dir``) is the shared location a
-    cluster names for durable job state. When it is unset, a fresh local folder
-    is used, but only when Spark runs in local mode: on a cluster a machine-local
-    folder would not survive the loss of an executor.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder (``spark.checkpoint.dir``), made known to the context.
+
+    The configured folder is the shared location a cluster names for durable
+    job state, and it is stable across applications, so a restarted streaming
+    job finds its progress again. When nothing is configured, a fresh local
+    folder is used, but only when Spark runs in local mode: on a cluster a
+    machine-local folder would not survive the loss of an executor.
     """
-    # The configured folder is stable across applications, so a restarted job finds
-    # its streaming progress again; the context's own folder is a per-run subfolder.
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        root = tempfile.mkdtemp(prefix="journeystats-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    return "/".join([root.rstrip("/"), "journeystats", *parts])
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="journeystats-"))
+    return sc.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder for this library's outputs under the checkpoint folder (see :func:`checkpoint_root`)."""
+    return "/".join([checkpoint_root(spark).rstrip("/"), "journeystats", *parts])
 
 
 CSV_NULL = "\\N"  # marker for a null field, distinct from an empty string
@@ -66,6 +73,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     (a bare checkpoint computes them twice). The checkpoint files are reliable
     storage: a lost executor does not force the upstream plan to rerun.
     """
+    checkpoint_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = cached.checkpoint(eager=True)
     cached.unpersist()
