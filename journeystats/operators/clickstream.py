@@ -93,9 +93,9 @@ def session_quality(sessions: DataFrame) -> DataFrame:
     one shard), null and empty hit arrays and null visit totals.
 
     Distinct rows are found without shuffling the rows themselves: each row is
-    reduced to its visitor, visit id and two independent hashes of all its
-    columns (96 bits), which together identify it within its visit; copies of
-    a row can only collide with rows of the same visit, a handful at most.
+    reduced to its visitor, visit id and a 64-bit hash of all its columns,
+    which together identify it; two different rows could only be confused if
+    they belong to the same visit (a handful of rows) and share the hash.
     Every other count is a function of the row, so one partial aggregation per
     (visit, row identity) and one per visit give all the numbers.
     """
@@ -105,8 +105,7 @@ def session_quality(sessions: DataFrame) -> DataFrame:
         VISITOR,
         "visitId",
         "table_suffix",
-        F.xxhash64(*every).alias("_h1"),
-        F.hash(*every).alias("_h2"),
+        F.xxhash64(*every).alias("_h"),
         day.isNull().cast("long").alias("_malformed"),
         (day.isNotNull() & (F.col("table_suffix") > F.col("date"))).cast("long").alias("_late"),
         F.col("hits").isNull().cast("long").alias("_null_hits"),
@@ -114,7 +113,7 @@ def session_quality(sessions: DataFrame) -> DataFrame:
         F.col("totals.visits").isNull().cast("long").alias("_null_visits"),
     )
     flags = ["_malformed", "_late", "_null_hits", "_empty_hits", "_null_visits"]
-    distinct_rows = rows.groupBy(VISITOR, "visitId", "_h1", "_h2").agg(
+    distinct_rows = rows.groupBy(VISITOR, "visitId", "_h").agg(
         F.count(F.lit(1)).alias("_copies"), F.first("table_suffix").alias("table_suffix"),
         *[F.first(f).alias(f) for f in flags])
     per_visit = distinct_rows.groupBy(VISITOR, "visitId").agg(

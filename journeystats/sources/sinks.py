@@ -33,20 +33,45 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for this library's outputs under the checkpoint folder (see :func:`checkpoint_root`)."""
-    return "/".join([checkpoint_root(spark).rstrip("/"), "journeystats", *parts])
+    return "/".join([checkpoint_root(spark).rstrip("/"), WORK_FOLDER, *parts])
 
 
 CSV_NULL = "\\N"  # marker for a null field, distinct from an empty string
 
 
+WORK_FOLDER = "journeystats-work"  # this library's folder under the checkpoint folder
+OWNER_MARKER = "_JOURNEYSTATS_OUTPUT"  # file naming a folder as written by this library
+
+
+def _path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _claim(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder this library did not write; its contents are not ours to remove."""
+    p, fs = _path(spark, path)
+    if fs.exists(p) and not fs.exists(p.suffix("/" + OWNER_MARKER)):
+        raise FileExistsError(f"{path} exists and was not written by journeystats; choose another path")
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    p, fs = _path(spark, path)
+    fs.create(p.suffix("/" + OWNER_MARKER), True).close()
+
+
 def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headed, comma-separated files, replacing earlier output.
+    """Write ``df`` as a folder of headed, comma-separated files, replacing this library's earlier output.
 
     Nulls are written as ``\\N`` and empty strings as a quoted empty field, so
     both read back as they were (with :func:`read_csv`); quotes inside text are
     escaped by doubling, and surrounding white space is kept, so commas,
-    quotes, trailing spaces and non-ASCII text survive.
+    quotes, trailing spaces and non-ASCII text survive. A folder at ``path``
+    that this library did not write is never replaced.
     """
+    spark = df.sparkSession
+    _claim(spark, path)
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -59,11 +84,18 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    _mark(spark, path)
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the table stored at ``path`` with the rows of ``df``."""
+    """Replace the table this library stored at ``path`` with the rows of ``df``.
+
+    A folder at ``path`` that this library did not write is never replaced.
+    """
+    spark = df.sparkSession
+    _claim(spark, path)
     df.write.mode("overwrite").format(fmt).save(path)
+    _mark(spark, path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -77,3 +77,17 @@ def test_exposure_stream_restart_counts_each_id_once(spark):
     es.update_variant_counts(spark, source, f"{work}/ck", f"{work}/t", files_per_batch=1)
     got = {r["Views"]: (r["exposures"], r["conversions"]) for r in es.read_variant_counts(spark, f"{work}/t").collect()}
     assert got == {"original": (2, 1), "page_a": (1, 1), "page_b": (1, 0)}
+
+
+def test_foreign_folder_is_never_replaced(spark):
+    df = spark.createDataFrame([(1,)], "n int")
+    folder = tempfile.mkdtemp(prefix="foreign-")
+    with open(f"{folder}/notes.txt", "w") as f:
+        f.write("made up for the test")
+    try:
+        write_csv_folder(df, folder)
+        raise AssertionError("a folder not written by the library was replaced")
+    except FileExistsError:
+        pass
+    with open(f"{folder}/notes.txt") as f:
+        assert f.read() == "made up for the test"
