@@ -3,15 +3,17 @@
 Usable records (known variant, label exactly ``oui`` or ``non``) are
 de-duplicated on ``exposure_id`` across the whole stream, however late a
 re-delivery arrives, then counted per variant. The counts are a streaming
-aggregation in complete mode; each micro-batch replaces the result table, so
-a replayed batch writes the same table again. The checkpoint holds the source
-progress, the seen ids and the counts, so a restart neither loses nor repeats
-a record.
+aggregation in complete mode; each micro-batch writes the complete counts as
+a new version (a folder named by batch id and attempt id, never overwritten)
+and readers take the newest batch. A batch replayed after a restart writes an
+identical version. The checkpoint holds the source progress, the seen ids and
+the counts, so a restart neither loses nor repeats a record.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ def update_variant_counts(spark: SparkSession, source: str, checkpoint: str, tab
     done = {"n": 0}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.write.mode("errorifexists").parquet(f"{table}/batch={batch_id}/attempt={uuid.uuid4().hex}")
         done["n"] += 1
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
@@ -49,8 +51,14 @@ def update_variant_counts(spark: SparkSession, source: str, checkpoint: str, tab
 
 
 def read_variant_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The current counts with the conversion rate."""
-    counts = spark.read.schema("Views STRING, exposures BIGINT, conversions BIGINT").parquet(table)
+    """The newest counts with the conversion rate."""
+    versions = spark.read.schema("Views STRING, exposures BIGINT, conversions BIGINT, batch BIGINT, attempt STRING") \
+        .parquet(table)
+    newest = versions.agg(F.max("batch").alias("batch"))
+    latest = versions.join(newest, "batch")
+    # Attempts of one batch hold the same rows; keep the first.
+    first = latest.agg(F.min("attempt").alias("attempt"))
+    counts = latest.join(first, "attempt")
     return counts.select("Views", "exposures", "conversions",
                          (F.col("conversions") / F.col("exposures")).alias("rate"))
 

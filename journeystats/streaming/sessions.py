@@ -1,16 +1,18 @@
 """Keep the time-to-first-purchase table current as session shards arrive.
 
 Each micro-batch of session rows is reduced to distinct (visitor, date,
-device) rows with a purchase flag and written to its own folder of the day
-table, named by the batch id; a replayed batch overwrites its own folder, so
-the sink is idempotent. Because the reduction is a set, repeats, restated
-copies and late shards change nothing. The durations are then computed from
+device) rows with a purchase flag and appended to the day table in a new
+folder named by the batch id and a fresh attempt id; nothing is ever
+overwritten. Because the table is read as a set, a batch replayed after a
+restart (which writes a second attempt) changes nothing, and neither do
+repeats, restated copies or late shards. The durations are then computed from
 the day table, which grows with visitor-days, not with sessions.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +43,7 @@ def update_session_days(spark: SparkSession, source: str, checkpoint: str, days_
     done = {"n": 0}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _reduce(batch).write.mode("overwrite").parquet(f"{days_path}/batch={batch_id}")
+        _reduce(batch).write.mode("errorifexists").parquet(f"{days_path}/batch={batch_id}_{uuid.uuid4().hex}")
         done["n"] += 1
 
     query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -57,7 +59,7 @@ def update_session_days(spark: SparkSession, source: str, checkpoint: str, days_
 def read_session_days(spark: SparkSession, days_path: str) -> DataFrame:
     """The day table accumulated so far, reduced across batches."""
     days = spark.read.schema(
-        "fullvisitorid STRING, day DATE, device STRING, bought BOOLEAN, min_tid STRING, max_tid STRING, batch BIGINT"
+        "fullvisitorid STRING, day DATE, device STRING, bought BOOLEAN, min_tid STRING, max_tid STRING, batch STRING"
     ).parquet(days_path)
     return days.groupBy(cs.VISITOR, "day", "device").agg(
         F.max("bought").alias("bought"), F.min("min_tid").alias("min_tid"), F.max("max_tid").alias("max_tid"))
