@@ -153,42 +153,58 @@ def poisson_cells(df: DataFrame, response: str, factors: Sequence[str]) -> DataF
     )
 
 
-def _irls(x: np.ndarray, n: np.ndarray, ysum: np.ndarray, max_iter: int = 100, tol: float = 1e-12):
-    """Poisson log-link maximum likelihood on cells (n rows, response sum ysum, design x)."""
+def _irls(x: np.ndarray, n: np.ndarray, ysum: np.ndarray, family: str = "poisson", max_iter: int = 100,
+          tol: float = 1e-12):
+    """Maximum likelihood on cells (n rows, response sum ysum, design x) by iteratively reweighted least squares.
+
+    ``family="poisson"`` uses the log link, ``family="binomial"`` the logit link
+    with ysum the number of successes among the n rows.
+    """
     ybar = ysum / n
-    mu = np.where(ybar > 0, ybar, ybar.mean() if ybar.mean() > 0 else 1.0) * 1.0 + 1e-12
-    eta = np.log(mu)
+    if family == "poisson":
+        mu = np.where(ybar > 0, ybar, max(float(ybar.mean()), 1e-12))
+        eta = np.log(mu)
+    else:
+        mu = np.clip((ysum + 0.5) / (n + 1.0), 1e-6, 1 - 1e-6)
+        eta = np.log(mu / (1 - mu))
     beta = np.zeros(x.shape[1])
     for _ in range(max_iter):
-        w = n * mu
-        zz = eta + (ybar - mu) / mu
+        var = mu if family == "poisson" else mu * (1 - mu)
+        w = n * var
+        zz = eta + (ybar - mu) / var
         xtw = x.T * w
         new = np.linalg.solve(xtw @ x, xtw @ zz)
         eta = x @ new
-        mu = np.exp(eta)
+        mu = np.exp(eta) if family == "poisson" else 1.0 / (1.0 + np.exp(-eta))
         if np.max(np.abs(new - beta)) < tol:
             beta = new
             break
         beta = new
-    info = (x.T * (n * mu)) @ x
+    var = mu if family == "poisson" else mu * (1 - mu)
+    info = (x.T * (n * var)) @ x
     return beta, np.linalg.inv(info), mu
 
 
-def poisson_fit(df: DataFrame, response: str, baselines: Mapping[str, str]) -> dict:
-    """Poisson regression, log link, of ``response`` (fractional values allowed) on factor dummies.
+def glm_fit(df: DataFrame, response: str, baselines: Mapping[str, str], family: str = "poisson") -> dict:
+    """Generalized linear model of ``response`` on treatment dummies of factor columns.
 
-    ``baselines`` maps each factor to its baseline level. Rows with a null
-    factor or a null/NaN response must already be removed. A non-baseline
-    level whose responses are all 0 has no finite estimate: its term is null and
-    its rows are left out of the fit of the other terms.
+    ``baselines`` maps each factor to its baseline level; rows with a null
+    factor or a null/NaN response must already be removed. ``family`` is
+    ``"poisson"`` (log link; fractional responses allowed) or ``"binomial"``
+    (logit link; 0/1 response). Dispersion is 1 and the covariance is the
+    inverse information. A non-baseline level with no finite estimate (all
+    responses 0, or for binomial all 0 or all 1) gets a null term and its rows
+    are left out of the fit of the other terms.
 
     Returns a dict of term names, estimates, standard errors and fit statistics.
     """
+    if family not in ("poisson", "binomial"):
+        raise ValueError("family must be 'poisson' or 'binomial'")
     factors = list(baselines)
     cells_df = poisson_cells(df, response, factors)
     rows = cells_df.limit(MAX_CELLS + 1).collect()
     if len(rows) > MAX_CELLS:
-        raise ValueError("too many factor-level combinations for the Poisson fit")
+        raise ValueError("too many factor-level combinations for the model")
     cells = [r.asDict() for r in rows]
     dropped: set[tuple[str, str]] = set()
     while True:
@@ -197,9 +213,11 @@ def poisson_fit(df: DataFrame, response: str, baselines: Mapping[str, str]) -> d
         for f in factors:
             totals: dict = {}
             for c in kept:
-                totals[c[f]] = totals.get(c[f], 0.0) + c["_y"]
-            for level, tot in totals.items():
-                if level != baselines[f] and tot == 0 and (f, level) not in dropped:
+                y, m = totals.get(c[f], (0.0, 0.0))
+                totals[c[f]] = (y + c["_y"], m + c["_n"])
+            for level, (tot, m) in totals.items():
+                degenerate = tot == 0 or (family == "binomial" and tot == m)
+                if level != baselines[f] and degenerate and (f, level) not in dropped:
                     dropped.add((f, level))
                     changed = True
         if not changed:
@@ -220,22 +238,40 @@ def poisson_fit(df: DataFrame, response: str, baselines: Mapping[str, str]) -> d
                     x[i, active.index(name)] = 1.0
         n = np.array([c["_n"] for c in kept])
         ysum = np.array([c["_y"] for c in kept])
-        beta, cov, mu = _irls(x, n, ysum)
+        beta, cov, mu = _irls(x, n, ysum, family)
         for j, t in enumerate(active):
             result[t] = (float(beta[j]), float(math.sqrt(cov[j, j])))
         y2 = np.array([c["_y2"] for c in kept])
-        ylogy = np.array([c["_ylogy"] for c in kept])
-        lgam = np.array([c["_lgamma"] for c in kept])
-        ll = float(np.sum(np.where(ysum > 0, ysum * np.log(mu), 0.0) - n * mu - lgam))
-        mu0 = ysum.sum() / n.sum()
-        ll0 = float((ysum.sum() * math.log(mu0) if ysum.sum() > 0 else 0.0) - n.sum() * mu0 - lgam.sum())
-        deviance = float(2.0 * np.sum(ylogy - np.where(ysum > 0, ysum * np.log(mu), 0.0) - ysum + n * mu))
-        pearson = float(np.sum((y2 - 2.0 * mu * ysum + n * mu * mu) / mu))
+        if family == "poisson":
+            ylogy = np.array([c["_ylogy"] for c in kept])
+            lgam = np.array([c["_lgamma"] for c in kept])
+            ll = float(np.sum(np.where(ysum > 0, ysum * np.log(mu), 0.0) - n * mu - lgam))
+            mu0 = ysum.sum() / n.sum()
+            ll0 = float((ysum.sum() * math.log(mu0) if ysum.sum() > 0 else 0.0) - n.sum() * mu0 - lgam.sum())
+            deviance = float(2.0 * np.sum(ylogy - np.where(ysum > 0, ysum * np.log(mu), 0.0) - ysum + n * mu))
+            pearson = float(np.sum((y2 - 2.0 * mu * ysum + n * mu * mu) / mu))
+        else:
+            def loglik(p, y, m):
+                return float(np.sum(np.where(y > 0, y * np.log(p), 0.0) + np.where(m - y > 0, (m - y) * np.log(1 - p), 0.0)))
+            ll = loglik(mu, ysum, n)
+            p0 = ysum.sum() / n.sum()
+            ll0 = loglik(np.full_like(mu, p0), ysum, n)
+            deviance = -2.0 * ll
+            pearson = float(np.sum((y2 - 2.0 * mu * ysum + n * mu * mu) / (mu * (1 - mu))))
         stats = {"n_obs": int(n.sum()), "df_model": len(active) - 1, "df_resid": int(n.sum()) - len(active),
                  "log_likelihood": ll, "null_log_likelihood": ll0, "deviance": deviance, "pearson_chi2": pearson}
     return {"terms": terms, "estimates": result, "stats": stats}
 
 
+def poisson_fit(df: DataFrame, response: str, baselines: Mapping[str, str]) -> dict:
+    """Poisson regression, log link, of ``response`` (fractional values allowed) on factor dummies.
+
+    See :func:`glm_fit`; a non-baseline level whose responses are all 0 has
+    no finite estimate, so its term is null and its rows are left out.
+    """
+    return glm_fit(df, response, baselines, "poisson")
+
+
 def coefficient_table(spark: SparkSession, fit: dict, ratio: str = "rate_ratio") -> DataFrame:
     """Estimate, standard error, z, two-sided p, exponentiated estimate and 95% Wald bounds per term."""
     base = spark.createDataFrame([(t, *fit["estimates"][t]) for t in fit["terms"]],

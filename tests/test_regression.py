@@ -66,3 +66,36 @@ def test_treatment_dummies(spark):
     df = spark.createDataFrame([("t1", "desktop"), ("t2", "mobile"), ("t3", None)], "id string, d string")
     got = sorted(tuple(r) for r in rg.treatment_dummies(df, "id", {"d": "desktop"}).collect())
     assert got == [("t1", "d=mobile", 0.0), ("t2", "d=mobile", 1.0), ("t3", "d=mobile", None)]
+
+
+def test_binomial_glm_matches_closed_form_and_raw_rows(spark):
+    import numpy as np
+
+    rows = []
+    for variant, yes, no in (("0_original", 30, 70), ("A", 20, 80), ("B", 40, 60)):
+        rows += [(variant, "m" if i % 3 else "d", 1.0) for i in range(yes)]
+        rows += [(variant, "d" if i % 4 else "m", 0.0) for i in range(no)]
+    df = spark.createDataFrame(rows, "v string, dev string, y double")
+    one = rg.glm_fit(df, "y", {"v": "0_original"}, family="binomial")
+    assert one["estimates"]["intercept"] == pytest.approx((-0.847298, 0.218218), abs=1e-6)
+    assert one["estimates"]["v=B"] == pytest.approx((0.441833, 0.298807), abs=1e-6)
+    assert one["stats"]["deviance"] == pytest.approx(356.855679, abs=1e-5)
+    two = rg.glm_fit(df, "y", {"v": "0_original", "dev": "d"}, family="binomial")
+    x = np.array([[1.0, r[0] == "A", r[0] == "B", r[1] == "m"] for r in rows], dtype=float)
+    y = np.array([r[2] for r in rows])
+    beta = np.zeros(4)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ beta))
+        beta += np.linalg.solve((x.T * (p * (1 - p))) @ x, x.T @ (y - p))
+    p = 1 / (1 + np.exp(-x @ beta))
+    cov = np.linalg.inv((x.T * (p * (1 - p))) @ x)
+    for j, term in enumerate(["intercept", "v=A", "v=B", "dev=m"]):
+        assert two["estimates"][term][0] == pytest.approx(beta[j], abs=1e-8)
+        assert two["estimates"][term][1] == pytest.approx(math.sqrt(cov[j, j]), rel=1e-8)
+
+
+def test_binomial_level_with_all_successes_is_null(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 0.0), ("a", 1.0), ("z", 1.0), ("z", 1.0)], "g string, y double")
+    fit = rg.glm_fit(df, "y", {"g": "a"}, family="binomial")
+    assert fit["estimates"]["g=z"] == (None, None)
+    assert fit["estimates"]["intercept"][0] == pytest.approx(math.log(2.0))
