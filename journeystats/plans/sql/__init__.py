@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs whose result SQL can state exactly.
+"""DuckDB SQL stating the expected rows of the jobs whose result SQL can state exactly.
 
 Each ``NAME.sql`` file computes what the job ``NAME`` returns, over views named
 after the tables (``ga_sessions``, ``ab_exposures``, ``shop_transactions``,
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL text, for every bundled file."""
     out = {}
     for entry in sorted(resources.files(__name__).iterdir(), key=lambda p: p.name):

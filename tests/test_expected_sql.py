@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -10,13 +10,13 @@ import duckdb
 import pytest
 
 from journeystats.plans import ab_testing, countries, segmentation, sessions, survival_study, transactions
-from journeystats.plans.sql import reference_sql
+from journeystats.plans.sql import expected_sql
 from journeystats.streaming import exposures as exposure_stream
 from journeystats.streaming import sessions as session_stream
 
 MODULES = [sessions, survival_study, segmentation, transactions, countries, ab_testing, exposure_stream, session_stream]
 TABLES = ["ga_sessions", "ab_exposures", "shop_transactions", "country_stats"]
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def job(name):
@@ -57,7 +57,7 @@ def duck_rows(folder, sql):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, data_dir, folder, name):
+def test_job_matches_expected_sql(spark, data_dir, folder, name):
     base = str(data_dir / folder)
     df = job(name)(spark, base)
     cols, expected = duck_rows(base, SQL[name])

@@ -41,7 +41,7 @@ def test_mca_matches_indicator_svd(spark):
         rows.append((i, str(rng.choice(["a", "b"])), None if v == "missing" else v, str(rng.choice(["p", "q"]))))
     df = spark.createDataFrame(rows, "id int, u string, v string, w string")
     model = fa.fit_mca(df, ["u", "v", "w"])
-    # NumPy reference: correspondence analysis of the full indicator matrix.
+    # NumPy version: correspondence analysis of the full indicator matrix.
     levels = [sorted({r[k] for r in rows}, key=lambda x: (x is not None, x or "")) for k in (1, 2, 3)]
     z = np.array([[1.0 if r[k + 1] == lv else 0.0 for k in range(3) for lv in levels[k]] for r in rows])
     p = z / z.sum()

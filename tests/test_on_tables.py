@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked on the bundled tables against brute-force NumPy versions."""
+"""Jobs without expected-result SQL, checked on the bundled tables against brute-force NumPy versions."""
 
 from __future__ import annotations
 
