@@ -68,16 +68,20 @@ def fit_mca(df: DataFrame, columns: Sequence[str], n_axes: int = 100) -> MCAMode
     n_levels = burt.where(F.col("vi") == F.col("vj")).where(F.col("a").eqNullSafe(F.col("b"))).count()
     if n_levels > MAX_LEVELS:
         raise ValueError(f"{n_levels} levels exceed the MCA limit of {MAX_LEVELS}")
-    rows = burt.collect()
-    diag = sorted({(r["vi"], r["a"]) for r in rows if r["vi"] == r["vj"] and r["a"] == r["b"]}, key=_sort_key)
+    # Columnar transfer: the Burt table can hold millions of level pairs.
+    t = burt.toArrow()
+    vi, a = t.column("vi").to_pylist(), t.column("a").to_pylist()
+    vj, bb = t.column("vj").to_pylist(), t.column("b").to_pylist()
+    w = t.column("w").to_numpy(zero_copy_only=False).astype(float)
+    diag = sorted({(x, y) for x, y, u, z in zip(vi, a, vj, bb) if x == u and y == z}, key=_sort_key)
     index = {lvl: k for k, lvl in enumerate(diag)}
     j = len(diag)
+    rows_idx = np.array([index[(x, y)] for x, y in zip(vi, a)], dtype=np.int64)
+    cols_idx = np.array([index[(u, z)] for u, z in zip(vj, bb)], dtype=np.int64)
     b = np.zeros((j, j))
-    for r in rows:
-        x, y = index[(r["vi"], r["a"])], index[(r["vj"], r["b"])]
-        b[x, y] += r["w"]
-        if x != y:
-            b[y, x] += r["w"]
+    np.add.at(b, (rows_idx, cols_idx), w)
+    off = rows_idx != cols_idx
+    np.add.at(b, (cols_idx[off], rows_idx[off]), w[off])
     n = int(sum(b[index[lvl], index[lvl]] for lvl in diag if lvl[0] == 0)) if j else 0
     if n == 0:
         return MCAModel(cols, diag, np.zeros(j), np.zeros(0), np.zeros((j, 0)), 0)

@@ -168,21 +168,29 @@ def _test_row(spark: SparkSession, statistic: float, df: int, alpha: float, p_va
 
 
 def _cox_cells(subjects: DataFrame, duration: str, event: str, covariates: Sequence[str]) -> tuple[np.ndarray, ...]:
-    """Collect (time, covariate pattern) counts: at most distinct times x patterns rows."""
-    cells = subjects.groupBy(F.col(duration).cast("long").alias("_t"),
+    """Collect (time, covariate pattern) counts: at most distinct times x patterns rows.
+
+    Subjects with a missing duration or covariate are left out of the fit.
+    """
+    complete = subjects.where(F.col(duration).isNotNull())
+    for c in covariates:
+        complete = complete.where(F.col(c).isNotNull())
+    cells = complete.groupBy(F.col(duration).cast("long").alias("_t"),
                              *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(covariates)]).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.when(F.col(event) == 1, 1).otherwise(0)).alias("_d"))
-    rows = cells.limit(MAX_TIME_CELLS + 1).collect()
-    if len(rows) > MAX_TIME_CELLS:
+    # Columnar transfer of the per-time sufficient statistics.
+    t = cells.limit(MAX_TIME_CELLS + 1).toArrow()
+    if t.num_rows > MAX_TIME_CELLS:
         raise ValueError("too many (time, covariate) cells for the Cox fit; round the durations")
-    if not rows:
-        p = len(covariates)
-        return np.zeros(0), np.zeros((0, p)), np.zeros(0), np.zeros(0)
-    t = np.array([r["_t"] for r in rows], dtype=np.int64)
-    x = np.array([[r[f"_x{i}"] for i in range(len(covariates))] for r in rows], dtype=float).reshape(len(rows), -1)
-    n = np.array([r["_n"] for r in rows], dtype=float)
-    d = np.array([r["_d"] for r in rows], dtype=float)
-    return t, x, n, d
+    p = len(covariates)
+    if t.num_rows == 0:
+        return np.zeros(0, dtype=np.int64), np.zeros((0, p)), np.zeros(0), np.zeros(0)
+
+    def col(name: str) -> np.ndarray:
+        return t.column(name).to_numpy(zero_copy_only=False)
+
+    x = np.column_stack([col(f"_x{i}").astype(float) for i in range(p)]) if p else np.zeros((t.num_rows, 0))
+    return col("_t").astype(np.int64), x, col("_n").astype(float), col("_d").astype(float)
 
 
 class _EfronProblem:
