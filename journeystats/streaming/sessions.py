@@ -6,7 +6,9 @@ folder named by the batch id and a fresh attempt id; nothing is ever
 overwritten. Because the table is read as a set, a batch replayed after a
 restart (which writes a second attempt) changes nothing, and neither do
 repeats, restated copies or late shards. The durations are then computed from
-the day table, which grows with visitor-days, not with sessions.
+the day table, which grows with visitor-days, not with sessions; after each
+run the new batches are folded into a snapshot so readers do not open every
+small batch folder.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ def update_session_days(spark: SparkSession, source: str, checkpoint: str, days_
     done = {"n": 0}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _reduce(batch).write.mode("errorifexists").parquet(f"{days_path}/batch={batch_id}_{uuid.uuid4().hex}")
+        _reduce(batch).write.mode("errorifexists").parquet(f"{days_path}/part=batch-{batch_id}-{uuid.uuid4().hex}")
         done["n"] += 1
 
     query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -56,15 +58,52 @@ def update_session_days(spark: SparkSession, source: str, checkpoint: str, days_
     query.stop()
 
 
-def read_session_days(spark: SparkSession, days_path: str) -> DataFrame:
-    """The day table accumulated so far, reduced across batches."""
-    days = spark.read.schema(
-        "fullvisitorid STRING, day DATE, device STRING, bought BOOLEAN, min_tid STRING, max_tid STRING, batch STRING"
-    ).parquet(days_path)
-    return days.groupBy(cs.VISITOR, "day", "device").agg(
+DAYS_SCHEMA = "fullvisitorid STRING, day DATE, device STRING, bought BOOLEAN, min_tid STRING, max_tid STRING"
+
+
+def _parts(spark: SparkSession, days_path: str) -> DataFrame:
+    """Every folder of the day table with its kind (batch or snapshot) and batch number."""
+    # Folders are named part=<kind>-<batch number>-<attempt id>.
+    rows = spark.read.schema(DAYS_SCHEMA + ", part STRING").parquet(days_path)
+    name = F.split("part", "-")
+    return rows.withColumn("_kind", name.getItem(0)).withColumn("_n", name.getItem(1).cast("long"))
+
+
+def _reduce_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(cs.VISITOR, "day", "device").agg(
         F.max("bought").alias("bought"), F.min("min_tid").alias("min_tid"), F.max("max_tid").alias("max_tid"))
 
 
+def read_session_days(spark: SparkSession, days_path: str) -> DataFrame:
+    """The day table accumulated so far: the newest snapshot plus every later batch, reduced."""
+    parts = _parts(spark, days_path)
+    newest = parts.where(F.col("_kind") == "snapshot").agg(F.max("_n").alias("_snap")).first()["_snap"]
+    if newest is None:
+        live = parts
+    else:
+        # Only the first snapshot written for that batch counts; a repeated compaction writes the same rows.
+        first = parts.where((F.col("_kind") == "snapshot") & (F.col("_n") == newest)).agg(F.min("part")).first()[0]
+        live = parts.where(((F.col("_kind") == "snapshot") & (F.col("part") == first))
+                           | ((F.col("_kind") == "batch") & (F.col("_n") > newest)))
+    return _reduce_days(live.select(*[c.split(" ")[0] for c in DAYS_SCHEMA.split(", ")]))
+
+
+def compact_session_days(spark: SparkSession, days_path: str) -> None:
+    """Fold the batches written since the last snapshot into a new snapshot of the day table.
+
+    Nothing is deleted: readers start from the newest snapshot and skip the
+    batches it already holds, so the many small batch folders stop being read.
+    """
+    parts = _parts(spark, days_path)
+    latest = parts.groupBy("_kind").agg(F.max("_n").alias("_n")).collect()
+    newest = {r["_kind"]: r["_n"] for r in latest}
+    upto = newest.get("batch")
+    if upto is None or (newest.get("snapshot") is not None and newest["snapshot"] >= upto):
+        return
+    _reduce_days(read_session_days(spark, days_path)).write.mode("errorifexists").parquet(
+        f"{days_path}/part=snapshot-{upto}-{uuid.uuid4().hex}")
+
+
 def conversion_durations_stream(spark: SparkSession, base: str, checkpoint: str | None = None,
                                 days_path: str | None = None) -> DataFrame:
     """The time-to-first-purchase table, maintained incrementally from the session shards under ``base``."""
@@ -73,4 +112,5 @@ def conversion_durations_stream(spark: SparkSession, base: str, checkpoint: str
     checkpoint = checkpoint or work_dir(spark, "streams", "session_days", key, "checkpoint")
     days_path = days_path or work_dir(spark, "streams", "session_days", key, "table")
     update_session_days(spark, source, checkpoint, days_path)
+    compact_session_days(spark, days_path)
     return cs.durations_from_days(read_session_days(spark, days_path), end="first")

@@ -52,8 +52,11 @@ def test_session_stream_restart_matches_batch(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     source = f"{folder}/ga_sessions*"
     ss.update_session_days(spark, source, f"{work}/ck", f"{work}/days", files_per_batch=2, max_batches=2)
+    ss.compact_session_days(spark, f"{work}/days")
     ss.update_session_days(spark, source, f"{work}/ck", f"{work}/days", files_per_batch=2)
     ss.update_session_days(spark, source, f"{work}/ck", f"{work}/days", files_per_batch=2)
+    ss.compact_session_days(spark, f"{work}/days")
+    ss.compact_session_days(spark, f"{work}/days")
     streamed = cs.durations_from_days(ss.read_session_days(spark, f"{work}/days"))
     assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in batch.collect())
 
