@@ -9,7 +9,7 @@ The duration tables all start from one reduction, :func:`session_days`, to a
 row per (visitor, date, device) with a purchase flag. Repeated and restated
 session rows collapse there, and a visitor with millions of sessions (a shared
 kiosk) becomes at most one row per day and device, so the per-visitor windows
-and joins that follow never hold a large group.
+and aggregates that follow never hold a large group.
 """
 
 from __future__ import annotations
