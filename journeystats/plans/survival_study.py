@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeystats.functions.recode import one_vs_rest_code
+from journeystats.operators import inference as inf
 from journeystats.operators import survival as sv
 from journeystats.plans.sessions import (
     conversion_durations,
@@ -142,7 +143,26 @@ def cox_retention_one_vs_rest(spark: SparkSession, base: str) -> DataFrame:
 
 def cox_device_dummies(spark: SparkSession, base: str) -> DataFrame:
     """One proportional-hazards model with an indicator per non-desktop device."""
-    subjects = cut_lineage(conversion_durations(spark, base).where(F.col("device").isNotNull()))
+    return _dummies_table(spark, cut_lineage(conversion_durations(spark, base).where(F.col("device").isNotNull())))
+
+
+def cox_device_dummies_retention(spark: SparkSession, base: str) -> DataFrame:
+    """One proportional-hazards model of time to last purchase with an indicator per non-desktop device."""
+    return _dummies_table(spark, cut_lineage(retention_durations(spark, base).where(F.col("device").isNotNull())))
+
+
+def device_conversion_chi_square(spark: SparkSession, base: str) -> DataFrame:
+    """Chi-square test of device against the conversion flag, one row per visitor (smallest device).
+
+    A quick check of whether buying differs by device before the curves; unlike
+    the log-rank test it ignores how long each visitor was observed.
+    """
+    subjects = conversion_durations_one_device(spark, base)
+    cells = inf.crosstab(subjects.withColumn("transaction", F.col("transaction").cast("string")), "device", "transaction")
+    return inf.chi_square_test(cells, "device", "transaction")
+
+
+def _dummies_table(spark: SparkSession, subjects: DataFrame) -> DataFrame:
     levels = [lvl for lvl in sv.levels_of(subjects, "device", sv.MAX_LEVELS) if lvl != "desktop"]
     coded = subjects.select("time", "transaction",
                             *[(F.col("device") == F.lit(lvl)).cast("int").alias(f"_x{i}") for i, lvl in enumerate(levels)])

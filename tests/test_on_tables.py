@@ -205,3 +205,32 @@ def test_cox_predict_survival_brute_force(spark, data_dir):
 def _subjects_with_ids(spark, base):
     return [(r["fullvisitorid"], r["time"], r["transaction"], r["device"])
             for r in sessions.conversion_durations(spark, base).collect()]
+
+
+def _efron_loglik_vec(t, e, x, beta):
+    eta = x @ beta
+    ll = 0.0
+    for time in np.unique(t[e == 1]):
+        risk = t >= time
+        ev = (t == time) & (e == 1)
+        d = ev.sum()
+        r0, e0 = np.exp(eta[risk]).sum(), np.exp(eta[ev]).sum()
+        ll += eta[ev].sum() - sum(math.log(r0 - l / d * e0) for l in range(d))
+    return ll
+
+
+def test_cox_device_dummies_is_the_maximum(spark, data_dir):
+    base = str(data_dir / "sf0.01")
+    subj = [s for s in _subjects(spark, base) if s[2] is not None]
+    rows = {r["term"]: r for r in survival_study.cox_device_dummies(spark, base).collect()}
+    terms = sorted(rows)
+    t = np.array([s[0] for s in subj], dtype=float)
+    e = np.array([s[1] for s in subj])
+    x = np.array([[1.0 if s[2] == term else 0.0 for term in terms] for s in subj])
+    beta = np.array([rows[term]["coef"] for term in terms])
+    h = 1e-5
+    for j in range(len(terms)):
+        step = np.zeros(len(terms))
+        step[j] = h
+        grad = (_efron_loglik_vec(t, e, x, beta + step) - _efron_loglik_vec(t, e, x, beta - step)) / (2 * h)
+        assert abs(grad) < 1e-3
