@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from journeystats.functions.recode import binary_recode, category_codes
 from journeystats.operators import inference as inf
 from journeystats.operators import regression as rg
-from journeystats.sources import overwrite_table, read_exposures, table_path, work_dir
+from journeystats.sources import overwrite_table, read_exposures, source_key, table_path, work_dir
 
 VARIANTS = ["original", "page_a", "page_b"]  # experiment labels; original is the control page
 CONTROL = "original"
@@ -39,7 +39,7 @@ def ab_exposure_load(spark: SparkSession, base: str, quarantine: str | None = No
     table, one row per exposure id.
     """
     rows = exposures(spark, base)
-    path = quarantine or work_dir(spark, "quarantine", "ab_exposures")
+    path = quarantine or work_dir(spark, "quarantine", "ab_exposures", source_key(base))
     overwrite_table(rows.where(~F.coalesce(_usable(), F.lit(False))), path)
     return rows.where(_usable()).select(
         "exposure_id", "fullvisitorid", "exposed_at", "Views", binary_recode("Conversions", YES, NO).alias("converted")

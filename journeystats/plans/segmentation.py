@@ -16,7 +16,7 @@ from journeystats.operators import clickstream as cs
 from journeystats.operators import factors as fa
 from journeystats.operators import segments as sg
 from journeystats.plans.sessions import sessions
-from journeystats.sources import cut_lineage, overwrite_table, read_csv, work_dir, write_csv_folder
+from journeystats.sources import cut_lineage, overwrite_table, read_csv, source_key, work_dir, write_csv_folder
 
 CATEGORICALS = ["deviceCategory", "operatingSystem", "campaign", "medium", "country", "Product", "Product_Category"]
 MEASURES = ["Totals_Product_Visits", "Totals_Product_Category_Visits", "CA"]
@@ -66,7 +66,7 @@ def feature_table_shape(spark: SparkSession, base: str) -> DataFrame:
 
 def features_csv_export(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Write the purchase features as a headed CSV folder (replacing earlier output) and read it back."""
-    target = path or work_dir(spark, "exports", "purchase_features_csv")
+    target = path or work_dir(spark, "exports", "purchase_features_csv", source_key(base))
     write_csv_folder(purchase_features(spark, base), target)
     return read_csv(spark, target, schema=FEATURES_SCHEMA)
 
@@ -217,7 +217,7 @@ def cluster_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 def purchase_segmentation(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """The repeatable job: label every purchase line and write the table over the previous one."""
-    path = target or work_dir(spark, "tables", "purchase_segments")
+    path = target or work_dir(spark, "tables", "purchase_segments", source_key(base))
     overwrite_table(_labelled(spark, base), path)
     return spark.read.parquet(path)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeystats.operators import clickstream as cs
-from journeystats.sources import overwrite_table, read_sessions, sql_table, table_path, work_dir
+from journeystats.sources import overwrite_table, read_sessions, source_key, sql_table, table_path, work_dir
 
 
 def sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -39,7 +39,7 @@ def purchase_hits(spark: SparkSession, base: str) -> DataFrame:
 
 def malformed_session_dates(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Write the session rows with an invalid ``yyyyMMdd`` date to a quarantine table and return it."""
-    path = quarantine or work_dir(spark, "quarantine", "malformed_session_dates")
+    path = quarantine or work_dir(spark, "quarantine", "malformed_session_dates", source_key(base))
     overwrite_table(cs.malformed_dates(sessions(spark, base)), path)
     return spark.read.parquet(path)
 

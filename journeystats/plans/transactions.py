@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from journeystats.functions.recode import relabel_levels
 from journeystats.operators import inference as inf
 from journeystats.operators import regression as rg
-from journeystats.sources import overwrite_table, read_transactions, table_path, work_dir
+from journeystats.sources import overwrite_table, read_transactions, source_key, table_path, work_dir
 
 MEASURES = ["Products", "CA"]  # items in the order, order revenue
 FACTORS = ["deviceCategory", "continent"]
@@ -42,7 +42,7 @@ def _usable() -> F.Column:
 def transactions_load(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Distinct transactions usable by the models; the others go to a quarantine table."""
     rows = transactions(spark, base)
-    path = quarantine or work_dir(spark, "quarantine", "shop_transactions")
+    path = quarantine or work_dir(spark, "quarantine", "shop_transactions", source_key(base))
     overwrite_table(rows.where(~F.coalesce(_usable(), F.lit(False))), path)
     return rows.where(_usable())
 

@@ -13,7 +13,7 @@ from journeystats.sources.tables import (
     sql_table,
     table_path,
 )
-from journeystats.sources.sinks import cut_lineage, overwrite_table, work_dir, write_csv_folder
+from journeystats.sources.sinks import cut_lineage, overwrite_table, source_key, work_dir, write_csv_folder
 
 __all__ = [
     "COUNTRY_STATS_SCHEMA",
@@ -27,6 +27,7 @@ __all__ = [
     "read_exposures",
     "read_sessions",
     "read_transactions",
+    "source_key",
     "sql_table",
     "table_path",
     "work_dir",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark import StorageLevel
@@ -31,6 +32,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def source_key(path: str) -> str:
+    """A short stable name for an input location, so outputs of different inputs never share a folder."""
+    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for this library's outputs under the checkpoint folder (see :func:`checkpoint_root`)."""
     return "/".join([checkpoint_root(spark).rstrip("/"), WORK_FOLDER, *parts])

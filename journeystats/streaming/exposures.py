@@ -12,7 +12,6 @@ the counts, so a restart neither loses nor repeats a record.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from journeystats.functions.recode import binary_recode
 from journeystats.plans.ab_testing import NO, VARIANTS, YES
-from journeystats.sources import EXPOSURES_SCHEMA, table_path, work_dir
+from journeystats.sources import EXPOSURES_SCHEMA, source_key, table_path, work_dir
 
 
 def update_variant_counts(spark: SparkSession, source: str, checkpoint: str, table: str,
@@ -67,7 +66,7 @@ def variant_counts_stream(spark: SparkSession, base: str, checkpoint: str | None
                           table: str | None = None) -> DataFrame:
     """Exposures, conversions and rate per variant, maintained incrementally from the log under ``base``."""
     source = table_path(base, "ab_exposures")
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    key = source_key(source)
     checkpoint = checkpoint or work_dir(spark, "streams", "variant_counts", key, "checkpoint")
     table = table or work_dir(spark, "streams", "variant_counts", key, "table")
     update_variant_counts(spark, source, checkpoint, table)

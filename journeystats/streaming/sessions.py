@@ -13,18 +13,13 @@ small batch folder.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeystats.operators import clickstream as cs
-from journeystats.sources import SESSIONS_SCHEMA, table_path, work_dir
-
-
-def _key(source: str) -> str:
-    return hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+from journeystats.sources import SESSIONS_SCHEMA, source_key, table_path, work_dir
 
 
 def _reduce(batch: DataFrame) -> DataFrame:
@@ -108,7 +103,7 @@ def conversion_durations_stream(spark: SparkSession, base: str, checkpoint: str
                                 days_path: str | None = None) -> DataFrame:
     """The time-to-first-purchase table, maintained incrementally from the session shards under ``base``."""
     source = table_path(base, "ga_sessions")
-    key = _key(source)
+    key = source_key(source)
     checkpoint = checkpoint or work_dir(spark, "streams", "session_days", key, "checkpoint")
     days_path = days_path or work_dir(spark, "streams", "session_days", key, "table")
     update_session_days(spark, source, checkpoint, days_path)
