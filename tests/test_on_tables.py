@@ -234,3 +234,25 @@ def test_cox_device_dummies_is_the_maximum(spark, data_dir):
         step[j] = h
         grad = (_efron_loglik_vec(t, e, x, beta + step) - _efron_loglik_vec(t, e, x, beta - step)) / (2 * h)
         assert abs(grad) < 1e-3
+
+
+def test_cluster_labels_are_the_nearest_fitted_centres(spark, data_dir):
+    base = str(data_dir / "sf0.01")
+    centres = {}
+    for r in segmentation.kmeans_fit(spark, base).collect():
+        centres.setdefault(r["k"], {})[r["cluster"]] = np.array(r["center"])
+    cols = segmentation.CATEGORICALS + segmentation.MEASURES + ["ID_Transaction"]
+    vectors = {tuple(r[c] for c in cols): r["mixed"] for r in segmentation.mixed_features(spark, base).collect()}
+    labelled = segmentation.kmeans_assign(spark, base).collect()
+    assert len(labelled) == len(segmentation.purchase_features(spark, base).collect())
+    checked = 0
+    for r in labelled:
+        x = vectors[tuple(r[c] for c in cols)]
+        for k in segmentation.CLUSTER_COUNTS:
+            if x is None or any(v is None for v in x):
+                assert r[f"cluster_{k}"] is None
+                continue
+            c = np.array([centres[k][i] for i in range(k)])
+            assert r[f"cluster_{k}"] == int(np.argmin(((c - np.array(x)) ** 2).sum(axis=1)))
+            checked += 1
+    assert checked > 0
