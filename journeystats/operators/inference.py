@@ -17,6 +17,7 @@ from journeystats.functions.distributions import chi2_upper_tail, f_upper_tail,
 from journeystats.operators.ordering import weighted_positions
 
 MAX_LEVELS = 1000
+MAX_DISTINCT_PER_TASK = 1_000_000  # distinct values of one group an exact percentile may hold
 
 
 def clean_measure(col: str) -> Column:
@@ -202,20 +203,35 @@ def ols_one_factor(df: DataFrame, value: str, factor: str) -> DataFrame:
 # ---------------------------------------------------------------- box plot
 
 
-def exact_quantiles(df: DataFrame, value: str, by: str, probs: Sequence[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, by: str, probs: Sequence[float],
+                    max_distinct_per_task: int = MAX_DISTINCT_PER_TASK) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per level of ``by``: ``(by, n, q0, q1, ...)``.
 
     The p-quantile of a group's sorted values x_0..x_(n-1) sits at position
     (n - 1)p. Values are first counted per (group, value), so a value repeated
-    in a third of the rows is one row; the distinct values are sorted and each
-    gets the range of positions its copies occupy (see
-    :func:`weighted_positions`). The few target positions per group are then
-    looked up in those ranges with a broadcast of the targets. No task ever
-    holds a whole group, which a per-group percentile aggregate would.
+    in a third of the rows is one row. When every group has at most
+    ``max_distinct_per_task`` distinct values, a count-weighted percentile per
+    group finishes the job. Otherwise the distinct values are sorted globally
+    and each gets the range of positions its copies occupy (see
+    :func:`weighted_positions`); the few target positions per group are then
+    looked up in those ranges with a broadcast of the targets. Either way no
+    task holds more than a bounded number of a group's values.
     """
     v = clean_measure(value)
     kept = df.select(F.col(by).alias(by), v.alias("_v")).where(F.col(by).isNotNull() & F.col("_v").isNotNull())
     counts = kept.groupBy(by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    widest = counts.groupBy(by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
+    if widest is not None and widest <= max_distinct_per_task:
+        # Every group has few distinct values: a weighted percentile over the
+        # (value, count) pairs holds at most that many entries per task.
+        q = counts.groupBy(by).agg(
+            F.sum("_c").alias("n"),
+            F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_c")).alias("_q"))
+        return q.select(by, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+    return _quantiles_by_sorting(counts, by, probs)
+
+
+def _quantiles_by_sorting(counts: DataFrame, by: str, probs: Sequence[float]) -> DataFrame:
     ranked = weighted_positions(counts, [by, "_v"], "_c")
     groups = ranked.groupBy(by).agg(F.sum("_c").alias("n"), F.min("_start").alias("_first"))
     targets = []

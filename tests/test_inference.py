@@ -96,9 +96,10 @@ def test_exact_quantiles_with_heavy_ties(spark):
     rows = [("hot", float(v)) for v in np.where(rng.random(3000) < 0.6, 1.0, rng.integers(0, 50, 3000))]
     rows += [("cold", float(v)) for v in rng.normal(size=7)] + [("one", 4.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
-    got = {r["g"]: r for r in inf.exact_quantiles(df, "v", "g", [0.0, 0.25, 0.5, 0.9, 1.0]).collect()}
-    for g in ("hot", "cold", "one"):
-        vals = np.array([v for k, v in rows if k == g])
-        want = np.percentile(vals, [0, 25, 50, 90, 100])
-        assert [got[g][f"q{i}"] for i in range(5)] == pytest.approx(list(want), abs=1e-12)
-        assert got[g]["n"] == len(vals)
+    for limit in (inf.MAX_DISTINCT_PER_TASK, 0):  # weighted percentile, then the global sort
+        got = {r["g"]: r for r in inf.exact_quantiles(df, "v", "g", [0.0, 0.25, 0.5, 0.9, 1.0], limit).collect()}
+        for g in ("hot", "cold", "one"):
+            vals = np.array([v for k, v in rows if k == g])
+            want = np.percentile(vals, [0, 25, 50, 90, 100])
+            assert [got[g][f"q{i}"] for i in range(5)] == pytest.approx(list(want), abs=1e-12)
+            assert got[g]["n"] == len(vals)
