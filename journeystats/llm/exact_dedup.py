@@ -25,7 +25,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Of equal texts the longest original stays, then the one with the smallest id.
     A null text counts as empty. Exactly one of several repeated rows is kept. A null
-    id sorts before all others.
+    id comes after all others.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     bare = F.regexp_replace(text, SPACES, "")
@@ -47,7 +47,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         rows = survivors = materialize(survivors.select(*compact, numbered), "digests")
     groups = materialize(
         survivors.groupBy("digest")
-        .agg(F.min(F.struct((-F.col("points")).alias("less"), "doc_id", "row")).alias("first"), F.count("*").alias("group_size"))
+        .agg(F.min(F.struct((-F.col("points")).alias("less"), F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first"), F.count("*").alias("group_size"))
         .where("group_size > 1"),
         "equal-texts",
     )

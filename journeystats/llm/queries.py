@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .exact_dedup import exact_duplicates
 from .mixing import cycled_weights, mix_sources
+from .packing import Limits, pack_documents
+from .simhash import near_duplicates
 
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -26,3 +30,23 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     docs = _read(spark, base, "documents")
     mixed = mix_sources(docs, cycled_weights(docs, (3, 1, 2)), budget=1.5, max_repeats=2)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document: 4-word shingles, at most 4 differing bits."""
+    return near_duplicates(_read(spark, base, "documents"), shingle_words=4, max_distance=4).drop("row_key")
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens, with a checksum of the ids of every piece."""
+    return packed(_read(spark, base, "documents"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Pieces of packed sequences without their ids: lengths and a CRC-32 instead."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(docs, vocabulary, end_id=1, limits=Limits(tokens=2048, segments=512, loss_tokens=2048))
+    return pieces.select(
+        "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("length"), F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset",
+    )
