@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from .exact_dedup import exact_duplicates
 from .mixing import cycled_weights, mix_sources
 from .packing import Limits, pack_documents
+from .quality import judge_quality
 from .simhash import near_duplicates
 
 
@@ -50,3 +51,8 @@ def packed(docs: DataFrame) -> DataFrame:
         "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("length"), F.crc32("tokens").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",
     )
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    return judge_quality(_read(spark, base, "documents")).drop("row_key")
