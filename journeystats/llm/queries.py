@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from journeystats.sources import work_dir
+
 from .exact_dedup import exact_duplicates
+from .html_text import extract_text
 from .mixing import cycled_weights, mix_sources
 from .packing import Limits, pack_documents
 from .quality import judge_quality
 from .simhash import near_duplicates
+from .warc import read_archives, write_archives
 
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -56,3 +62,19 @@ def packed(docs: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     return judge_quality(_read(spark, base, "documents")).drop("row_key")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return extract_text(_read(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write every page to WARC archives, equal payloads once, and read back what the archives hold of each page."""
+    folder = work_dir(spark, "llm", f"warc-{uuid.uuid4().hex}")
+    archives = write_archives(_read(spark, base, "pages"), folder, date=f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")
+    records = read_archives(archives, folder, payloads=False).where("last")
+    return records.select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
