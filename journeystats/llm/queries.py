@@ -13,6 +13,7 @@ from journeystats.sources import work_dir
 
 from .exact_dedup import exact_duplicates
 from .html_text import extract_text
+from .language import fit_languages, identify_languages
 from .mixing import cycled_weights, mix_sources
 from .packing import Limits, pack_documents
 from .quality import judge_quality
@@ -78,3 +79,11 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those with a known one."""
+    docs = _read(spark, base, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    model = fit_languages(docs.where(fold != 2))
+    return identify_languages(docs, model, keep=("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out")))
