@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from journeystats.sources import work_dir
 
+from .chat import recover_roles
 from .exact_dedup import exact_duplicates
 from .html_text import extract_text
 from .language import fit_languages, identify_languages
 from .mixing import cycled_weights, mix_sources
 from .packing import Limits, pack_documents
 from .quality import judge_quality
+from .secret_scan import clear_cases, find_candidates, fit_filter, scan
 from .simhash import near_duplicates
+from .tables import materialize
 from .warc import read_archives, write_archives
 
 
@@ -87,3 +90,20 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     model = fit_languages(docs.where(fold != 2))
     return identify_languages(docs, model, keep=("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out")))
+
+
+def leaked_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Every long token-like string in the documents, with the chance that it is a credential.
+
+    The filter learns from those cases in the corpus that are clear by themselves.
+    """
+    candidates = materialize(find_candidates(_read(spark, base, "documents"), path_col="source"), "secret-candidates")
+    findings = clear_cases(candidates)
+    if findings.select("is_secret").distinct().count() < 2:  # nothing to tell apart
+        return candidates.select("doc_id", "place", "candidate", F.lit(None).cast("double").alias("probability"), (F.col("credential_word") == 1).alias("is_secret"))
+    return scan(candidates, fit_filter(findings))
+
+
+def chat_turns(spark: SparkSession, base: str) -> DataFrame:
+    """Every conversation turn with its speaker's role, given or recovered, in one canonical form."""
+    return recover_roles(_read(spark, base, "conversations"))
