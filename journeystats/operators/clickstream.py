@@ -93,19 +93,18 @@ def session_quality(sessions: DataFrame) -> DataFrame:
     one shard), null and empty hit arrays and null visit totals.
 
     Distinct rows are found without shuffling the rows themselves: each row is
-    reduced to its visitor, visit id and a 64-bit hash of all its columns,
-    which together identify it; two different rows could only be confused if
-    they belong to the same visit (a handful of rows) and share the hash.
+    reduced to its visitor, visit id and a SHA-256 of all its columns as JSON, which
+    tells null and empty arrays apart.
     Every other count is a function of the row, so one partial aggregation per
     (visit, row identity) and one per visit give all the numbers.
     """
     day = parse_yyyymmdd("date")
-    every = [F.col(c) for c in sessions.columns]
+    every = F.to_json(F.struct(*sessions.columns), {"ignoreNullFields": "false"})
     rows = sessions.select(
         VISITOR,
         "visitId",
         "table_suffix",
-        F.xxhash64(*every).alias("_h"),
+        F.unhex(F.sha2(every, 256)).alias("_h"),
         day.isNull().cast("long").alias("_malformed"),
         (day.isNotNull() & (F.col("table_suffix") > F.col("date"))).cast("long").alias("_late"),
         F.col("hits").isNull().cast("long").alias("_null_hits"),

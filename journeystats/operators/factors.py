@@ -178,35 +178,23 @@ class PCAModel:
 def fit_pca(df: DataFrame, columns: Sequence[str]) -> PCAModel:
     """PCA of the standardized ``columns`` over rows where all are present.
 
-    One aggregation gives counts, sums and cross-products; the driver forms the
-    correlation matrix (a constant column gets zero variance) and its eigenpairs,
-    descending, each signed so its largest-magnitude entry is positive.
+    One aggregation gives means and co-moments; the driver forms the correlation
+    matrix (a constant column gets zero variance) and its eigenpairs, descending,
+    each signed so its largest-magnitude entry is positive.
     """
     cols = list(columns)
     p = len(cols)
-    complete = df.where(F.lit(True) if not cols else
-                        F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)))
-    xs = [F.col(c).cast("double") for c in cols]
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)]
-    aggs += [F.sum(xs[i] * xs[j]).alias(f"p{i}_{j}") for i in range(p) for j in range(i, p)]
-    r = complete.agg(*aggs).first()
-    n = r["n"]
-    if not n:
+    complete = df.dropna(subset=cols).select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+    r = complete.agg(F.count(F.lit(1)).alias("n"), *[F.avg(f"x{i}").alias(f"m{i}") for i in range(p)],
+                     *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)]).first()
+    if not r["n"]:
         return PCAModel(cols, np.zeros(p), np.zeros(p), np.zeros(p), np.eye(p))
-    mean = np.array([r[f"s{i}"] / n for i in range(p)])
-    cov = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            cov[i, j] = cov[j, i] = r[f"p{i}_{j}"] / n - mean[i] * mean[j]
-    sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+    mean = np.array([r[f"m{i}"] for i in range(p)])
+    cov = np.array([[r[f"c{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)])
+    sd = np.sqrt(np.diag(cov))
     scale = np.where(sd > 0, sd, 1.0)
     corr = cov / np.outer(scale, scale)
-    corr[sd == 0, :] = 0.0
-    corr[:, sd == 0] = 0.0
-    # Two-pass centring for numerical safety: rescale each diagonal to exactly 1.
-    for i in range(p):
-        if sd[i] > 0:
-            corr[i, i] = 1.0
+    np.fill_diagonal(corr, np.where(sd > 0, 1.0, 0.0))
     values, vectors = np.linalg.eigh(corr)
     order = np.argsort(-values, kind="stable")
     values, vectors = np.clip(values[order], 0.0, None), vectors[:, order]

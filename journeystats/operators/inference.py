@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from journeystats.functions.distributions import chi2_upper_tail, f_upper_tail, student_t_two_sided
 from journeystats.operators.ordering import weighted_positions
 
-MAX_LEVELS = 1000
 MAX_DISTINCT_PER_TASK = 1_000_000  # distinct values of one group an exact percentile may hold
 
 
@@ -26,33 +25,22 @@ def clean_measure(col: str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def levels_of(df: DataFrame, col: str, limit: int = MAX_LEVELS) -> list:
-    """The distinct non-null values of ``col`` in code-point order, refusing more than ``limit``."""
-    rows = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{col} has more than {limit} levels")
-    return [r[0] for r in rows]
-
-
 # ---------------------------------------------------------------- contingency tables
 
 
 def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     """Long two-way counts ``(row, col, n)`` over the full grid of levels, 0 in empty cells.
 
-    Rows with a null in either column are dropped. The column levels (bounded,
-    checked) become pivot columns, so empty cells appear without a cross join
-    of the level sets; the row levels stay distributed.
+    Rows with a null in either column are dropped. Everything after the first
+    aggregation works on counts: each row level lists its own, and is spread over the column levels.
     """
     kept = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    levels = levels_of(kept, col)
-    if not levels:
-        return kept.select(F.col(row), F.col(col), F.lit(0).cast("long").alias("n")).limit(0)
-    code = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col))
-    wide = kept.withColumn("_code", code).groupBy(row).pivot("_code", list(range(1, len(levels) + 1))).count()
-    pairs = F.array(*[F.struct(F.lit(v).alias("level"), F.coalesce(F.col(f"`{i + 1}`"), F.lit(0)).cast("long").alias("n"))
-                      for i, v in enumerate(levels)])
-    return wide.select(row, F.explode(pairs).alias("_c")).select(row, F.col("_c.level").alias(col), F.col("_c.n").alias("n"))
+    counts = kept.groupBy(F.col(row).alias("_row"), F.col(col).alias("_col")).agg(F.count(F.lit(1)).alias("n"))
+    levels = counts.agg(F.array_sort(F.collect_set("_col"))).scalar()
+    own = counts.groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("_col", "n"))).alias("_own"))
+    grid = own.select("_row", "_own", F.explode(levels).alias("_col"))
+    n = F.coalesce(F.try_element_at("_own", F.col("_col")), F.lit(0)).cast("long")
+    return grid.select(F.col("_row").alias(row), F.col("_col").alias(col), n.alias("n"))
 
 
 def chi_square_test(cells: DataFrame, row: str, col: str, count: str = "n", alpha: float = 0.05) -> DataFrame:

@@ -7,9 +7,8 @@ event column and optional segment columns, such as the output of
 Every estimator first aggregates the subjects to one row per (segment, time)
 in Spark. Windows then run over that aggregate, whose size is bounded by the
 number of distinct times (days) and never by the number of subjects. The
-log-rank test and the Cox model reduce further to per-time sufficient
-statistics; only those small tables and the fitted vectors reach the driver,
-after a size check.
+log-rank test and the Cox model work on the same aggregate: one row per group and
+day reaches the driver, however many subjects and events there are.
 """
 
 from __future__ import annotations
@@ -22,14 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from journeystats.functions.distributions import chi2_upper_tail, normal_two_sided
-from journeystats.operators.inference import levels_of
 
 Z95 = 1.959964  # two-sided 95% normal quantile used for all Wald bounds
 
-# Driver-side tables are per-time or per-level aggregates; refuse to collect more.
-MAX_LEVELS = 100
-MAX_TIME_CELLS = 5_000_000
-
 
 def _segment_window(by: Sequence[str]) -> Window:
     return Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
@@ -107,55 +101,29 @@ def logrank_test(subjects: DataFrame, group: str = "device", duration: str = "ti
                  alpha: float = 0.05) -> DataFrame:
     """Multi-group log-rank test of equal survival curves.
 
-    Subjects with a null group are dropped. The per-time event and removal
-    counts of each group are aggregated into one row per distinct time (one
-    column pair per group, so no time-by-group grid is built); a window then
-    gives each group's at-risk count at every time, including times where the
-    group has no subject. The score vector U and its covariance V are summed in
-    Spark; the driver only solves the (k-1)-dimensional quadratic form.
+    Subjects with a null group are dropped. Spark counts removals and events per
+    group and time; the score vector U and its covariance V follow from those counts.
 
     Output: one row ``statistic double, df bigint, p_value double, reject boolean``.
     """
     spark = subjects.sparkSession
-    kept = subjects.where(F.col(group).isNotNull()).persist()
-    try:
-        return _logrank(spark, kept, group, duration, event, alpha)
-    finally:
-        kept.unpersist()
-
-
-def _logrank(spark: SparkSession, kept: DataFrame, group: str, duration: str, event: str, alpha: float) -> DataFrame:
-    levels = levels_of(kept, group, MAX_LEVELS)
+    t, x, n, d = time_cells(subjects.where(F.col(group).isNotNull()), [group], duration, event)
+    levels, g = np.unique(x[:, 0].astype(str), return_inverse=True)
     k = len(levels)
     if k <= 1:
         return _test_row(spark, 0.0, 0, alpha, p_value=1.0)
-    aggs = []
-    for i, level in enumerate(levels):
-        is_g = F.col(group) == F.lit(level)
-        aggs.append(F.sum(F.when(is_g, 1).otherwise(0)).cast("double").alias(f"r{i}"))
-        aggs.append(F.sum(F.when(is_g & (F.col(event) == 1), 1).otherwise(0)).cast("double").alias(f"d{i}"))
-    per_time = kept.groupBy(F.col(duration).alias("time")).agg(*aggs)
-    risk = Window.partitionBy(F.lit(0)).orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    per_time = per_time.select("time", *[F.sum(f"r{i}").over(risk).alias(f"n{i}") for i in range(k)],
-                               *[F.col(f"d{i}") for i in range(k)])
-    n = sum((F.col(f"n{i}") for i in range(k)), F.lit(0.0))
-    d = sum((F.col(f"d{i}") for i in range(k)), F.lit(0.0))
-    factor = F.when(n > 1, d * (n - d) / (n - 1)).otherwise(F.lit(0.0))
-    sums = [F.sum(F.col(f"d{i}") - d * F.col(f"n{i}") / n).alias(f"u{i}") for i in range(k)]
-    for i in range(k):
-        for j in range(i, k):
-            delta = 1.0 if i == j else 0.0
-            term = factor * (F.col(f"n{i}") / n) * (F.lit(delta) - F.col(f"n{j}") / n)
-            sums.append(F.sum(term).alias(f"v{i}_{j}"))
-    row = per_time.agg(*sums).first()
-    u = np.array([row[f"u{i}"] or 0.0 for i in range(k)])
-    v = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            v[i, j] = v[j, i] = row[f"v{i}_{j}"] or 0.0
+    times, at = np.unique(t, return_inverse=True)
+    removed, events = np.zeros((len(times), k)), np.zeros((len(times), k))
+    np.add.at(removed, (at, g), n)
+    np.add.at(events, (at, g), d)
+    risk = np.cumsum(removed[::-1], axis=0)[::-1]
+    total, dead = risk.sum(axis=1), events.sum(axis=1)
+    share = risk / total[:, None]
+    u = (events - dead[:, None] * share).sum(axis=0)
+    factor = np.where(total > 1, dead * (total - dead) / np.maximum(total - 1, 1), 0.0)
+    v = np.diag(factor @ share) - (share * factor[:, None]).T @ share
     u1, v1 = u[: k - 1], v[: k - 1, : k - 1]
-    statistic = float(u1 @ np.linalg.pinv(v1) @ u1)
-    return _test_row(spark, statistic, k - 1, alpha)
+    return _test_row(spark, float(u1 @ np.linalg.pinv(v1) @ u1), k - 1, alpha)
 
 
 def _test_row(spark: SparkSession, statistic: float, df: int, alpha: float, p_value: float | None = None) -> DataFrame:
@@ -167,30 +135,56 @@ def _test_row(spark: SparkSession, statistic: float, df: int, alpha: float, p_va
 # ---------------------------------------------------------------- Cox regression
 
 
-def _cox_cells(subjects: DataFrame, duration: str, event: str, covariates: Sequence[str]) -> tuple[np.ndarray, ...]:
-    """Collect (time, covariate pattern) counts: at most distinct times x patterns rows.
+def time_cells(subjects: DataFrame, keys: Sequence[str], duration: str = "time", event: str = "transaction") -> tuple[np.ndarray, ...]:
+    """Times, ``keys``, subjects and events of every (time, keys) cell; subjects with a null among them are left out.
 
-    Subjects with a missing duration or covariate are left out of the fit.
+    The number of cells is bounded by the days observed and the groups compared.
     """
-    complete = subjects.where(F.col(duration).isNotNull())
-    for c in covariates:
-        complete = complete.where(F.col(c).isNotNull())
-    cells = complete.groupBy(F.col(duration).cast("long").alias("_t"),
-                             *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(covariates)]).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.when(F.col(event) == 1, 1).otherwise(0)).alias("_d"))
-    # Columnar transfer of the per-time sufficient statistics.
-    t = cells.limit(MAX_TIME_CELLS + 1).toArrow()
-    if t.num_rows > MAX_TIME_CELLS:
-        raise ValueError("too many (time, covariate) cells for the Cox fit; round the durations")
-    p = len(covariates)
-    if t.num_rows == 0:
-        return np.zeros(0, dtype=np.int64), np.zeros((0, p)), np.zeros(0), np.zeros(0)
-
-    def col(name: str) -> np.ndarray:
-        return t.column(name).to_numpy(zero_copy_only=False)
-
-    x = np.column_stack([col(f"_x{i}").astype(float) for i in range(p)]) if p else np.zeros((t.num_rows, 0))
-    return col("_t").astype(np.int64), x, col("_n").astype(float), col("_d").astype(float)
+    complete = subjects.dropna(subset=[duration, *keys])
+    cells = complete.groupBy(F.col(duration).cast("long").alias("_t"), *[F.col(c).alias(f"_x{i}") for i, c in enumerate(keys)]).agg(
+        F.count(F.lit(1)).cast("double").alias("_n"), F.count_if(F.col(event) == 1).cast("double").alias("_d")).toPandas()
+    x = cells[[f"_x{i}" for i in range(len(keys))]].to_numpy()
+    return cells["_t"].to_numpy(np.int64), x, cells["_n"].to_numpy(), cells["_d"].to_numpy()
+
+
+def _efron_sums(top: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums of log v, 1/v and 1/v^2 over the ``count`` values v = top, top - 1, ..., element by element.
+
+    The 16 smallest values are summed one by one, the others by the asymptotic series of
+    the log-gamma function and its derivatives, so a day costs the same for any number of events.
+    """
+    low, few = top - count, np.minimum(count, 16)
+    v = low[:, None] + np.arange(1, 17)
+    used = np.arange(1, 17) <= few[:, None]
+    sums = [np.where(used, f(v), 0.0).sum(axis=1) for f in (np.log, lambda v: 1 / v, lambda v: 1 / v**2)]
+    more = np.flatnonzero(count > 16)
+    a, b, m = top[more], (low + few)[more], (count - few)[more]
+    ratio = np.log1p(m / b)
+    sums[0][more] += (b + 0.5) * ratio + m * np.log(a) - m + (1 / a - 1 / b) / 12 - (a**-3.0 - b**-3.0) / 360 + (a**-5.0 - b**-5.0) / 1260
+    sums[1][more] += ratio + (1 / a - 1 / b) / 2 - (a**-2.0 - b**-2.0) / 12 + (a**-4.0 - b**-4.0) / 120 - (a**-6.0 - b**-6.0) / 252
+    sums[2][more] += m / (a * b) - (b**-2.0 - a**-2.0) / 2 + (b**-3.0 - a**-3.0) / 6 - (b**-5.0 - a**-5.0) / 30 + (b**-7.0 - a**-7.0) / 42
+    return tuple(sums)
+
+
+def _comparable(t: np.ndarray, x: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """The cells whose groups have a finite hazard ratio to the baseline group (all indicators 0, or else the first).
+
+    Two groups have one if each has an event while the other is still at risk, directly or
+    by way of further groups. Covariates that are not indicators of single groups are not judged.
+    """
+    groups, g = np.unique(x, axis=0, return_inverse=True)
+    g = g.ravel()
+    if not (len(groups) <= 2 and x.shape[1] == 1 or ((groups != 0).sum(axis=0) <= 1).all() and ((groups != 0).sum(axis=1) <= 1).all()):
+        return np.ones(len(t), dtype=bool)
+    first, last = np.full(len(groups), np.inf), np.full(len(groups), -np.inf)
+    np.minimum.at(first, g[d > 0], t[d > 0])
+    np.maximum.at(last, g, t)
+    base = int(np.flatnonzero((groups == 0).all(axis=1))[0]) if (groups == 0).all(axis=1).any() else 0
+    onward = back = np.arange(len(groups)) == base
+    for _ in groups:  # at most one new group a step
+        onward = onward | (last >= first[onward].min())
+        back = back | (first <= last[back].max())
+    return (onward & back)[g]
 
 
 class _EfronProblem:
@@ -227,29 +221,19 @@ class _EfronProblem:
         idx = np.nonzero(self.event_times)[0]
         loglik += se[idx].sum()
         grad += sx[idx].sum(axis=0)
-        # Efron: the l-th of d denominators removes l/d of the event set, l = 0..d-1;
-        # expand in bounded chunks so a day with millions of events stays cheap.
-        chunk = 1 << 20
-        pos = 0
-        while pos < len(idx):
-            take, total = [], 0
-            while pos < len(idx) and (not take or total + self.d_t[idx[pos]] <= chunk):
-                take.append(idx[pos])
-                total += self.d_t[idx[pos]]
-                pos += 1
-            take = np.array(take)
-            dd = self.d_t[take].astype(np.int64)
-            rep = np.repeat(np.arange(len(take)), dd)
-            offs = np.arange(dd.sum()) - np.repeat(np.cumsum(dd) - dd, dd)
-            frac = offs / np.repeat(dd, dd)
-            g = take[rep]
-            den = s0[g] - frac * e0[g]
-            num1 = s1[g] - frac[:, None] * e1[g]
-            num2 = s2[g] - frac[:, None, None] * e2[g]
-            loglik -= np.log(den).sum()
-            ratio = num1 / den[:, None]
-            grad -= ratio.sum(axis=0)
-            hess -= (num2 / den[:, None, None]).sum(axis=0) - np.einsum("ij,ik->jk", ratio, ratio)
+        # Efron: the l-th of d denominators is s - (l/d) e, l = 0..d-1, that is e/d times (d s/e - l).
+        d = self.d_t[idx]
+        s_, e_ = s0[idx], e0[idx]
+        logs, inverse, squares = _efron_sums(d * s_ / e_, d)
+        inverse, squares = inverse * d / e_, squares * (d / e_) ** 2
+        loglik -= (logs + d * np.log(e_ / d)).sum()
+        mean = e1[idx] / e_[:, None]  # each ratio of sums is the event set's mean and a rest over the denominator
+        rest = s1[idx] - s_[:, None] * mean
+        grad -= (d[:, None] * mean + inverse[:, None] * rest).sum(axis=0)
+        mean2 = e2[idx] / e_[:, None, None]
+        hess -= (d[:, None, None] * mean2 + inverse[:, None, None] * (s2[idx] - s_[:, None, None] * mean2)).sum(axis=0)
+        cross = np.einsum("i,ij,ik->jk", inverse, mean, rest)
+        hess += np.einsum("i,ij,ik->jk", d, mean, mean) + cross + cross.T + np.einsum("i,ij,ik->jk", squares, rest, rest)
         return loglik, grad, hess
 
 
@@ -280,52 +264,36 @@ def _newton(problem: _EfronProblem, p: int, max_iter: int = 200, tol: float = 1e
     return beta, loglik, hess, converged
 
 
-def cox_fit(subjects: DataFrame, covariates: Sequence[str], duration: str = "time", event: str = "transaction",
-            max_abs_coef: float = 30.0) -> dict:
-    """Unpenalized Cox proportional-hazards fit with Efron's tie handling.
+def cox_fit(subjects: DataFrame, covariates: Sequence[str], duration: str = "time", event: str = "transaction") -> dict:
+    """Unpenalized Cox proportional-hazards fit with Efron's tie handling; see :func:`cox_fit_cells`."""
+    t, x, n, d = time_cells(subjects, covariates, duration, event)
+    return cox_fit_cells(t, x.astype(float), n, d)
+
+
+def cox_fit_cells(t: np.ndarray, x: np.ndarray, n: np.ndarray, d: np.ndarray) -> dict:
+    """Cox fit from the subjects ``n`` and events ``d`` of every (time, covariates) cell.
 
-    Covariates are numeric columns (0/1 indicators in this library's jobs).
-    Subjects aggregate in Spark to (time, covariate pattern) counts; Newton's
-    method with step halving runs on that table on the driver, from 0, on
-    covariates centred at their subject mean (which leaves the coefficients
-    unchanged). Returns a dict with ``coef``, ``se`` (null entries for terms
-    without a finite maximum), ``mean`` (covariate means), ``converged`` and the
-    collected cells.
+    Newton's method with step halving runs from 0 on covariates centred at their
+    subject mean, which leaves the coefficients unchanged. Returns ``coef`` and
+    ``se`` (None for terms without a finite maximum), ``mean`` (covariate means),
+    ``converged`` and ``cells``.
 
-    An indicator whose subjects have no events has no finite maximum: its
-    coefficient is reported as null and its subjects, whose weight in every
-    risk set tends to 0 at that limit, are left out of the other terms' fit.
+    The subjects of a group without a finite hazard ratio weigh nothing in the other
+    terms at that limit, so they are left out of the other terms' fit.
     """
-    covariates = list(covariates)
-    t, x, n, d = _cox_cells(subjects, duration, event, covariates)
-    p = len(covariates)
-    active = list(range(p))
-    keep = np.ones(len(t), dtype=bool)
-    for j in range(p):
-        is_indicator = np.all(np.isin(x[:, j], (0.0, 1.0)))
-        if is_indicator and d[x[:, j] == 1].sum() == 0:
-            active.remove(j)
-            keep &= x[:, j] != 1
-    coef = [None] * p
-    se = [None] * p
-    mean = (n[:, None] * x).sum(axis=0) / max(n.sum(), 1.0) if len(n) else np.zeros(p)
-    converged = False
-    if active and keep.any() and d[keep].sum() > 0:
-        xa = x[keep][:, active]
-        na = n[keep]
-        centre = (na[:, None] * xa).sum(axis=0) / na.sum()
-        problem = _EfronProblem(t[keep], xa - centre, na, d[keep])
+    p = x.shape[1]
+    coef, se, converged = [None] * p, [None] * p, False
+    mean = (n[:, None] * x).sum(axis=0) / max(n.sum(), 1.0)
+    keep = _comparable(t, x, d) if len(t) and p else np.zeros(len(t), dtype=bool)
+    active = [j for j in range(p) if keep.any() and np.ptp(x[keep, j]) > 0]
+    if active and d[keep].sum() > 0:
+        xa, na = x[keep][:, active], n[keep]
+        problem = _EfronProblem(t[keep], xa - (na[:, None] * xa).sum(axis=0) / na.sum(), na, d[keep])
         beta, _, hess, converged = _newton(problem, len(active))
-        try:
-            cov = np.linalg.inv(-hess)
-        except np.linalg.LinAlgError:
-            cov = np.full((len(active), len(active)), np.nan)
-        for k, j in enumerate(active):
-            b, v = float(beta[k]), float(cov[k, k])
-            if converged and abs(b) < max_abs_coef and np.isfinite(v) and v > 0:
-                coef[j], se[j] = b, math.sqrt(v)
-    return {"covariates": covariates, "coef": coef, "se": se, "mean": [float(m) for m in mean],
-            "converged": converged, "cells": (t, x, n, d)}
+        if converged and np.linalg.matrix_rank(hess) == len(active):
+            for j, b, v in zip(active, beta, np.diag(np.linalg.inv(-hess))):
+                coef[j], se[j] = float(b), math.sqrt(v)
+    return {"coef": coef, "se": se, "mean": [float(m) for m in mean], "converged": converged, "cells": (t, x, n, d)}
 
 
 def cox_summary(spark: SparkSession, names: Sequence[str], coefs: Sequence, ses: Sequence, name_col: str = "term") -> DataFrame:

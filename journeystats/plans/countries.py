@@ -45,8 +45,9 @@ def summarize_countries(rows: DataFrame) -> DataFrame:
         F.max("items").alias("items"),
     )
     per_country = per_tx.groupBy("country").agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
-    return visitors.join(per_country, "country", "left").select(
-        "country",
+    same = visitors["country"].eqNullSafe(per_country["country"])  # sales without a country belong to the null one
+    return visitors.join(per_country, same, "left").select(
+        visitors["country"],
         "visitors",
         F.coalesce(F.col("items"), F.lit(0)).cast("long").alias("products_baught"),
         F.coalesce(F.col("revenue"), F.lit(0.0)).alias("CA"),

@@ -9,11 +9,13 @@ the elbow curve, and a labelled table written over the previous one.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from journeystats.functions.dates import parse_yyyymmdd
 from journeystats.operators import clickstream as cs
 from journeystats.operators import factors as fa
+from journeystats.operators import inference as inf
 from journeystats.operators import segments as sg
 from journeystats.plans.sessions import sessions
 from journeystats.sources import cut_lineage, overwrite_table, read_csv, source_key, work_dir, write_csv_folder
@@ -26,7 +28,6 @@ MIXED_AXES = 96
 CLUSTER_COUNTS = [3, 4]
 ELBOW_KS = range(1, 10)
 N_INIT = 10
-ELBOW_N_INIT = 3  # the elbow chart needs only the level of each k's inertia
 SEED = 7
 FEATURES_SCHEMA = (
     "ID_Transaction STRING, deviceCategory STRING, operatingSystem STRING, campaign STRING, medium STRING, "
@@ -67,8 +68,7 @@ def feature_table_shape(spark: SparkSession, base: str) -> DataFrame:
 def features_csv_export(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Write the purchase features as a headed CSV folder (replacing earlier output) and read it back."""
     target = path or work_dir(spark, "exports", "purchase_features_csv", source_key(base))
-    write_csv_folder(purchase_features(spark, base), target)
-    return read_csv(spark, target, schema=FEATURES_SCHEMA)
+    return read_csv(spark, write_csv_folder(purchase_features(spark, base), target), schema=FEATURES_SCHEMA)
 
 
 def standardize_measures(spark: SparkSession, base: str) -> DataFrame:
@@ -159,45 +159,66 @@ def mixed_features(spark: SparkSession, base: str) -> DataFrame:
     return _mixed(spark, base)[0]
 
 
-def _vectors(mixed: DataFrame) -> DataFrame:
-    # Checkpointed for a short lineage, sized to the row count, and cached for
-    # the many passes of the fits.
-    return sg.sized_for_fitting(cut_lineage(sg.as_vectors(mixed, "mixed").select("_features")))
-
-
-def _fits(mixed: DataFrame, ks=CLUSTER_COUNTS, n_init: int = N_INIT) -> dict[int, sg.Clustering]:
-    vectors = _vectors(mixed)
-    try:
-        return sg.fit_kmeans_many(vectors, ks, n_init=n_init, seed=SEED)
-    finally:
-        vectors.unpersist()
+def _fits(mixed: DataFrame, ks=CLUSTER_COUNTS) -> dict[int, sg.Clustering]:
+    return sg.fit_kmeans_many(mixed, ks, n_init=N_INIT, seed=SEED, features="mixed")
 
 
 def kmeans_fit(spark: SparkSession, base: str) -> DataFrame:
     """Centres and inertia of the best random-start k-means fit for 3 and for 4 clusters."""
     fits = _fits(_mixed(spark, base)[0])
-    rows = [(k, lbl, [float(v) for v in c.centers[lbl]], c.inertia) for k, c in fits.items() for lbl in range(k)]
+    rows = [(k, lbl, [float(v) for v in c.centers[lbl]], c.inertia) for k, c in fits.items() for lbl in range(len(c.centers))]
     return spark.createDataFrame(rows, "k int, cluster int, center array<double>, inertia double")
 
 
 def kmeans_elbow(spark: SparkSession, base: str) -> DataFrame:
     """Within-cluster sum of squares for k from 1 to 9, the data of the elbow chart."""
-    mixed = _mixed(spark, base)[0]
-    vectors = _vectors(mixed)
-    try:
-        curve = sg.elbow(vectors, ELBOW_KS, n_init=ELBOW_N_INIT, seed=SEED)
-    finally:
-        vectors.unpersist()
-    return spark.createDataFrame(curve, "k int, inertia double")
+    fits = _fits(_mixed(spark, base)[0], ELBOW_KS)
+    return spark.createDataFrame([(k, c.inertia) for k, c in fits.items()], "k int, inertia double")
+
+
+def _label(mixed: DataFrame, fits: dict[int, sg.Clustering]) -> DataFrame:
+    for k, c in fits.items():
+        mixed = sg.assign(mixed, c, f"cluster_{k}", "mixed")
+    return mixed.drop("mixed")
 
 
 def _labelled(spark: SparkSession, base: str) -> DataFrame:
     mixed, _ = _mixed(spark, base)
-    fits = _fits(mixed)
-    out = mixed
-    for k, c in fits.items():
-        out = sg.assign(out, c, f"cluster_{k}", "mixed")
-    return out.drop("mixed")
+    return _label(mixed, _fits(mixed))
+
+
+def scaled_segmentation(spark: SparkSession, base: str) -> DataFrame:
+    """Purchase lines with clusters fitted on correspondence axes and standardized measures.
+
+    Unscaled, revenue outweighs everything else; here all measures have the same spread.
+    """
+    features = _checkpointed_features(spark, base)
+    coords = fa.mca_coordinates(features, fa.fit_mca(features, CATEGORICALS, MCA_AXES), "_coords")
+    vector = F.concat(F.slice("_coords", 1, MIXED_AXES), F.array(*Z_COLUMNS))
+    mixed = fa.standardize(coords, MEASURES, Z_COLUMNS).withColumn("mixed", vector).drop("_coords", *Z_COLUMNS)
+    return _label(mixed, _fits(mixed))
+
+
+def purchase_measure_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Pearson correlations of the three purchase measures: strongly related ones can be replaced by principal axes."""
+    return inf.correlation_matrix(purchase_features(spark, base), MEASURES)
+
+
+def segment_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, share and mean revenue of every purchase segment by month, for each fitted k.
+
+    A line belongs to the month in which its transaction is first seen on a valid date.
+    """
+    day = F.when(parse_yyyymmdd("date").isNotNull(), F.col("date"))
+    hits = sessions(spark, base).select(day.alias("day"), F.explode("hits.transaction.transactionId").alias("ID_Transaction"))
+    first = hits.where("ID_Transaction is not null").groupBy("ID_Transaction").agg(F.min("day").alias("day"))
+    month = F.concat_ws("-", F.substring("day", 1, 4), F.substring("day", 5, 2))
+    lines = _labelled(spark, base).join(first, "ID_Transaction", "left").withColumn("month", F.when(F.col("day").isNotNull(), month))
+    pairs = F.array(*[F.struct(F.lit(f"cluster_{k}").alias("labels"), F.col(f"cluster_{k}").alias("cluster")) for k in CLUSTER_COUNTS])
+    counted = lines.select("month", "CA", F.explode(pairs).alias("_p")).groupBy("_p.labels", "month", "_p.cluster").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("CA").alias("mean_ca"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("labels", "month"))
+    return counted.select("labels", "month", "cluster", "n", share.alias("share"), "mean_ca")
 
 
 def kmeans_assign(spark: SparkSession, base: str) -> DataFrame:
@@ -218,28 +239,25 @@ def cluster_profiles(spark: SparkSession, base: str) -> DataFrame:
 def purchase_segmentation(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """The repeatable job: label every purchase line and write the table over the previous one."""
     path = target or work_dir(spark, "tables", "purchase_segments", source_key(base))
-    overwrite_table(_labelled(spark, base), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(overwrite_table(_labelled(spark, base), path))
 
 
 def assign_new_purchases(spark: SparkSession, base: str, new_days: int = 30) -> DataFrame:
     """Place the purchase lines of the newest shards into clusters fitted on the earlier ones.
 
-    Shards exported in the last ``new_days`` days (by ``table_suffix``) are the
-    new sessions; the correspondence axes and the k-means centres are fitted on
+    Shards exported in the last ``new_days`` days (by ``table_suffix``), but at most the
+    later half of the days exported, are the new sessions; the correspondence axes and the k-means centres are fitted on
     the lines of the older shards and applied unchanged to the new lines, where
     a level never seen in the fit contributes nothing.
     """
     rows = sessions(spark, base)
-    newest = rows.agg(F.max("table_suffix")).first()[0]
+    oldest, newest = rows.agg(F.min("table_suffix"), F.max("table_suffix")).first()
     if newest is None:
         return spark.createDataFrame([], FEATURES_SCHEMA + ", cluster_3 INT, cluster_4 INT")
-    cutoff = F.date_format(F.date_sub(F.to_date(F.lit(newest), "yyyyMMdd"), new_days), "yyyyMMdd")
+    first, last = (F.to_date(F.lit(day), "yyyyMMdd") for day in (oldest, newest))
+    recent = F.least(F.lit(new_days), F.ceil(F.datediff(last, first) / 2)).cast("int")
+    cutoff = F.date_format(F.date_sub(last, recent), "yyyyMMdd")
     history = cut_lineage(cs.purchase_features(rows.where(F.col("table_suffix") <= cutoff)))
     fresh = cs.purchase_features(rows.where(F.col("table_suffix") > cutoff), history=rows)
     model = fa.fit_mca(history, CATEGORICALS, MCA_AXES)
-    fits = _fits(cut_lineage(mixed_vectors(history, model)))
-    out = mixed_vectors(fresh, model)
-    for k, c in fits.items():
-        out = sg.assign(out, c, f"cluster_{k}", "mixed")
-    return out.drop("mixed")
+    return _label(mixed_vectors(fresh, model), _fits(mixed_vectors(history, model)))

@@ -40,8 +40,7 @@ def purchase_hits(spark: SparkSession, base: str) -> DataFrame:
 def malformed_session_dates(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Write the session rows with an invalid ``yyyyMMdd`` date to a quarantine table and return it."""
     path = quarantine or work_dir(spark, "quarantine", "malformed_session_dates", source_key(base))
-    overwrite_table(cs.malformed_dates(sessions(spark, base)), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(overwrite_table(cs.malformed_dates(sessions(spark, base)), path))
 
 
 def session_quality_report(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ repeats counted; the event flag is ``transaction``.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from journeystats.sources import cut_lineage
 
 HORIZONS = [0, 1, 11, 200, 365]  # days after the first visit
 PREDICTED_SUBJECTS = 5
+NO_DEVICE = "\x00"  # stands for a null device in counts; no device has this name
 
 
 def km_event_table(spark: SparkSession, base: str) -> DataFrame:
@@ -108,47 +110,42 @@ def device_conversion_rates(spark: SparkSession, base: str) -> DataFrame:
     return rates.withColumn("conversion_rate", F.col("buyers") / F.col("visitors"))
 
 
-def _one_vs_rest_fits(subjects: DataFrame) -> list[tuple[str, dict]]:
-    levels = sv.levels_of(subjects, "device", sv.MAX_LEVELS)
-    fits = []
-    for level in levels:
-        coded = subjects.withColumn("_x", F.coalesce(one_vs_rest_code("device", level), F.lit(0)))
-        fits.append((level, sv.cox_fit(coded, ["_x"])))
-    return fits
+def _device_cells(subjects: DataFrame) -> tuple:
+    """Times, devices (a null one is its own text), subjects and events per day and device."""
+    t, x, n, d = sv.time_cells(subjects.select("time", "transaction", F.coalesce("device", F.lit(NO_DEVICE)).alias("device")), ["device"])
+    return t, x[:, 0].astype(str), n, d
 
 
-def _null_if_degenerate(fit: dict) -> dict:
-    """A 0/1 covariate whose either side has no events has no finite maximum."""
-    t, x, n, d = fit["cells"]
-    if len(d) and (d[x[:, 0] == 1].sum() == 0 or d[x[:, 0] == 0].sum() == 0):
-        fit = dict(fit, coef=[None], se=[None])
-    return fit
+def _one_vs_rest(cells: tuple, level: str) -> dict:
+    t, device, n, d = cells
+    return sv.cox_fit_cells(t, (device == level).astype(float)[:, None], n, d)
 
 
 def _one_vs_rest_table(spark: SparkSession, subjects: DataFrame) -> DataFrame:
-    fits = [(lvl, _null_if_degenerate(f)) for lvl, f in _one_vs_rest_fits(subjects)]
-    return sv.cox_summary(spark, [lvl for lvl, _ in fits], [f["coef"][0] for _, f in fits],
-                          [f["se"][0] for _, f in fits], name_col="device")
+    cells = _device_cells(subjects)
+    levels = sorted(set(cells[1]) - {NO_DEVICE})
+    fits = [_one_vs_rest(cells, level) for level in levels]
+    return sv.cox_summary(spark, levels, [f["coef"][0] for f in fits], [f["se"][0] for f in fits], name_col="device")
 
 
 def cox_one_vs_rest(spark: SparkSession, base: str) -> DataFrame:
     """One proportional-hazards model per device: that device against all others."""
-    return _one_vs_rest_table(spark, cut_lineage(conversion_durations(spark, base)))
+    return _one_vs_rest_table(spark, conversion_durations(spark, base))
 
 
 def cox_retention_one_vs_rest(spark: SparkSession, base: str) -> DataFrame:
     """One proportional-hazards model of time to last purchase per device, that device against all others."""
-    return _one_vs_rest_table(spark, cut_lineage(retention_durations(spark, base)))
+    return _one_vs_rest_table(spark, retention_durations(spark, base))
 
 
 def cox_device_dummies(spark: SparkSession, base: str) -> DataFrame:
     """One proportional-hazards model with an indicator per non-desktop device."""
-    return _dummies_table(spark, cut_lineage(conversion_durations(spark, base).where(F.col("device").isNotNull())))
+    return _dummies_table(spark, conversion_durations(spark, base))
 
 
 def cox_device_dummies_retention(spark: SparkSession, base: str) -> DataFrame:
     """One proportional-hazards model of time to last purchase with an indicator per non-desktop device."""
-    return _dummies_table(spark, cut_lineage(retention_durations(spark, base).where(F.col("device").isNotNull())))
+    return _dummies_table(spark, retention_durations(spark, base))
 
 
 def device_conversion_chi_square(spark: SparkSession, base: str) -> DataFrame:
@@ -163,16 +160,15 @@ def device_conversion_chi_square(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _dummies_table(spark: SparkSession, subjects: DataFrame) -> DataFrame:
-    levels = [lvl for lvl in sv.levels_of(subjects, "device", sv.MAX_LEVELS) if lvl != "desktop"]
-    coded = subjects.select("time", "transaction",
-                            *[(F.col("device") == F.lit(lvl)).cast("int").alias(f"_x{i}") for i, lvl in enumerate(levels)])
-    fit = sv.cox_fit(coded, [f"_x{i}" for i in range(len(levels))])
+    t, device, n, d = _device_cells(subjects.where(F.col("device").isNotNull()))
+    levels = sorted(set(device) - {"desktop"})
+    fit = sv.cox_fit_cells(t, (device[:, None] == np.array(levels, dtype=str)[None, :]).astype(float), n, d)
     return sv.cox_summary(spark, levels, fit["coef"], fit["se"])
 
 
 def _predict_table(spark: SparkSession, subjects: DataFrame, level: str = "tablet") -> DataFrame:
+    fit = _one_vs_rest(_device_cells(subjects), level)
     coded = subjects.withColumn("_x", F.coalesce(one_vs_rest_code("device", level), F.lit(0)))
-    fit = _null_if_degenerate(sv.cox_fit(coded, ["_x"]))
     times, h0 = sv.breslow_baseline(fit)
     beta = fit["coef"][0]
     xbar = fit["mean"][0] if fit["mean"] else 0.0

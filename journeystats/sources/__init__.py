@@ -13,13 +13,14 @@ from journeystats.sources.tables import (
     sql_table,
     table_path,
 )
-from journeystats.sources.sinks import cut_lineage, overwrite_table, source_key, work_dir, write_csv_folder
+from journeystats.sources.sinks import current_version, cut_lineage, overwrite_table, source_key, work_dir, write_csv_folder
 
 __all__ = [
     "COUNTRY_STATS_SCHEMA",
     "EXPOSURES_SCHEMA",
     "SESSIONS_SCHEMA",
     "TRANSACTIONS_SCHEMA",
+    "current_version",
     "cut_lineage",
     "overwrite_table",
     "read_country_stats",

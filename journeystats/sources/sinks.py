@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -46,40 +48,35 @@ CSV_NULL = "\\N"  # marker for a null field, distinct from an empty string
 
 
 WORK_FOLDER = "journeystats-work"  # this library's folder under the checkpoint folder
-OWNER_MARKER = "_JOURNEYSTATS_OUTPUT"  # file naming a folder as written by this library
 
 
-def _path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _new_version(path: str) -> str:
+    """A folder in ``path`` that sorts after all earlier versions."""
+    return f"{path.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _claim(spark: SparkSession, path: str) -> None:
-    """Refuse to replace a folder this library did not write; its contents are not ours to remove."""
-    p, fs = _path(spark, path)
-    if fs.exists(p) and not fs.exists(p.suffix("/" + OWNER_MARKER)):
-        raise FileExistsError(f"{path} exists and was not written by journeystats; choose another path")
+def current_version(spark: SparkSession, path: str) -> str:
+    """The newest version in ``path`` whose write succeeded."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [str(f.getPath()) for f in store.listStatus(folder)] if store.exists(folder) else []
+    done = [v for v in versions if store.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))]
+    if not done:
+        raise FileNotFoundError(f"no complete table in {path}")
+    return max(done)
 
 
-def _mark(spark: SparkSession, path: str) -> None:
-    p, fs = _path(spark, path)
-    fs.create(p.suffix("/" + OWNER_MARKER), True).close()
-
-
-def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headed, comma-separated files, replacing this library's earlier output.
+def write_csv_folder(df: DataFrame, path: str) -> str:
+    """Write ``df`` as headed, comma-separated files in a new version of ``path``; returns that version's folder.
 
     Nulls are written as ``\\N`` and empty strings as a quoted empty field, so
     both read back as they were (with :func:`read_csv`); quotes inside text are
     escaped by doubling, and surrounding white space is kept, so commas,
-    quotes, trailing spaces and non-ASCII text survive. A folder at ``path``
-    that this library did not write is never replaced.
+    quotes, trailing spaces and non-ASCII text survive.
     """
-    spark = df.sparkSession
-    _claim(spark, path)
+    target = _new_version(path)
     (
-        df.write.mode("overwrite")
+        df.write
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -88,20 +85,20 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(target)
     )
-    _mark(spark, path)
+    return target
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the table this library stored at ``path`` with the rows of ``df``.
+def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Replace the table at ``path`` with the rows of ``df``; returns the folder of the new version.
 
-    A folder at ``path`` that this library did not write is never replaced.
+    Every write makes a new version, and readers take the newest complete one
+    (:func:`current_version`). A failed write leaves the table as it was, and nothing is deleted.
     """
-    spark = df.sparkSession
-    _claim(spark, path)
-    df.write.mode("overwrite").format(fmt).save(path)
-    _mark(spark, path)
+    target = _new_version(path)
+    df.write.format(fmt).save(target)
+    return target
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from journeystats.operators import clickstream as cs
+from journeystats.plans.countries import summarize_countries
 from tests.conftest import hit, product, session, sessions_df
 
 
@@ -117,3 +118,15 @@ def test_rank_by_revenue_is_dense(spark):
     by_pos = sorted(ranked, key=lambda r: r["position"])
     cas = [r["CA"] for r in by_pos]
     assert cas == sorted(cas, reverse=True)
+
+
+def test_quality_report_tells_null_from_empty_hits(spark):
+    rows = [session("1", "20230301", hits=None), session("1", "20230301", hits=[])]
+    report = cs.session_quality(sessions_df(spark, rows)).first()
+    assert (report["n_distinct"], report["n_null_hits"], report["n_empty_hits"]) == (2, 1, 1)
+
+
+def test_sales_without_a_country_are_kept(spark):
+    sale = [hit(1, "T1", 5_000_000, [product("A", "B", qty=2)])]
+    row = summarize_countries(sessions_df(spark, [session("1", "20230301", hits=sale, country=None)])).first()
+    assert (row["country"], row["visitors"], row["products_baught"], row["CA"]) == (None, 1, 2, 5.0)

@@ -80,12 +80,11 @@ def test_standardize_and_pca(spark):
 def test_kmeans_recovers_separated_clusters(spark):
     pts = [(0.0, 0.0), (0.0, 2.0), (10.0, 0.0), (10.0, 2.0), (30.0, 0.0), (30.0, 2.0)]
     df = spark.createDataFrame([([x, y],) for x, y in pts], "f array<double>")
-    vectors = sg.as_vectors(df, "f")
-    curve = dict(sg.elbow(vectors, [1, 2, 3], n_init=5, seed=1))
+    curve = {k: c.inertia for k, c in sg.fit_kmeans_many(df, [1, 2, 3], n_init=10, seed=1, features="f").items()}
     assert curve[1] == pytest.approx(939.333333, abs=1e-5)
     assert curve[2] == pytest.approx(106.0, abs=1e-6)
     assert curve[3] == pytest.approx(6.0, abs=1e-6)
-    fit = sg.fit_kmeans(vectors, 3, n_init=5, seed=1)
+    fit = sg.fit_kmeans(df, 3, n_init=10, seed=1, features="f")
     labelled = sg.assign(df, fit, "c", "f").collect()
     labels = [r["c"] for r in labelled]
     assert labels[0] == labels[1] and labels[2] == labels[3] and labels[4] == labels[5]
@@ -94,4 +93,11 @@ def test_kmeans_recovers_separated_clusters(spark):
     assert sorted(sizes.values()) == [2, 2, 2]
     missing = spark.createDataFrame([(None,), ([1.0, float("nan")],)], "f array<double>")
     assert [r["c"] for r in sg.assign(missing, fit, "c", "f").collect()] == [None, None]
-    assert sg.as_vectors(df.withColumn("f", F.lit(None).cast("array<double>")), "f").count() == 0
+    assert len(sg.fit_kmeans(missing, 3, features="f").centers) == 0  # no complete vector, no cluster
+    assert sg.assign(df, sg.fit_kmeans(missing, 3, features="f"), "c", "f").first()["c"] is None
+
+
+def test_constant_measure_has_no_variance(spark):
+    df = spark.range(1000).selectExpr("cast(id as double) as a", "cast(id * id as double) as b", "19.99D as c")
+    model = fa.fit_pca(df, ["a", "b", "c"])
+    assert model.sds[2] == 0.0 and model.eigenvalues.sum() == pytest.approx(2.0)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from journeystats.operators import clickstream as cs
-from journeystats.sources import read_csv, read_sessions, write_csv_folder
+from journeystats.sources import current_version, overwrite_table, read_csv, read_sessions, write_csv_folder
 from journeystats.streaming import exposures as es
 from journeystats.streaming import sessions as ss
 from tests.conftest import hit, session, sessions_df
@@ -20,9 +21,9 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     schema = "s1 string, s2 string, s3 string, n bigint, v double"
     df = spark.createDataFrame(rows, schema)
     out = tempfile.mkdtemp(prefix="csv-") + "/out"
-    write_csv_folder(df, out)
-    write_csv_folder(df, out)  # rewriting replaces the folder's contents
-    back = read_csv(spark, out, schema=schema)
+    write_csv_folder(df.limit(1), out)
+    write_csv_folder(df, out)  # a later version replaces the earlier one
+    back = read_csv(spark, current_version(spark, out), schema=schema)
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in df.collect())
 
 
@@ -82,15 +83,20 @@ def test_exposure_stream_restart_counts_each_id_once(spark):
     assert got == {"original": (2, 1), "page_a": (1, 1), "page_b": (1, 0)}
 
 
-def test_foreign_folder_is_never_replaced(spark):
-    df = spark.createDataFrame([(1,)], "n int")
+def test_other_files_in_a_target_folder_are_left_alone(spark):
     folder = tempfile.mkdtemp(prefix="foreign-")
     with open(f"{folder}/notes.txt", "w") as f:
         f.write("made up for the test")
-    try:
-        write_csv_folder(df, folder)
-        raise AssertionError("a folder not written by the library was replaced")
-    except FileExistsError:
-        pass
+    write_csv_folder(spark.createDataFrame([(1,)], "n int"), folder)
     with open(f"{folder}/notes.txt") as f:
         assert f.read() == "made up for the test"
+
+
+def test_failed_write_leaves_the_table_and_the_next_one_succeeds(spark):
+    folder = tempfile.mkdtemp(prefix="versions-")
+    overwrite_table(spark.range(3), folder)
+    with pytest.raises(Exception, match="made up"):
+        overwrite_table(spark.range(5).selectExpr("if(id > 3, raise_error('made up failure'), id) as id"), folder)
+    assert spark.read.parquet(current_version(spark, folder)).count() == 3
+    overwrite_table(spark.range(7), folder)
+    assert spark.read.parquet(current_version(spark, folder)).count() == 7

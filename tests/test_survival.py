@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
 from journeystats.operators import survival as sv
@@ -85,3 +86,17 @@ def test_cox_no_events_in_group_is_null(spark):
     s = _subjects(spark).selectExpr("time", "case when x = 1 then 0 else transaction end as transaction", "x")
     fit = sv.cox_fit(s, ["x"])
     assert fit["coef"][0] is None and fit["se"][0] is None
+
+
+def test_cox_separated_groups_are_null(spark):
+    # every event of group 1 comes after group 0 has left, so its hazard ratio has no finite estimate
+    rows = [(t, 1, 0.0) for t in (1, 2, 3)] + [(t, 1, 1.0) for t in (5, 6, 7)]
+    fit = sv.cox_fit(spark.createDataFrame(rows, "time bigint, transaction int, x double"), ["x"])
+    assert fit["coef"] == [None] and fit["se"] == [None]
+
+
+def test_efron_sums_match_single_terms():
+    top, count = np.array([5.0, 40.5, 3000.25, 2e6]), np.array([5.0, 17.0, 3000.0, 1e5])
+    for got, f in zip(sv._efron_sums(top, count), (np.log, lambda v: 1 / v, lambda v: 1 / v**2)):
+        expected = [f(t - np.arange(c)).sum() for t, c in zip(top, count)]
+        assert got == pytest.approx(expected, rel=1e-11)
