@@ -5,10 +5,3 @@ Each module is one job over a table of documents, pages or conversations:
 ``chat``, ``html_text``, ``warc`` and ``secret_scan``. ``queries`` applies them to
 the standard tables of a folder.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Functions of this package travel to the executors by value, so these need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
