@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw sources by weight up to 150% of all words; a document drawn twice becomes two rows."""
     mixed = mix_sources(docs, cycled_weights(docs, (3, 1, 2)), budget=1.5, max_repeats=2)
-    drawn = materialize(mixed.where("copies > 0").select("row_key", "copies").distinct(), "drawn")
+    drawn = materialize(mixed.where("copies > 0").select("row_key", "copies").distinct(), "drawn").hint("merge")
     rows = docs.withColumn("__row_key", row_key("doc_id", "text")).join(drawn, F.col("__row_key") == drawn["row_key"])
     return rows.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), drawn["copies"]))).select(*[docs[c] for c in docs.columns])
 

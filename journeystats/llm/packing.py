@@ -8,20 +8,19 @@ those that fit. When none fits, one is cut to fill the sequence up.
 
 from __future__ import annotations
 
-import re
+import base64
+from array import array
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 POOL = 1024
-#: Encoded words kept by a task; the table is emptied when it is full.
-CACHED_WORDS = 1 << 19
 
 
 class Limits(NamedTuple):
@@ -32,34 +31,18 @@ class Limits(NamedTuple):
     loss_tokens: int = 2048
 
 
-class Encoder(dict):
-    """Token ids of texts as little-endian 32-bit integers, for byte-level vocabularies that put a space before its word.
+class Encoder:
+    """Token ids of texts as little-endian 32-bit integers. ``ranks`` are lines of a token in base 64 and its id."""
 
-    Such a tokenizer never joins characters across the space before a word, so words
-    are encoded once and looked up afterwards.
-    """
-
-    #: A space inside or at the end of longer white space may belong to a longer token.
-    LONG_SPACE = re.compile(r"\s \s|\s \Z")
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    #: How texts are cut before byte pairs are merged.
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self.encode(f" {word}")
-        return ids
+    def __init__(self, ranks: bytes):
+        tokens = {base64.b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines())}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=tokens, special_tokens={"<|endoftext|>": len(tokens)})
 
     def __call__(self, text: str) -> bytes:
-        if self.LONG_SPACE.search(text):
-            return self.encode(text)
-        first, *words = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
 
 def place(examples: Iterable[tuple[int, int]], limits: Limits) -> Iterator[list[tuple[int, int, int]]]:
@@ -108,7 +91,7 @@ def place(examples: Iterable[tuple[int, int]], limits: Limits) -> Iterator[list[
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits(),
+    docs: DataFrame, ranks_file: str, end_id: int, limits: Limits = Limits(),
     id_col: str = "doc_id", text_col: str = "text", prompt_col: str | None = None,
 ) -> DataFrame:
     """Encode every row, append ``end_id`` and pack all tokens into sequences within ``limits``.
@@ -119,7 +102,7 @@ def pack_documents(
     are empty, so such a row is the end token alone. Repeated rows are packed each.
     """
     spark = docs.sparkSession
-    with open(tokenizer_file, encoding="utf-8") as file:
+    with open(ranks_file, "rb") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())  # one file of fixed size
     prompt = F.col(prompt_col) if prompt_col else F.lit(None).cast("string")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), prompt.alias("prompt"))
@@ -127,7 +110,7 @@ def pack_documents(
     kind = pa.schema([("start", pa.int64()), ("tokens", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(Tokenizer.from_str(vocabulary.value))
+        encode = Encoder(vocabulary.value)
         open_texts: dict[int, list] = {}  # of the examples in the pool: id, tokens, and how many are not placed yet
 
         def examples() -> Iterator[tuple[int, int]]:

@@ -120,7 +120,8 @@ def test_mixture_hits_its_targets(odd_docs, spark):
 
 def test_encoder_equals_the_tokenizer():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encode, rng = packing.Encoder(tokenizer), random.Random(7)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encode, rng = packing.Encoder(file.read()), random.Random(7)
     parts = [" ", " ", "\n", "\t", "a", "B", "'s", "é", "<|endoftext|>", "12", ".", "word", " "]
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 9)))
@@ -129,14 +130,14 @@ def test_encoder_equals_the_tokenizer():
 
 def test_packing_is_whole_and_within_limits(odd_docs):
     rows, docs = odd_docs
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     limits = packing.Limits(tokens=256, segments=8, loss_tokens=200)
     pieces = packing.pack_documents(docs, path, 1, limits, prompt_col="lang").toPandas()
     pieces["length"] = pieces.tokens.str.len() // 4
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
         assert sequence.length.sum() <= 256 and len(sequence) <= 8
         assert (sequence.offset == sequence.length.cumsum() - sequence.length).all()
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = sum(len(tokenizer.encode(p or "", add_special_tokens=False).ids) + len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for _, t, p, *_ in rows)
     assert pieces.length.sum() == expected
     longest = pieces[pieces.doc_id == 88].sort_values("start")
@@ -237,7 +238,7 @@ def test_secrets_are_told_from_other_tokens(spark):
 
 
 def test_empty_tables(no_docs, spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     results = [
         exact_duplicates(no_docs), simhash.near_duplicates(no_docs), quality.judge_quality(no_docs), packing.pack_documents(no_docs, path, 1),
         mix_sources(no_docs, cycled_weights(no_docs, (3, 1, 2)), 1.5), language.identify_languages(no_docs, language.fit_languages(no_docs)),
