@@ -58,5 +58,14 @@ def normal_two_sided(z: Column | str) -> Column:
 
 
 def log_gamma(x: Column | str) -> Column:
-    """ln Gamma(x), for the Poisson log-likelihood of fractional responses."""
-    return _call(_GAMMA, "logGamma", _col(x))
+    """ln Gamma(x) for x > 0, for the Poisson log-likelihood of fractional responses.
+
+    Stirling's series at x + 8, taken back by the recurrence: plain arithmetic, since it is needed for every row.
+    """
+    x = _col(x).cast("double")
+    z = x + 8.0
+    series = F.lit(0.0)
+    for divisor in (1188.0, -1680.0, 1260.0, -360.0, 12.0):  # of the terms in 1/z^9, 1/z^7, ..., 1/z
+        series = series / (z * z) + 1.0 / divisor
+    steps = sum((F.log(x + float(i)) for i in range(1, 8)), F.log(x))
+    return (z - 0.5) * F.log(z) - z + 0.5 * math.log(2.0 * math.pi) + series / z - steps

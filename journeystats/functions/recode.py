@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from journeystats.sources.sinks import small_side
+
 
 def binary_recode(col: Column | str, yes: str = "oui", no: str = "non") -> Column:
     """1 for exactly ``yes``, 0 for exactly ``no``, null for anything else (case and spaces count)."""
@@ -33,7 +35,8 @@ def category_codes(df: DataFrame, col: str, out: str = "code") -> DataFrame:
     """Add ``out``: the 0-based rank of ``col`` among its distinct non-null values, null as -1.
 
     Levels are ordered by code point. The level table has one row per distinct
-    value; it is ranked once and joined back, so the rows are never sorted.
+    value; it is ranked once and joined back, so the rows are never sorted, and
+    stay where they are unless there are very many levels.
     """
     levels = (
         df.select(F.col(col).alias("_level"))
@@ -41,5 +44,5 @@ def category_codes(df: DataFrame, col: str, out: str = "code") -> DataFrame:
         .distinct()
         .select("_level", (F.dense_rank().over(Window.orderBy("_level")) - 1).cast("int").alias(out))
     )
-    joined = df.join(levels, df[col] == levels["_level"], "left")
+    joined = df.join(small_side(levels), F.col(col) == F.col("_level"), "left")
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(-1))).drop("_level")

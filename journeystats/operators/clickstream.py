@@ -355,6 +355,30 @@ def visit_totals(sessions: DataFrame, by: str = "Product") -> DataFrame:
     return product_appearances(sessions).groupBy(VISITOR, by).agg(F.sum("visits").alias("visits"))
 
 
+def bought_totals(history: DataFrame) -> DataFrame:
+    """The visit totals of product and category for every (visitor, product, category) the visitor has bought.
+
+    The appearances are counted once by visitor, product and category, and both
+    totals are sums over these counts, so no task holds more of a visitor than
+    the products they have seen. A null name has no total.
+    """
+    parts = F.arrays_zip(F.col("hits.transaction.transactionId"), F.col("hits.product"))
+    hits = history.select(VISITOR, F.col("totals.visits").alias("visits"), F.explode(parts).alias("h"))
+    seen = hits.select(VISITOR, "visits", F.col("h.transactionId").isNotNull().alias("bought"), F.explode("h.product").alias("p"))
+    counts = seen.groupBy(
+        VISITOR, F.col("p.v2ProductName").alias("name"), F.col("p.v2ProductCategory").alias("category")
+    ).agg(F.sum("visits").alias("visits"), F.max("bought").alias("bought"))
+
+    def total(by: str) -> Column:
+        return F.when(F.col(by).isNotNull(), F.sum("visits").over(Window.partitionBy(VISITOR, by)))
+
+    # Dealt by visitor once, both windows find their rows in place.
+    return counts.repartition(VISITOR).select(
+        F.col(VISITOR).alias("buyer"), "name", "category", "bought",
+        total("name").alias("Totals_Product_Visits"), total("category").alias("Totals_Product_Category_Visits"),
+    ).where("bought").drop("bought")
+
+
 FEATURE_COLUMNS = [
     "ID_Transaction",
     "deviceCategory",
@@ -377,13 +401,13 @@ def purchase_features(sessions: DataFrame, history: DataFrame | None = None) ->
     seven categorical attributes and the hit's transaction revenue (0.0 when
     missing); the lines are made distinct together with the visitor id. The
     visitor's visit totals for the line's product and category, counted over
-    every product appearance in all hits, are attached by left joins, where a
+    every product appearance in all hits, are attached by one left join, where a
     null product name or category matches nothing. The visitor id is dropped
     afterwards and the rows are not de-duplicated again, so lines can repeat.
 
     ``history`` (default: ``sessions``) is the session table the visit totals
     are counted over, so that lines of newly arrived sessions can be given
-    totals over the visitor's whole history.
+    totals over the visitor's whole history. It includes ``sessions``.
     """
     # Only the leaves a line needs are zipped, so the scan skips pages and other hit fields.
     hit_parts = F.arrays_zip(
@@ -424,13 +448,12 @@ def purchase_features(sessions: DataFrame, history: DataFrame | None = None) ->
         .distinct()
     )
     history = sessions if history is None else history
-    product_totals = visit_totals(history, "Product").withColumnRenamed("visits", "Totals_Product_Visits")
-    category_totals = visit_totals(history, "Product_Category").withColumnRenamed(
-        "visits", "Totals_Product_Category_Visits"
-    )
-    joined = lines.join(product_totals, [VISITOR, "Product"], "left").join(
-        category_totals, [VISITOR, "Product_Category"], "left"
+    same = (
+        (F.col(VISITOR) == F.col("buyer"))
+        & F.col("Product").eqNullSafe(F.col("name"))
+        & F.col("Product_Category").eqNullSafe(F.col("category"))
     )
+    joined = lines.join(bought_totals(history), same, "left")
     return joined.select(*FEATURE_COLUMNS)
 
 

@@ -3,21 +3,24 @@
 The rows never leave Spark. MCA reduces them to the Burt table of level-pair
 co-occurrence counts (one aggregation; each distinct combination of levels is
 expanded into its Q(Q+1)/2 pairs after a first partial count), and PCA to the
-means and co-moments of the measures. The driver solves an eigenproblem of
-size J x J (levels, bounded and checked) or p x p. Coordinates and scores are
-then column expressions on the rows, with the per-level loadings broadcast.
+means and co-moments of the measures. The driver keeps the co-occurrence counts
+sparse and finds the leading axes by multiplying with them, so no table of levels
+by levels is built. Coordinates and scores are then column expressions on the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 5000
+from journeystats.sources.sinks import small_side
+
+#: Degree of the polynomial in one refinement of the axes, and the most refinements; 10 to 20 are usual.
+FILTER_DEGREE, REFINEMENTS = 8, 200
 
 
 @dataclass
@@ -46,6 +49,32 @@ def _sort_key(level: tuple[int, object]):
     return (var, value is not None, value if value is not None else "")
 
 
+def leading_axes(times: Callable[[np.ndarray], np.ndarray], size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest eigenvalues, descending, and unit eigenvectors of a positive semi-definite matrix.
+
+    ``times`` multiplies the matrix by a block of columns. A block three times as wide as
+    asked for is turned towards the leading eigenvectors by Chebyshev polynomials of the
+    matrix, which damp everything below the block's smallest eigenvalue. The width lets
+    equal eigenvalues be found together; if it reaches ``size``, the first step is exact.
+    """
+    if not k:
+        return np.zeros(0), np.zeros((size, 0))
+    block = np.linalg.qr(np.random.default_rng(17).standard_normal((size, min(size, 3 * k))))[0]
+    for _ in range(REFINEMENTS):
+        product = times(block)
+        values, turn = np.linalg.eigh(block.T @ product)
+        values, turn = values[::-1], turn[:, ::-1]
+        block, product = block @ turn, product @ turn
+        if np.linalg.norm(product[:, :k] - block[:, :k] * values[:k], axis=0).max() <= 1e-9:
+            break
+        half = max(0.45 * values[-1], 1e-3 * values[0])
+        before, block = block, product / half - block
+        for _ in range(FILTER_DEGREE - 1):
+            before, block = block, 2.0 * (times(block) / half - block) - before
+        block = np.linalg.qr(block)[0]
+    return np.clip(values[:k], 0.0, None), block[:, :k]
+
+
 def fit_mca(df: DataFrame, columns: Sequence[str], n_axes: int = 100) -> MCAModel:
     """Fit MCA on categorical ``columns`` (null is a level of its own).
 
@@ -65,39 +94,42 @@ def fit_mca(df: DataFrame, columns: Sequence[str], n_axes: int = 100) -> MCAMode
     ])
     burt = combos.select(F.explode(pairs).alias("_p"), "_w").groupBy("_p.vi", "_p.a", "_p.vj", "_p.b").agg(
         F.sum("_w").alias("w"))
-    n_levels = burt.where(F.col("vi") == F.col("vj")).where(F.col("a").eqNullSafe(F.col("b"))).count()
-    if n_levels > MAX_LEVELS:
-        raise ValueError(f"{n_levels} levels exceed the MCA limit of {MAX_LEVELS}")
     # Columnar transfer: the Burt table can hold millions of level pairs.
     t = burt.toArrow()
-    vi, a = t.column("vi").to_pylist(), t.column("a").to_pylist()
-    vj, bb = t.column("vj").to_pylist(), t.column("b").to_pylist()
-    w = t.column("w").to_numpy(zero_copy_only=False).astype(float)
-    diag = sorted({(x, y) for x, y, u, z in zip(vi, a, vj, bb) if x == u and y == z}, key=_sort_key)
-    index = {lvl: k for k, lvl in enumerate(diag)}
-    j = len(diag)
-    rows_idx = np.array([index[(x, y)] for x, y in zip(vi, a)], dtype=np.int64)
-    cols_idx = np.array([index[(u, z)] for u, z in zip(vj, bb)], dtype=np.int64)
-    b = np.zeros((j, j))
-    np.add.at(b, (rows_idx, cols_idx), w)
-    off = rows_idx != cols_idx
-    np.add.at(b, (cols_idx[off], rows_idx[off]), w[off])
-    n = int(sum(b[index[lvl], index[lvl]] for lvl in diag if lvl[0] == 0)) if j else 0
-    if n == 0:
-        return MCAModel(cols, diag, np.zeros(j), np.zeros(0), np.zeros((j, 0)), 0)
-    c = np.diag(b) / (n * q)
-    s = (b / (n * q * q) - np.outer(c, c)) / np.sqrt(np.outer(c, c))
-    values, vectors = np.linalg.eigh(s)
-    order = np.argsort(-values, kind="stable")
-    k = max(0, min(n_axes, j - q))
-    values, vectors = values[order][:k], vectors[:, order][:, :k]
-    values = np.clip(values, 0.0, None)
-    for a in range(k):
+    first = list(zip(t["vi"].to_pylist(), t["a"].to_pylist(), strict=True))
+    second = list(zip(t["vj"].to_pylist(), t["b"].to_pylist(), strict=True))
+    w = t["w"].to_numpy().astype(float)
+    levels = sorted(set(first) | set(second), key=_sort_key)
+    index = {level: k for k, level in enumerate(levels)}
+    j = len(levels)
+    if not j:
+        return MCAModel(cols, levels, np.zeros(0), np.zeros(0), np.zeros((0, 0)), 0)
+    row, column = (np.fromiter(map(index.get, side), np.int64, len(side)) for side in (first, second))
+    own = row == column
+    counts = np.bincount(row[own], w[own], j)
+    n = int(counts[[level[0] == 0 for level in levels]].sum())
+    c = counts / (n * q)
+    # Each pair of different levels is listed once; the table is symmetric.
+    row, column, w = (np.concatenate((x, y[~own])) for x, y in ((row, column), (column, row), (w, w)))
+    order = np.argsort(row, kind="stable")
+    row, column, w = row[order], column[order], w[order]
+    starts = np.searchsorted(row, np.arange(j))  # every level is paired with itself, so none is without entries
+    scaled = (w / (n * q * q) / np.sqrt(c[row] * c[column]))[:, None]
+    root = np.sqrt(c)
+
+    def times(block: np.ndarray) -> np.ndarray:
+        out = np.empty_like(block)
+        for at in range(0, block.shape[1], 16):
+            out[:, at:at + 16] = np.add.reduceat(scaled * block[column, at:at + 16], starts)
+        return out - np.outer(root, root @ block)
+
+    values, vectors = leading_axes(times, j, max(0, min(n_axes, j - q)))
+    for a in range(len(values)):
         mags = np.abs(vectors[:, a])
         top = np.flatnonzero(mags >= mags.max() - 1e-12)[0]
         if vectors[top, a] < 0:
             vectors[:, a] = -vectors[:, a]
-    return MCAModel(cols, diag, c, values, vectors, n)
+    return MCAModel(cols, levels, c, values, vectors, n)
 
 
 def mca_eigen_table(model: MCAModel, spark) -> DataFrame:
@@ -117,8 +149,8 @@ def _sum_arrays(arrays: list[Column]) -> Column:
 def mca_coordinates(df: DataFrame, model: MCAModel, out: str = "coords") -> DataFrame:
     """Append the row's coordinates on every fitted axis as an array column.
 
-    Each variable's loadings table (one row per level, bounded by the level
-    check of the fit) is broadcast and joined on the level, null matching null.
+    Each variable's loadings table (one row per level) is joined on the level,
+    null matching null, and broadcast if it is small.
     A level unseen in the fit contributes 0.
     """
     spark = df.sparkSession
@@ -130,7 +162,7 @@ def mca_coordinates(df: DataFrame, model: MCAModel, out: str = "coords") -> Data
     for i, col in enumerate(model.columns):
         rows = [(lvl[1], [float(x) for x in load[idx]]) for idx, lvl in enumerate(model.levels) if lvl[0] == i]
         table = spark.createDataFrame(rows, f"_lvl{i} string, _load{i} array<double>")
-        current = current.join(F.broadcast(table), F.col(col).cast("string").eqNullSafe(F.col(f"_lvl{i}")), "left")
+        current = current.join(small_side(table), F.col(col).cast("string").eqNullSafe(F.col(f"_lvl{i}")), "left")
         names.append(f"_load{i}")
     parts = [F.coalesce(F.col(n), zeros) for n in names]
     coords = _sum_arrays(parts) if parts else zeros

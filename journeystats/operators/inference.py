@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from journeystats.functions.distributions import chi2_upper_tail, f_upper_tail, student_t_two_sided
 from journeystats.operators.ordering import weighted_positions
-
-MAX_DISTINCT_PER_TASK = 1_000_000  # distinct values of one group an exact percentile may hold
+from journeystats.sources.sinks import BROADCAST_BYTES, cut_lineage, small_side, takes_at_most
 
 
 def clean_measure(col: str) -> Column:
@@ -191,56 +190,42 @@ def ols_one_factor(df: DataFrame, value: str, factor: str) -> DataFrame:
 # ---------------------------------------------------------------- box plot
 
 
-def exact_quantiles(df: DataFrame, value: str, by: str, probs: Sequence[float],
-                    max_distinct_per_task: int = MAX_DISTINCT_PER_TASK) -> DataFrame:
+def _ranked_values(df: DataFrame, value: str, by: str) -> DataFrame:
+    """The distinct values ``_v`` of each group, how often each occurs (``_c``) and the first position it takes (``_start``).
+
+    Values are counted before they are sorted, so one repeated in a third of the
+    rows is one row, and the sort spreads a group over many tasks.
+    """
+    kept = df.select(F.col(by).alias(by), clean_measure(value).alias("_v")).where(F.col(by).isNotNull() & F.col("_v").isNotNull())
+    return weighted_positions(kept.groupBy(by, "_v").agg(F.count(F.lit(1)).alias("_c")), [by, "_v"], "_c")
+
+
+def exact_quantiles(df: DataFrame, value: str, by: str, probs: Sequence[float]) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per level of ``by``: ``(by, n, q0, q1, ...)``.
 
     The p-quantile of a group's sorted values x_0..x_(n-1) sits at position
-    (n - 1)p. Values are first counted per (group, value), so a value repeated
-    in a third of the rows is one row. When every group has at most
-    ``max_distinct_per_task`` distinct values, a count-weighted percentile per
-    group finishes the job. Otherwise the distinct values are sorted globally
-    and each gets the range of positions its copies occupy (see
-    :func:`weighted_positions`); the few target positions per group are then
-    looked up in those ranges with a broadcast of the targets. Either way no
-    task holds more than a bounded number of a group's values.
+    (n - 1)p. The distinct values are sorted globally and each gets the range of
+    positions its copies occupy; the value whose range holds a position is the one looked for.
     """
-    v = clean_measure(value)
-    kept = df.select(F.col(by).alias(by), v.alias("_v")).where(F.col(by).isNotNull() & F.col("_v").isNotNull())
-    counts = kept.groupBy(by, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    widest = counts.groupBy(by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is not None and widest <= max_distinct_per_task:
-        # Every group has few distinct values: a weighted percentile over the
-        # (value, count) pairs holds at most that many entries per task.
-        q = counts.groupBy(by).agg(
-            F.sum("_c").alias("n"),
-            F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_c")).alias("_q"))
-        return q.select(by, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-    return _quantiles_by_sorting(counts, by, probs)
-
-
-def _quantiles_by_sorting(counts: DataFrame, by: str, probs: Sequence[float]) -> DataFrame:
-    ranked = weighted_positions(counts, [by, "_v"], "_c")
-    groups = ranked.groupBy(by).agg(F.sum("_c").alias("n"), F.min("_start").alias("_first"))
-    targets = []
-    for i, p in enumerate(probs):
-        at = (F.col("n") - 1) * F.lit(float(p))
-        lo = F.floor(at).cast("long")
-        targets.append(F.struct(F.lit(i).alias("i"), (F.col("_first") + lo).alias("lo"),
-                                (F.col("_first") + F.ceil(at).cast("long")).alias("hi"), (at - lo).alias("frac")))
-    wanted = groups.select(by, "n", F.explode(F.array(*targets)).alias("_t")).select(by, "n", "_t.*")
-    ends = wanted.select(by, "i", F.explode(F.array(F.struct(F.lit(0).alias("end"), F.col("lo").alias("_k")),
-                                                    F.struct(F.lit(1).alias("end"), F.col("hi").alias("_k")))).alias("_e"))
-    ends = ends.select(F.col(by).alias("_g"), "i", "_e.end", "_e._k")
-    # A handful of target positions per group: broadcasting them keeps the values in place.
-    hit = ranked.join(F.broadcast(ends), (ranked[by] == F.col("_g")) & (F.col("_k") >= F.col("_start"))
-                      & (F.col("_k") < F.col("_start") + F.col("_c")))
-    picked = hit.groupBy(by, "i").agg(F.max(F.when(F.col("end") == 0, F.col("_v"))).alias("_lo"),
-                                      F.max(F.when(F.col("end") == 1, F.col("_v"))).alias("_hi"))
-    q = wanted.join(picked, [by, "i"]).select(
-        by, "n", "i", (F.col("_lo") + F.col("frac") * (F.col("_hi") - F.col("_lo"))).alias("q"))
-    return q.groupBy(by).agg(F.first("n").alias("n"),
-                             *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))])
+    ranked = _ranked_values(df, value, by)
+    return _quantiles(ranked, small_side(_group_ranges(ranked, by)), by, probs)
+
+
+def _group_ranges(ranked: DataFrame, by: str) -> DataFrame:
+    """Per group ``_g`` its number of values ``n`` and the first position it takes."""
+    return ranked.groupBy(F.col(by).alias("_g")).agg(F.sum("_c").alias("n"), F.min("_start").alias("_first"))
+
+
+def _quantiles(ranked: DataFrame, groups: DataFrame, by: str, probs: Sequence[float]) -> DataFrame:
+    def value_at(position: Column) -> Column:
+        place = F.col("_first") + position
+        return F.max(F.when((place >= F.col("_start")) & (place < F.col("_start") + F.col("_c")), F.col("_v")))
+
+    at = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    ends = [value_at(end(x).cast("long")).alias(f"{name}{i}") for i, x in enumerate(at) for name, end in (("_lo", F.floor), ("_hi", F.ceil))]
+    found = ranked.join(groups, F.col(by) == F.col("_g")).groupBy(by, "n").agg(*ends)
+    return found.select(by, "n", *(
+        (F.col(f"_lo{i}") + (x - F.floor(x)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}") for i, x in enumerate(at)))
 
 
 def box_summary(df: DataFrame, value: str, by: str) -> DataFrame:
@@ -248,26 +233,25 @@ def box_summary(df: DataFrame, value: str, by: str) -> DataFrame:
 
     Quartiles are exact (:func:`exact_quantiles`). Whiskers are the furthest
     values within 1.5 IQR of the box; outliers are all values beyond them,
-    ascending with repeats. The fences of each group (one row per group) are
-    joined back to the values, and one more aggregation finds whiskers and
-    outliers.
+    ascending with repeats. Everything is found from the counted distinct values.
     """
-    v = clean_measure(value)
-    kept = df.select(F.col(by).alias(by), v.alias("_v")).where(F.col(by).isNotNull() & F.col("_v").isNotNull())
-    q = exact_quantiles(kept, "_v", by, [0.25, 0.5, 0.75]).select(
-        by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    ranked = _ranked_values(df, value, by)
+    groups = cut_lineage(_group_ranges(ranked, by))
+    few = takes_at_most(groups, BROADCAST_BYTES)  # the quartiles and fences add a few numbers to each of these rows
+    q = _quantiles(ranked, F.broadcast(groups) if few else groups, by, [0.25, 0.5, 0.75]).select(
+        F.col(by).alias("_g"), "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     fences = q.select("*", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
     # Values below the lower fence are exactly those below the lower whisker (the
     # smallest value inside it), and likewise above, so one pass finds both.
-    joined = kept.join(fences.select(by, "_lo", "_hi"), by)
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    ends = joined.groupBy(by).agg(
+    repeated = F.when(~inside, F.array_repeat("_v", F.col("_c").cast("int")))
+    return ranked.join(F.broadcast(fences) if few else fences, F.col(by) == F.col("_g")).groupBy(by).agg(
+        *(F.first(c).alias(c) for c in ("n", "q1", "median", "q3")),
         F.min(F.when(inside, F.col("_v"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("_v"))).alias("whisker_high"),
-        F.array_sort(F.collect_list(F.when(~inside, F.col("_v")))).alias("outliers"),
+        F.array_sort(F.flatten(F.collect_list(repeated))).alias("outliers"),
     )
-    return fences.join(ends, by).select(by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
 def approx_quartiles(df: DataFrame, value: str, by: str, accuracy: int = 10_000) -> DataFrame:

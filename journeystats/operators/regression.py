@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,27 +30,17 @@ def treatment_dummies(df: DataFrame, key: str, factors: Mapping[str, str]) -> Da
 
     ``factors`` maps each factor column to its baseline level. Terms are
     ``factor=LEVEL``; value is 1.0 for the row's level, 0.0 for the others and
-    null when the row's factor is null. Levels are collected (bounded, checked).
+    null when the row's factor is null. The levels are found within the same plan.
     """
     parts = []
     for factor, baseline in factors.items():
-        rows = df.select(factor).where(F.col(factor).isNotNull()).distinct().orderBy(factor).limit(MAX_CELLS + 1).collect()
-        if len(rows) > MAX_CELLS:
-            raise ValueError(f"{factor} has too many levels")
-        levels = [r[0] for r in rows if r[0] != baseline]
-        if not levels:
-            continue
-        terms = F.array(*[F.struct(F.lit(f"{factor}={lvl}").alias("term"),
-                                   F.when(F.col(factor).isNull(), F.lit(None).cast("double"))
-                                   .otherwise((F.col(factor) == F.lit(lvl)).cast("double")).alias("value"))
-                          for lvl in levels])
-        parts.append(df.select(key, F.explode(terms).alias("_t")).select(key, "_t.term", "_t.value"))
-    if not parts:
-        return df.sparkSession.createDataFrame([], f"{key} string, term string, value double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        level = F.col(factor).cast("string")
+        others = df.where(level != baseline).select(level.alias("_level")).distinct()
+        listed = df.select(key, level.alias("_own")).withColumn("_levels", others.agg(F.sort_array(F.collect_list("_level"))).scalar())
+        terms = F.transform("_levels", lambda x: F.struct(
+            F.concat(F.lit(f"{factor}="), x).alias("term"), (F.col("_own") == x).cast("double").alias("value")))
+        parts.append(listed.select(key, F.explode(terms).alias("_t")).select(key, "_t.term", "_t.value"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---------------------------------------------------------------- logit on one factor

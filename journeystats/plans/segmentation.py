@@ -96,8 +96,8 @@ def mca_kept_axes(spark: SparkSession, base: str) -> DataFrame:
     return mca_eigenvalues(spark, base).where(F.col("eigenvalue") > 1.0 / len(CATEGORICALS))
 
 
-def mca_level_coordinates(spark: SparkSession, base: str, n_axes: int = 5) -> DataFrame:
-    """Principal coordinates of every categorical level on the first correspondence axes.
+def mca_level_coordinates(spark: SparkSession, base: str) -> DataFrame:
+    """Principal coordinates of every categorical level on the fitted correspondence axes.
 
     These place the levels (devices, countries, products...) on the same map
     as the purchase lines, the usual way to read what an axis separates: a
@@ -105,9 +105,8 @@ def mca_level_coordinates(spark: SparkSession, base: str, n_axes: int = 5) -> Da
     square root of the axis eigenvalue. ``mass`` is the level's share c_j.
     """
     model = fa.fit_mca(purchase_features(spark, base), CATEGORICALS, MCA_AXES)
-    k = min(n_axes, len(model.eigenvalues))
-    standard = model.vectors[:, :k] / np.sqrt(model.masses)[:, None]
-    principal = standard * np.sqrt(model.eigenvalues[:k])[None, :]
+    standard = model.vectors / np.sqrt(model.masses)[:, None]
+    principal = standard * np.sqrt(model.eigenvalues)[None, :]
     rows = [(CATEGORICALS[var], value, float(model.masses[j]), [float(x) for x in principal[j]])
             for j, (var, value) in enumerate(model.levels)]
     return spark.createDataFrame(rows, "variable string, level string, mass double, coords array<double>")

@@ -9,6 +9,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,6 +35,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+BROADCAST_BYTES = 64 << 20  # the most that a table sent to every executor may take, as text
+
+
+def takes_at_most(table: DataFrame, max_bytes: int) -> bool:
+    """Whether all rows of ``table``, written as text, take at most ``max_bytes``."""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+
+
+def small_side(table: DataFrame) -> DataFrame:
+    """``table`` for a join with many rows: sent to every executor if it is small, else joined by shuffling both sides.
+
+    The table is checkpointed first, so that measuring and joining it compute it once.
+    """
+    table = cut_lineage(table)
+    return F.broadcast(table) if takes_at_most(table, BROADCAST_BYTES) else table
+
+
 def source_key(path: str) -> str:
     """A short stable name for an input location, so outputs of different inputs never share a folder."""
     return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]

@@ -52,6 +52,34 @@ def test_mca_matches_indicator_svd(spark):
     assert model.eigenvalues == pytest.approx(sv[:k], abs=1e-9)
 
 
+def test_leading_axes_with_equal_eigenvalues():
+    """More levels than the search block is wide, and more equal eigenvalues than are asked for."""
+    rng = np.random.default_rng(11)
+    turn = np.linalg.qr(rng.normal(size=(400, 400)))[0]
+    values = np.concatenate(([0.9, 0.7, 0.7], np.full(60, 0.25), rng.uniform(0, 0.2, 337)))
+    matrix = turn * values @ turn.T
+    found, vectors = fa.leading_axes(lambda x: matrix @ x, 400, 10)
+    assert found == pytest.approx(np.sort(values)[::-1][:10], abs=1e-9)
+    assert matrix @ vectors == pytest.approx(vectors * found, abs=1e-8)
+    assert vectors.T @ vectors == pytest.approx(np.eye(10), abs=1e-9)
+
+
+def test_mca_of_a_large_catalogue(spark):
+    """6000 products, each in one of 20 categories, and the device."""
+    df = spark.range(18000).select(
+        F.concat(F.lit("p"), F.col("id") % 6000).alias("product"), F.concat(F.lit("c"), F.col("id") % 20).alias("category"),
+        F.when(F.xxhash64("id") % 3 == 0, "mobile").otherwise("desktop").alias("device"))
+    model = fa.fit_mca(df, ["product", "category", "device"], 30)
+    assert len(model.levels) == 6022 and len(model.eigenvalues) == 30
+    # 19 contrasts between categories are shared in full by two of the three variables.
+    assert (model.eigenvalues[:19] >= 2 / 3 - 1e-9).all() and model.eigenvalues[19] < 0.6
+    # What tells products of one category apart is seen in one variable only.
+    assert model.eigenvalues[20:] == pytest.approx(np.full(10, 1 / 3), abs=1e-9)
+    coords = fa.mca_coordinates(df, model)
+    first, last = coords.agg(F.var_pop(F.col("coords")[0]), F.var_pop(F.col("coords")[29])).first()
+    assert (first, last) == pytest.approx((model.eigenvalues[0], model.eigenvalues[29]), abs=1e-8)
+
+
 def test_unseen_level_contributes_zero(spark):
     model = fa.fit_mca(_mca_df(spark), ["u", "v", "w"])
     new = spark.createDataFrame([(0, "a", "NEW", "p")], "id int, u string, v string, w string")

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from journeystats.functions import log_gamma
 from journeystats.operators import regression as rg
 
 
@@ -99,3 +100,10 @@ def test_binomial_level_with_all_successes_is_null(spark):
     fit = rg.glm_fit(df, "y", {"g": "a"}, family="binomial")
     assert fit["estimates"]["g=z"] == (None, None)
     assert fit["estimates"]["intercept"][0] == pytest.approx(math.log(2.0))
+
+
+def test_log_gamma_matches_the_standard_library(spark):
+    values = [1e-3, 0.5, 1.0, 1.5, 2.0, 3.25, 20.99, 1e3, 123456.78, 1e9]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", log_gamma("x").alias("got")).collect()
+    for r in rows:
+        assert r["got"] == pytest.approx(math.lgamma(r["x"]), rel=1e-12, abs=1e-12)
