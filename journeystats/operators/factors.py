@@ -21,6 +21,7 @@ from journeystats.sources.sinks import small_side
 
 #: Degree of the polynomial in one refinement of the axes, and the most refinements; 10 to 20 are usual.
 FILTER_DEGREE, REFINEMENTS = 8, 200
+DENSE_LEVELS = 2000
 
 
 @dataclass
@@ -111,17 +112,25 @@ def fit_mca(df: DataFrame, columns: Sequence[str], n_axes: int = 100) -> MCAMode
     c = counts / (n * q)
     # Each pair of different levels is listed once; the table is symmetric.
     row, column, w = (np.concatenate((x, y[~own])) for x, y in ((row, column), (column, row), (w, w)))
-    order = np.argsort(row, kind="stable")
-    row, column, w = row[order], column[order], w[order]
-    starts = np.searchsorted(row, np.arange(j))  # every level is paired with itself, so none is without entries
-    scaled = (w / (n * q * q) / np.sqrt(c[row] * c[column]))[:, None]
+    scaled = w / (n * q * q) / np.sqrt(c[row] * c[column])
+    # The levels with the most partners form a dense corner of fixed size; all other entries stay sparse.
+    place = np.empty(j, np.int64)
+    place[np.argsort(-np.bincount(row, minlength=j), kind="stable")] = np.arange(j)
+    corner = np.argsort(place)[:DENSE_LEVELS]
+    inner = (place[row] < DENSE_LEVELS) & (place[column] < DENSE_LEVELS)
+    dense = np.zeros((len(corner), len(corner)))
+    dense[place[row[inner]], place[column[inner]]] = scaled[inner]
+    order = np.flatnonzero(~inner)[np.argsort(row[~inner], kind="stable")]
+    column, scaled = column[order], scaled[order, None]
+    rows, starts = np.unique(row[order], return_index=True)
     root = np.sqrt(c)
 
     def times(block: np.ndarray) -> np.ndarray:
-        out = np.empty_like(block)
-        for at in range(0, block.shape[1], 16):
-            out[:, at:at + 16] = np.add.reduceat(scaled * block[column, at:at + 16], starts)
-        return out - np.outer(root, root @ block)
+        out = -np.outer(root, root @ block)
+        out[corner] += dense @ block[corner]
+        for at in range(0, block.shape[1] if len(rows) else 0, 16):  # a few columns at once, to save memory
+            out[rows, at:at + 16] += np.add.reduceat(scaled * block[column, at:at + 16], starts)
+        return out
 
     values, vectors = leading_axes(times, j, max(0, min(n_axes, j - q)))
     for a in range(len(values)):
