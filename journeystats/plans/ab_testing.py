@@ -28,6 +28,11 @@ def exposures(spark: SparkSession, base: str) -> DataFrame:
     return read_exposures(spark, table_path(base, "ab_exposures")).dropDuplicates(["exposure_id"])
 
 
+def utc_day(instant: str) -> F.Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
+
+
 def _usable() -> F.Column:
     return F.col("Views").isin(VARIANTS) & F.col("Conversions").isin(YES, NO)
 
@@ -126,9 +131,7 @@ def variant_daily_conversions(spark: SparkSession, base: str) -> DataFrame:
     known variant and label.
     """
     rows = exposures(spark, base).where(_usable())
-    # Days since 1970-01-01 from the instant itself, independent of the session time zone.
-    day = F.date_from_unix_date(F.floor(F.unix_micros("exposed_at") / F.lit(86_400_000_000)).cast("int"))
-    counts = rows.groupBy(day.alias("day"), "Views").agg(
+    counts = rows.groupBy(utc_day("exposed_at").alias("day"), "Views").agg(
         F.count(F.lit(1)).alias("exposures"),
         F.sum(binary_recode("Conversions", YES, NO)).cast("long").alias("conversions"),
     )
