@@ -1,9 +1,9 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
 Every element outside the article is hashed with all it contains. Spark counts on how many
-different pages of a host each such subtree occurs, and those that recur are
-deleted, along with elements that are navigation, advertising and the like by their
-tag or name.
+different pages of a host each such subtree occurs, and those that recur on most of
+them are deleted, along with elements that are navigation, advertising and the like by
+their tag or name.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from .tables import materialize, row_key
 
 #: A subtree is part of the site's template if it occurs on so many pages of the host that differ in their longest block.
 TEMPLATE_PAGES = 10
+#: It must also occur on this share of them, since short blocks of main text recur on any large host.
+TEMPLATE_SHARE = 0.5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -186,14 +188,17 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             for key, site, html in zip(batch["row_key"], batch["host"], batch["html"], strict=True):
                 longest, found = outer_subtrees(html.as_py() or "")
                 for column, value in zip(columns, (key.as_py(), site.as_py(), longest - (1 << 63)), strict=False):
-                    column += [value] * len(found)
-                columns[3] += [x - (1 << 63) for x in found]
+                    column += [value] * (len(found) + 1)
+                columns[3] += [None, *(x - (1 << 63) for x in found)]  # null stands for the page itself
             types = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["row_key", "host", "longest", "subtree"])
 
     seen = materialize(rows.select("row_key", "host", "html").mapInArrow(subtrees, "row_key binary, host long, longest long, subtree long"), "subtrees")
     recurring = seen.select("host", "subtree", "longest").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    recurring = materialize(recurring.where(F.col("n") >= TEMPLATE_PAGES).drop("n"), "site-templates")
+    recurring = materialize(recurring.where(F.col("n") >= TEMPLATE_PAGES), "recurring-subtrees")
+    sizes = recurring.where("subtree is null").select("host", F.col("n").alias("pages"))
+    recurring = recurring.join(sizes, "host").where(F.col("subtree").isNotNull() & (F.col("n") >= TEMPLATE_SHARE * F.col("pages")))
+    recurring = materialize(recurring.select("host", "subtree"), "site-templates")
     template = seen.join(recurring, ["host", "subtree"]).groupBy("row_key").agg(F.collect_set("subtree").alias("template"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -202,6 +202,13 @@ def test_main_text_and_site_template(spark):
     assert found[3] == "Story number 3 is a long one" and found[50] == "" and found[51] == "Our shop since 1999"
 
 
+def test_common_blocks_of_main_text_stay_on_large_hosts(spark):
+    pages = [(i, "http://h.example/a", f"<div>Our shop since 1999</div><p>Dish number {i} is a long one</p><ul><li>Salt</li><li>Spice {i}</li></ul>" if i < 12
+              else f"<div>Our shop since 1999</div><p>Dish number {i} is a long one</p>") for i in range(40)]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert found[3] == "Dish number 3 is a long one\n\nSalt\n\nSpice 3" and found[30] == "Dish number 30 is a long one"
+
+
 def test_roles_are_recovered(spark, monkeypatch):
     rng = random.Random(4)
     rows = []
