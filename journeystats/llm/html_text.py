@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .tables import materialize, row_key
 
-#: A subtree is part of the site's template if it occurs on so many pages of the host that differ in their longest block.
+#: A subtree is part of the site's template if it occurs on so many pages of the host that differ in their text.
 TEMPLATE_PAGES = 10
 #: It must also occur on this share of them, since short blocks of main text recur on any large host.
 TEMPLATE_SHARE = 0.5
@@ -153,28 +153,29 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
 
 
 def outer_subtrees(html: str) -> tuple[int, list[int]]:
-    """A digest of the page's longest block, and those of the subtrees that may belong to the site's template.
+    """A digest of the page's text, and those of the subtrees that may belong to the site's template.
 
-    Subtrees inside the article or inside junk are not among them: the one is kept and the other left out anyway.
+    The text is the article's, or all text outside junk if the page marks none. Subtrees inside the article
+    or inside junk are not among those returned: the one is kept and the other left out anyway.
     """
     page = Page(html)
     kept = articles(page)
     lines = blocks(page, kept, outside=False) if kept else blocks(page, [page.root])
-    longest = xxhash.xxh64_intdigest(max(lines, key=len, default="").encode("utf-8", "surrogatepass"))
+    text = xxhash.xxh64_intdigest("\n".join(lines).encode("utf-8", "surrogatepass"))
     found, waiting = set(), [page.root]
     while waiting:
         element = waiting.pop()
         inner = [c for c in element.content if isinstance(c, Element) and not c.junk and all(c is not k for k in kept)]
         found.update(c.digest for c in inner if c.tag not in INLINE and c.tag != "body" and c.content)
         waiting += inner
-    return longest, sorted(found)
+    return text, sorted(found)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row; blocks are separated by an empty line.
 
     Null or empty html gives an empty text. Copies of one page count once for the
-    template, as do pages with the same longest block. Pages without a host are one site.
+    template, as do pages with the same text. Pages without a host are one site.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(
@@ -186,15 +187,15 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         for batch in batches:
             columns: list[list] = [[], [], [], []]
             for key, site, html in zip(batch["row_key"], batch["host"], batch["html"], strict=True):
-                longest, found = outer_subtrees(html.as_py() or "")
-                for column, value in zip(columns, (key.as_py(), site.as_py(), longest - (1 << 63)), strict=False):
+                text, found = outer_subtrees(html.as_py() or "")
+                for column, value in zip(columns, (key.as_py(), site.as_py(), text - (1 << 63)), strict=False):
                     column += [value] * (len(found) + 1)
                 columns[3] += [None, *(x - (1 << 63) for x in found)]  # null stands for the page itself
             types = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["row_key", "host", "longest", "subtree"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["row_key", "host", "text", "subtree"])
 
-    seen = materialize(rows.select("row_key", "host", "html").mapInArrow(subtrees, "row_key binary, host long, longest long, subtree long"), "subtrees")
-    recurring = seen.select("host", "subtree", "longest").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
+    seen = materialize(rows.select("row_key", "host", "html").mapInArrow(subtrees, "row_key binary, host long, text long, subtree long"), "subtrees")
+    recurring = seen.select("host", "subtree", "text").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
     recurring = materialize(recurring.where(F.col("n") >= TEMPLATE_PAGES), "recurring-subtrees")
     sizes = recurring.where("subtree is null").select("host", F.col("n").alias("pages"))
     recurring = recurring.join(sizes, "host").where(F.col("subtree").isNotNull() & (F.col("n") >= TEMPLATE_SHARE * F.col("pages")))

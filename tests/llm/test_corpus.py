@@ -209,6 +209,14 @@ def test_common_blocks_of_main_text_stay_on_large_hosts(spark):
     assert found[3] == "Dish number 3 is a long one\n\nSalt\n\nSpice 3" and found[30] == "Dish number 30 is a long one"
 
 
+def test_template_is_found_beside_a_long_notice(spark):
+    notice = "All prices include tax and are valid while stocks last, see our terms"
+    pages = [(i, "http://h.example/a", f"<div>Start Shop Basket</div><p>Mug {i}</p><div>{notice}</div>") for i in range(12)]
+    copies = [(100 + i, "http://copy.example/a", "<div>Start</div><p>One text</p>") for i in range(12)]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages + copies, "page_id int, url string, html string")).collect()}
+    assert found[3] == "Mug 3" and found[103] == "Start\n\nOne text"
+
+
 def test_roles_are_recovered(spark, monkeypatch):
     rng = random.Random(4)
     rows = []
