@@ -93,7 +93,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def leaked_secrets(spark: SparkSession, base: str) -> DataFrame:
-    """Every long token-like string in the documents, with the chance that it is a credential.
+    """Every token-like string and every value assigned to a credential's name in the documents, with the chance that it is a credential.
 
     The filter learns from those cases in the corpus that are clear by themselves.
     """

@@ -1,6 +1,7 @@
 """Credentials left in texts: candidates by pattern, false positives removed by a random forest.
 
-A candidate is a long run of characters that keys and tokens consist of. The forest
+A candidate is a long run of characters that keys and tokens consist of, or any value
+assigned to a name such as "password", however short and whatever its signs. The forest
 judges it by its length, the changes between letters, digits and other signs, how much
 of it common words cover, the path it stands in and the words before it.
 """
@@ -14,8 +15,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A candidate: a run of the characters of keys, tokens and addresses, with base-64 padding.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.@\-])[A-Za-z0-9+/_.@\-]{16,}+={0,2}"
 #: Characters before a candidate in which its name is looked for.
 CONTEXT_CHARS = 40
 #: Common words in identifiers, file names and placeholders.
@@ -29,6 +28,22 @@ DICTIONARY = (
 ).split()
 #: Words before a credential, and words before other long identifiers.
 CREDENTIAL_WORDS = r"(?i)(token|secret|password|passwd|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
+#: A run of the characters of keys, tokens and addresses, with base-64 padding.
+LONG_RUN = r"(?<![A-Za-z0-9+/_.@\-])[A-Za-z0-9+/_.@\-]{16,}+={0,2}"
+#: Where a value begins that is assigned to a credential's name. The first part is there for speed.
+ASSIGNED = (
+    r"(?<=[:=>][ \t]{0,3}[\"'`]?)"
+    rf"(?<=(?:{CREDENTIAL_WORDS})[\w\-]{{0,16}}[\"'`\]]{{0,2}}(?:[ \t]{{0,3}}[:=]{{1,2}}>?[ \t]{{0,3}}[\"'`]?|>))"
+)
+#: A value up to its closing quote; or else up to white space, a closing tag or the next assignment, without closing punctuation.
+#: Calls and look-ups are code and no values.
+VALUE = (
+    r"(?:(?<=\")[^\s\"]+|(?<=')[^\s']+|(?<=`)[^\s`]+"
+    r"|(?<![\"'`])(?![\w.]{1,60}[(\[][\"')])[^\s\"'`:=<>]\S*?(?=[,;.)\]}>\"'`]{0,3}(?:\s|\z)|[,;&][\w ]{1,40}[:=]|</))"
+)
+CANDIDATE = f"{ASSIGNED}{VALUE}|{LONG_RUN}"
+#: Values that stand for a credential without being one: empty values, masks and references to variables.
+PLACEHOLDER = r"^((?i:null|none|nil|true|false|undefined|required|optional|redacted|change.?me|your.*)|[*x.]+|\$\{?[A-Z_]+\}?)$"
 OTHER_WORDS = r"(?i)(sha\d*|md5|commit|revision|checksum|digest|hash|etag|uuid|guid|isbn|card|order|invoice|phone|e-?mail)"
 #: How issuers begin their keys: cloud, code hosting, payment, chat and signed web tokens.
 ISSUED = r"^((AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_|github_pat_|glpat-|sk_live_|rk_live_|xox[abprs]-|AIza|eyJ[A-Za-z0-9_-]+\.eyJ)"
@@ -47,11 +62,17 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A null text has none. ``path_col`` names where the text comes from, if that is known.
     """
     text = F.col(text_col)
-    # The texts between the candidates hold the words before each.
-    found = F.arrays_zip(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("candidate"), F.split(text, CANDIDATE).alias("before"))
     path = F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
-    rows = docs.where(text.rlike(CANDIDATE)).select(F.col(id_col).alias("doc_id"), path.alias("path"), F.posexplode(found).alias("place", "match"))
-    rows = rows.select("doc_id", "path", "place", "match.candidate", F.right(F.col("match.before"), F.lit(CONTEXT_CHARS)).alias("before"))
+    rows = docs.where(text.rlike(CANDIDATE)).select(
+        F.col(id_col).alias("doc_id"), path.alias("path"),
+        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("candidates"), F.split(text, CANDIDATE).alias("between"),
+    )
+    # The words before a candidate are in the text since the last one, or are that one: a long name is a candidate itself.
+    last = F.concat(F.array(F.lit("")), F.col("candidates"))
+    found = F.arrays_zip(F.col("candidates"), F.col("between"), last.alias("last"))
+    rows = rows.select("doc_id", "path", F.posexplode(found).alias("place", "match"))
+    before = F.right(F.concat("match.last", "match.between"), F.lit(CONTEXT_CHARS))
+    rows = rows.select("doc_id", "path", "place", F.col("match")["candidates"].alias("candidate"), before.alias("before"))
     rows = rows.where("candidate is not null")
     word = F.col("candidate")
 
@@ -74,7 +95,7 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "sample_path": F.col("path").rlike(SAMPLE_PATHS).cast("double"),
         "credential_word": F.col("before").rlike(CREDENTIAL_WORDS).cast("double"),
         "other_word": F.col("before").rlike(OTHER_WORDS).cast("double"),
-        "assigned": F.col("before").rlike(r"[:=]\s*[\"']?$").cast("double"),
+        "assigned": F.col("before").rlike(r"[:=>]\s*[\"'`]?$").cast("double"),
         "quoted": F.col("before").rlike(r"[\"'`]$").cast("double"),
     }
     return rows.select("doc_id", "place", "candidate", *(c.alias(n) for n, c in features.items()))
@@ -102,10 +123,13 @@ def clear_cases(candidates: DataFrame) -> DataFrame:
     """Candidates that need no judgement, as labelled findings for a corpus nobody has reviewed yet.
 
     A random-looking value assigned to a credential's name is a secret, as is one that
-    begins like an issuer's keys. Addresses, numbers and runs of letters or common words are not.
+    begins like an issuer's keys. Addresses, numbers and runs of letters or common words are not,
+nor are placeholders in the place of a credential.
     """
     random = (F.col("digits") > 0.1) & (F.col("changes") > 0.15) & (F.col("words_cover") < 0.3) & (F.col("is_address") == 0)
     secret = random & (F.col("credential_word") == 1) & (F.col("assigned") == 1) | F.col("candidate").rlike(ISSUED)
     secret = secret & (F.col("sample_path") == 0)
     other = (F.col("is_address") == 1) | (F.col("digits") == 1) | (F.col("digits") == 0) | (F.col("words_cover") > 0.6)
-    return candidates.withColumn("is_secret", F.when(secret, True).when(other & (F.col("credential_word") == 0), False)).where("is_secret is not null")
+    placeholder = (F.col("assigned") == 1) & (F.col("candidate").rlike(PLACEHOLDER) | (F.col("words_cover") > 0.6))
+    other = other & (F.col("credential_word") == 0) | placeholder
+    return candidates.withColumn("is_secret", F.when(secret, True).when(other, False)).where("is_secret is not null")

@@ -252,6 +252,29 @@ def test_secrets_are_told_from_other_tokens(spark):
     assert all(r.is_secret == bool(re.fullmatch("[0-9a-f]+", r.candidate)) for r in found)
 
 
+def test_short_and_broken_passwords_are_candidates(spark):
+    # All credentials here are made up for the test.
+    cases = {
+        "password = hunter2!": ["hunter2!"], 'login {"pwd":"a#1%b&c$","user":"x"} ok': ["a#1%b&c$"], "passwd: abcdefgh12345678!xy#9, then": ["abcdefgh12345678!xy#9"],
+        "database_password=k7$Q": ["database_password=", "k7$Q"], "Server=a;Password=p&4!;User Id=sa": ["p&4!"], "<password>s3&x</password>": ["s3&x"],
+        "/a?token=0123456789abcdef01&user=me": ["0123456789abcdef01"], "secret = decode('0123456789abcdef01')": ["0123456789abcdef01"],
+        "password = getpass()": [], "a forgotten password is no loss": [], 'password = ""': [], "x = hunter2!": [],
+    }
+    texts = list(cases)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = secret_scan.find_candidates(docs).orderBy("doc_id", "place").collect()
+    found = {t: [r.candidate for r in rows if r.doc_id == i] for i, t in enumerate(texts)}
+    assert found == cases
+    assert all(r.credential_word and r.assigned for r in rows if len(r.candidate) < 16)
+    rng = random.Random(3)
+    secrets = ["".join(rng.choice("abcdefghkmABCDEFGHKM23456789!#$%&") for _ in range(rng.randint(8, 15))) for _ in range(400)]
+    logins = [(i, f'password = "{s}" and password = none, mail someone.{i}@mail.example.com') for i, s in enumerate(secrets)]
+    candidates = secret_scan.find_candidates(spark.createDataFrame(logins, docs.schema))
+    model = secret_scan.fit_filter(secret_scan.clear_cases(candidates.where("doc_id % 2 = 0")))
+    judged = secret_scan.scan(candidates.where("doc_id % 2 = 1"), model).collect()
+    assert len(judged) == 600 and all(r.is_secret == (r.place == 0) for r in judged)
+
+
 def test_empty_tables(no_docs, spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     results = [
