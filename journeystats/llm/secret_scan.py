@@ -104,9 +104,11 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def fit_filter(findings: DataFrame, max_findings: int = 20_000, trees: int = 30, seed: int = 5) -> PipelineModel:
     """Fit the forest on labelled findings: candidates with their features and a boolean ``is_secret``.
 
-    At most about ``max_findings`` rows are used, chosen by a hash of the candidate.
+    At most about ``max_findings`` secrets and as many others are used, chosen by a hash of
+    the candidate, so that secrets are not lost where they are rare.
     """
-    share = max_findings / max(1, findings.count())
+    sizes = {r["is_secret"]: r["n"] for r in findings.groupBy("is_secret").agg(F.count("*").alias("n")).collect()}
+    share = F.when(F.col("is_secret"), max_findings / sizes.get(True, 1)).otherwise(max_findings / sizes.get(False, 1))
     sample = findings.where(F.pmod(F.xxhash64("candidate"), F.lit(1 << 20)) < share * (1 << 20))
     forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=8, seed=seed)
     stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]

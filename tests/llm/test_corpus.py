@@ -275,6 +275,15 @@ def test_short_and_broken_passwords_are_candidates(spark):
     assert len(judged) == 600 and all(r.is_secret == (r.place == 0) for r in judged)
 
 
+def test_rare_secrets_are_learned(spark):
+    rng = random.Random(8)
+    rows = [(i, f"mail someone.{i}@mail.example.com") for i in range(4000)]
+    rows += [(i, f"token = {rng.getrandbits(160):040x}") for i in range(5000, 5020)]  # made-up credentials
+    candidates = secret_scan.find_candidates(spark.createDataFrame(rows, "doc_id int, text string"))
+    model = secret_scan.fit_filter(secret_scan.clear_cases(candidates), max_findings=40)
+    assert {r.doc_id for r in secret_scan.scan(candidates, model).where("is_secret").collect()} == set(range(5000, 5020))
+
+
 def test_empty_tables(no_docs, spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     results = [
