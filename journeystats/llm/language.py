@@ -88,32 +88,36 @@ class LanguageModel:
             yield (self.languages[best], score) if known else ("und", 0.0)
 
 
+def sample_texts(rows: DataFrame) -> DataFrame:
+    """About ``SAMPLE_TEXTS`` different texts of each language, chosen by a hash; copies of a text enter once."""
+    key = F.xxhash64("text")
+    sizes = rows.groupBy("lang").agg((F.lit(float(SAMPLE_TEXTS)) / F.approx_count_distinct(key, 0.02)).alias("share"))
+    rows = rows.join(materialize(sizes, "languages"), "lang")
+    return rows.where(F.pmod(key, F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("lang", "text").distinct()
+
+
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit on rows with a text and a language; others are left out.
 
-    Document frequencies cover all rows. Centroids are fitted on about ``SAMPLE_TEXTS`` texts of each language,
-    chosen by a hash of the text, one task per language.
+    Document frequencies cover all rows. Centroids are fitted on about ``SAMPLE_TEXTS`` different texts
+    of each language, one task per language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").agg((F.lit(float(SAMPLE_TEXTS)) / F.count("*")).alias("share"))
-    rows = rows.join(materialize(sizes, "languages"), "lang")
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, total = np.zeros(FEATURES, np.int64), 0
         for batch in batches:
-            for start, texts in _chunks(batch["text"]):
+            for _, texts in _chunks(batch["text"]):
                 counts, _ = letter_runs(texts)
                 seen += (counts > 0).sum(0)
                 total += len(texts)
-                picked = np.flatnonzero(batch["chosen"].slice(start, len(texts)).to_numpy(zero_copy_only=False))
-                langs = batch["lang"].slice(start, len(texts)).take(pa.array(picked)).to_pylist()
-                vectors = [counts[i].astype("<f4").tobytes() for i in picked]
-                yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(vectors, pa.binary()), pa.nulls(len(langs), pa.int64())], ["lang", "counts", "texts"])
-        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.string()), pa.array([seen.astype("<i8").tobytes()]), pa.array([total])], ["lang", "counts", "texts"])
+        yield pa.RecordBatch.from_arrays([pa.array([seen.astype("<i8").tobytes()]), pa.array([total])], ["counts", "texts"])
 
-    counted = rows.select("text", "lang", chosen.alias("chosen")).mapInArrow(count, "lang string, counts binary, texts long")
-    counted = materialize(counted, "letter-runs")
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in _chunks(batch["text"]):
+                counts = [c.astype("<f4").tobytes() for c in letter_runs(texts)[0]]
+                yield pa.RecordBatch.from_arrays([batch["lang"].slice(start, len(texts)), pa.array(counts, pa.binary())], ["lang", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,18 +125,19 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                 values = np.frombuffer(seen.as_py(), "<i8")
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, FEATURES)), pa.array(np.concatenate(([total.as_py()], values)))], ["feature", "n"])
 
-    sums = counted.where("lang is null").select("counts", "texts").mapInArrow(add, "feature long, n long").groupBy("feature").agg(F.sum("n"))
+    counted = rows.select("text").mapInArrow(count, "counts binary, texts long")
+    sums = counted.mapInArrow(add, "feature long, n long").groupBy("feature").agg(F.sum("n"))
     frequency = np.zeros(FEATURES + 1)
     for feature, n in sums.collect():  # one row for each feature
         frequency[feature + 1] = n
     weights = np.log((1 + frequency[0]) / (1 + frequency[1:])) + 1
 
     def centres(group: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.stack([np.frombuffer(c, "<f4") for c in sorted(group["counts"])])
-        found = spherical_centroids(_unit(np.log1p(vectors) * weights))
+        counts = np.stack([np.frombuffer(c, "<f4") for c in sorted(group["counts"])])
+        found = spherical_centroids(_unit(np.log1p(counts) * weights))
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype("<f8").tobytes() for c in found]})
 
-    fitted = counted.where("lang is not null").groupBy("lang").applyInPandas(centres, "lang string, centroid binary")
+    fitted = sample_texts(rows).mapInArrow(vectors, "lang string, counts binary").groupBy("lang").applyInPandas(centres, "lang string, centroid binary")
     fitted = sorted((lang, bytes(c)) for lang, c in fitted.collect())  # a few vectors per language
     return LanguageModel([lang for lang, _ in fitted], np.array([np.frombuffer(c, "<f8") for _, c in fitted]).reshape(-1, FEATURES), weights)
 

@@ -192,6 +192,13 @@ def test_languages_are_recovered(spark):
     assert far.first().lang_pred == "und"
 
 
+def test_copies_enter_the_language_sample_once(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_TEXTS", 100)
+    rows = [(f"text {i}" if i % 2 else "copy", "aa") for i in range(160)]
+    sample = language.sample_texts(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(r.text for r in sample.collect()) == sorted({t for t, _ in rows})
+
+
 def test_main_text_and_site_template(spark):
     page = '<html><head><title>T</title><script>var t="</p>";</script></head><body><nav>Menu</nav><article><h1>Head &amp; more</h1><p>One<br>two<p>Th<b>re</b>e</article><div class="comments">Hi</div><footer>F</footer>'
     assert html_text.main_text(page) == "Head & more\n\nOne two\n\nThree"
