@@ -2,6 +2,6 @@
 
 Each module is one job over a table of documents, pages or conversations:
 ``exact_dedup``, ``simhash``, ``quality``, ``mixing``, ``packing``, ``language``,
-``chat``, ``html_text``, ``warc`` and ``secret_scan``. ``queries`` applies them to
+``chat``, ``html_text``, ``warc``, ``secret_scan``, ``prefix_trie``, ``decontamination`` and ``merkle``. ``queries`` applies them to
 the standard tables of a folder.
 """

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from journeystats.sources import work_dir
 
 from .chat import recover_roles
+from .decontamination import find_test_items
 from .exact_dedup import exact_duplicates
 from .html_text import extract_text
 from .language import fit_languages, identify_languages
@@ -107,3 +108,12 @@ def leaked_secrets(spark: SparkSession, base: str) -> DataFrame:
 def chat_turns(spark: SparkSession, base: str) -> DataFrame:
     """Every conversation turn with its speaker's role, given or recovered, in one canonical form."""
     return recover_roles(_read(spark, base, "conversations"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document stand in passages of 10 words or more from ``benchmark``, and a digest of the items they come from."""
+    found = find_test_items(_read(spark, base, "documents"), _read(spark, base, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
