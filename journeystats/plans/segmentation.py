@@ -105,11 +105,9 @@ def mca_level_coordinates(spark: SparkSession, base: str) -> DataFrame:
     square root of the axis eigenvalue. ``mass`` is the level's share c_j.
     """
     model = fa.fit_mca(purchase_features(spark, base), CATEGORICALS, MCA_AXES)
-    standard = model.vectors / np.sqrt(model.masses)[:, None]
-    principal = standard * np.sqrt(model.eigenvalues)[None, :]
-    rows = [(CATEGORICALS[var], value, float(model.masses[j]), [float(x) for x in principal[j]])
-            for j, (var, value) in enumerate(model.levels)]
-    return spark.createDataFrame(rows, "variable string, level string, mass double, coords array<double>")
+    scale = F.array(*[F.lit(float(np.sqrt(v) * len(CATEGORICALS))) for v in model.eigenvalues]) if len(model.eigenvalues) else F.array().cast("array<double>")
+    variable = F.get(F.array(*map(F.lit, CATEGORICALS)), F.col("variable"))
+    return model.loadings().select(variable.alias("variable"), "level", "mass", F.zip_with("load", scale, lambda x, y: x * y).alias("coords"))
 
 
 def mca_coordinates(spark: SparkSession, base: str) -> DataFrame:
@@ -175,7 +173,8 @@ def kmeans_elbow(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame([(k, c.inertia) for k, c in fits.items()], "k int, inertia double")
 
 
-def _label(mixed: DataFrame, fits: dict[int, sg.Clustering]) -> DataFrame:
+def label_lines(mixed: DataFrame, fits: dict[int, sg.Clustering]) -> DataFrame:
+    """Replace the vector by the label of the nearest centre for each fitted k."""
     for k, c in fits.items():
         mixed = sg.assign(mixed, c, f"cluster_{k}", "mixed")
     return mixed.drop("mixed")
@@ -183,7 +182,7 @@ def _label(mixed: DataFrame, fits: dict[int, sg.Clustering]) -> DataFrame:
 
 def _labelled(spark: SparkSession, base: str) -> DataFrame:
     mixed, _ = _mixed(spark, base)
-    return _label(mixed, _fits(mixed))
+    return label_lines(mixed, _fits(mixed))
 
 
 def scaled_segmentation(spark: SparkSession, base: str) -> DataFrame:
@@ -195,7 +194,7 @@ def scaled_segmentation(spark: SparkSession, base: str) -> DataFrame:
     coords = fa.mca_coordinates(features, fa.fit_mca(features, CATEGORICALS, MCA_AXES), "_coords")
     vector = F.concat(F.slice("_coords", 1, MIXED_AXES), F.array(*Z_COLUMNS))
     mixed = fa.standardize(coords, MEASURES, Z_COLUMNS).withColumn("mixed", vector).drop("_coords", *Z_COLUMNS)
-    return _label(mixed, _fits(mixed))
+    return label_lines(mixed, _fits(mixed))
 
 
 def purchase_measure_correlation(spark: SparkSession, base: str) -> DataFrame:
@@ -239,24 +238,3 @@ def purchase_segmentation(spark: SparkSession, base: str, target: str | None = N
     """The repeatable job: label every purchase line and write the table over the previous one."""
     path = target or work_dir(spark, "tables", "purchase_segments", source_key(base))
     return spark.read.parquet(overwrite_table(_labelled(spark, base), path))
-
-
-def assign_new_purchases(spark: SparkSession, base: str, new_days: int = 30) -> DataFrame:
-    """Place the purchase lines of the newest shards into clusters fitted on the earlier ones.
-
-    Shards exported in the last ``new_days`` days (by ``table_suffix``), but at most the
-    later half of the days exported, are the new sessions; the correspondence axes and the k-means centres are fitted on
-    the lines of the older shards and applied unchanged to the new lines, where
-    a level never seen in the fit contributes nothing.
-    """
-    rows = sessions(spark, base)
-    oldest, newest = rows.agg(F.min("table_suffix"), F.max("table_suffix")).first()
-    if newest is None:
-        return spark.createDataFrame([], FEATURES_SCHEMA + ", cluster_3 INT, cluster_4 INT")
-    first, last = (F.to_date(F.lit(day), "yyyyMMdd") for day in (oldest, newest))
-    recent = F.least(F.lit(new_days), F.ceil(F.datediff(last, first) / 2)).cast("int")
-    cutoff = F.date_format(F.date_sub(last, recent), "yyyyMMdd")
-    history = cut_lineage(cs.purchase_features(rows.where(F.col("table_suffix") <= cutoff)))
-    fresh = cs.purchase_features(rows.where(F.col("table_suffix") > cutoff), history=rows)
-    model = fa.fit_mca(history, CATEGORICALS, MCA_AXES)
-    return _label(mixed_vectors(fresh, model), _fits(mixed_vectors(history, model)))

@@ -13,7 +13,7 @@ from journeystats.sources.tables import (
     sql_table,
     table_path,
 )
-from journeystats.sources.sinks import current_version, cut_lineage, overwrite_table, source_key, work_dir, write_csv_folder
+from journeystats.sources.sinks import current_version, cut_lineage, overwrite_table, publish_table, source_key, work_dir, write_csv_folder
 
 __all__ = [
     "COUNTRY_STATS_SCHEMA",
@@ -23,6 +23,7 @@ __all__ = [
     "current_version",
     "cut_lineage",
     "overwrite_table",
+    "publish_table",
     "read_country_stats",
     "read_csv",
     "read_exposures",

@@ -119,6 +119,17 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return target
 
 
+def publish_table(df: DataFrame, name: str, path: str) -> None:
+    """Replace the catalog table ``name`` by the rows of ``df``, which may read that table itself.
+
+    The rows are written as a new version in ``path``. Then the catalog moves the name, a view, to that version in
+    one step: a query sees the old rows or the new ones, and after a failed write still the old ones.
+    Earlier versions stay for queries that have begun. With a persistent catalog all applications see the name.
+    """
+    version = overwrite_table(df, path).replace("`", "``")
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{version}`")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder and return a DataFrame reading it back.
 

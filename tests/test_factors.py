@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from journeystats.operators import factors as fa
 from journeystats.operators import segments as sg
+from journeystats.operators.spectral import Local, leading_axes
 
 MCA_ROWS = "axp axp ayp ayq bxq byq bzq bzp".split()
 
@@ -58,19 +59,35 @@ def test_leading_axes_with_equal_eigenvalues():
     turn = np.linalg.qr(rng.normal(size=(400, 400)))[0]
     values = np.concatenate(([0.9, 0.7, 0.7], np.full(60, 0.25), rng.uniform(0, 0.2, 337)))
     matrix = turn * values @ turn.T
-    found, vectors = fa.leading_axes(lambda x: matrix @ x, 400, 10)
+    found, vectors = leading_axes(Local(lambda x: matrix @ x, 400, 30), 10)
+    vectors = vectors[:, :10]
     assert found == pytest.approx(np.sort(values)[::-1][:10], abs=1e-9)
     assert matrix @ vectors == pytest.approx(vectors * found, abs=1e-8)
     assert vectors.T @ vectors == pytest.approx(np.eye(10), abs=1e-9)
 
 
+def test_axes_of_counts_that_stay_in_spark(spark, monkeypatch):
+    """The same axes as in one task, from counts and vectors in several strips."""
+    monkeypatch.setattr(fa, "STRIP", 16)
+    df = spark.range(600).select(
+        "id", F.concat(F.lit("p"), F.col("id") % 30).alias("product"), F.when(F.col("id") % 7 > 0, F.concat(F.lit("c"), F.col("id") % 5)).alias("category"),
+        F.when(F.xxhash64("id") % 3 == 0, "mobile").otherwise("desktop").alias("device"))
+    columns = ["product", "category", "device"]
+    near, far = fa.fit_mca(df, columns, 4), fa.fit_mca(df, columns, 4, pairs_in_task=0)
+    assert far.n_levels == near.n_levels == 38
+    assert far.eigenvalues == pytest.approx(near.eigenvalues, abs=1e-10)
+    a, b = ({r.id: r.coords for r in fa.mca_coordinates(df, model).collect()} for model in (near, far))
+    # Four axes have equal eigenvalues, so only the lengths of the rows' vectors are fixed.
+    assert [np.linalg.norm(a[i]) for i in range(600)] == pytest.approx([np.linalg.norm(b[i]) for i in range(600)], abs=1e-6)
+
+
 def test_mca_of_a_large_catalogue(spark):
     """6000 products, each in one of 20 categories, and the device."""
     df = spark.range(18000).select(
         F.concat(F.lit("p"), F.col("id") % 6000).alias("product"), F.concat(F.lit("c"), F.col("id") % 20).alias("category"),
         F.when(F.xxhash64("id") % 3 == 0, "mobile").otherwise("desktop").alias("device"))
     model = fa.fit_mca(df, ["product", "category", "device"], 30)
-    assert len(model.levels) == 6022 and len(model.eigenvalues) == 30
+    assert model.n_levels == 6022 and len(model.eigenvalues) == 30
     # 19 contrasts between categories are shared in full by two of the three variables.
     assert (model.eigenvalues[:19] >= 2 / 3 - 1e-9).all() and model.eigenvalues[19] < 0.6
     # What tells products of one category apart is seen in one variable only.
@@ -84,9 +101,8 @@ def test_unseen_level_contributes_zero(spark):
     model = fa.fit_mca(_mca_df(spark), ["u", "v", "w"])
     new = spark.createDataFrame([(0, "a", "NEW", "p")], "id int, u string, v string, w string")
     got = fa.mca_coordinates(new, model).first()["coords"]
-    load = model.loadings()
-    idx = {lvl: i for i, lvl in enumerate(model.levels)}
-    want = load[idx[(0, "a")]] + load[idx[(2, "p")]]
+    load = {(r.variable, r.level): np.array(r.load) for r in model.loadings().collect()}
+    want = load[0, "a"] + load[2, "p"]
     assert got == pytest.approx(list(want), abs=1e-12)
 
 
