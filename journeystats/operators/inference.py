@@ -8,12 +8,14 @@ arithmetic on that small result, so p-values are computed by the executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeystats.functions.distributions import chi2_upper_tail, f_upper_tail, student_t_two_sided
+from journeystats.operators.factor_cells import Cells, equations, fitted, solve
 from journeystats.operators.ordering import weighted_positions
 from journeystats.sources.sinks import BROADCAST_BYTES, cut_lineage, small_side, takes_at_most
 
@@ -187,6 +189,76 @@ def ols_one_factor(df: DataFrame, value: str, factor: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- several factors
+
+
+def _measure_cells(df: DataFrame, value: str, baselines: Mapping[str, str]) -> tuple[Cells, float]:
+    """Rows, mean and squared deviations per combination of levels, and the mean of all rows.
+
+    Rows with a null level or a null/NaN value are dropped. Means are taken from the overall mean, so large values lose fewer digits.
+    """
+    kept = df.select(*baselines, clean_measure(value).alias("_v")).dropna()
+    overall = kept.agg(F.avg("_v")).first()[0] or 0.0
+    n = F.count(F.lit(1))
+    table = kept.groupBy(*baselines).agg(n.alias("_n"), (F.avg("_v") - F.lit(overall)).alias("_m"), (F.var_pop("_v") * n).alias("_ss"))
+    return Cells(table, baselines), overall
+
+
+def _least_squares(cells: Cells, factors: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float, int]:
+    """Terms, generalized inverse, which terms are known, residual sum of squares and number of independent terms."""
+    size = len(cells.terms)
+    left, right = cells.sums(lambda c: equations(cells.design(c, factors), size, c["_n"].to_numpy(float), c["_m"].to_numpy()))
+    terms, inverse, known = solve(left, right)
+    rss, = cells.sums(lambda c: [(c["_ss"] + c["_n"] * (c["_m"] - fitted(cells.design(c, factors), terms)) ** 2).sum()])
+    return terms, inverse, known & (np.diag(left) > 0), float(rss), round(float(np.trace(inverse @ left)))
+
+
+def anova_factors(df: DataFrame, value: str, factors: Sequence[str]) -> DataFrame:
+    """Analysis of variance of ``value`` by several factors without interaction, each judged once the others are accounted for.
+
+    A factor's sum of squares is what the residuals of the model without it lose when it is added, with as many df as it
+    adds independent terms. Rows: ``source`` (each factor, then Residual), sum_sq, df, mean_sq, F and its upper-tail
+    p_value; what is undefined is null. Without usable rows there are none.
+    """
+    cells, _ = _measure_cells(df, value, dict.fromkeys(factors))
+    schema = "source string, sum_sq double, df bigint, resid_ss double, resid_df bigint"
+    rows = cells.sums(lambda c: [c["_n"].sum()])
+    if not rows or not rows[0]:
+        base = df.sparkSession.createDataFrame([], schema)
+    else:
+        *_, rss, rank = _least_squares(cells, factors)
+        found = []
+        for factor in factors:
+            *_, without, fewer = _least_squares(cells, [f for f in factors if f != factor])
+            found.append((factor, max(0.0, without - rss) if rank > fewer else 0.0, rank - fewer, rss, int(rows[0]) - rank))
+        base = df.sparkSession.createDataFrame([*found, ("Residual", rss, int(rows[0]) - rank, None, None)], schema)
+    mean = F.try_divide("sum_sq", F.col("df").cast("double"))
+    ratio = F.try_divide(mean, F.try_divide("resid_ss", F.col("resid_df").cast("double")))
+    return base.select("source", "sum_sq", "df", mean.alias("mean_sq"), ratio.alias("F"), f_upper_tail(ratio, F.col("df"), F.col("resid_df")).alias("p_value"))
+
+
+def ols_factors(df: DataFrame, value: str, baselines: Mapping[str, str]) -> DataFrame:
+    """Least squares of ``value`` on treatment dummies of several factors, each against its baseline level.
+
+    Rows: ``term`` (intercept, then FACTOR=LEVEL), estimate, std_error, t and a two-sided Student p. Terms that
+    cannot be told apart, such as levels that always occur together, are null.
+    """
+    cells, overall = _measure_cells(df, value, baselines)
+    schema = "term string, estimate double, std_error double, resid_df bigint"
+    rows = cells.sums(lambda c: [c["_n"].sum()])
+    found = []
+    if rows and rows[0]:
+        terms, inverse, known, rss, rank = _least_squares(cells, list(baselines))
+        left = int(rows[0]) - rank
+        terms[0] += overall
+        found = [
+            (term, float(terms[j]), float(np.sqrt(rss / left * inverse[j, j])) if left else None, left) if known[j] else (term, None, None, left)
+            for j, term in enumerate(cells.terms)
+        ]
+    t = F.try_divide("estimate", "std_error")
+    return df.sparkSession.createDataFrame(found, schema).select("term", "estimate", "std_error", t.alias("t"), student_t_two_sided(t, F.col("resid_df")).alias("p_value"))
+
+
 # ---------------------------------------------------------------- box plot
 
 

@@ -2,11 +2,9 @@
 
 With factor covariates a model depends on the data only through per-cell
 sufficient statistics (counts and response sums per combination of levels).
-Spark aggregates the rows to those cells; the number of cells is bounded by
-the product of the level counts, which is checked before anything is
-collected. The fits then run on that small table: closed form for the
-one-factor logit, iteratively reweighted least squares for Poisson, exactly
-as maximum likelihood on the raw rows would give.
+Spark aggregates the rows to those cells. The fits then run on that table:
+closed form for the one-factor logit, iteratively reweighted least squares for
+Poisson, exactly as maximum likelihood on the raw rows would give.
 """
 
 from __future__ import annotations
@@ -16,13 +14,14 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from journeystats.functions.distributions import chi2_upper_tail, log_gamma, normal_two_sided
+from journeystats.operators.factor_cells import Cells, equations, fitted, solve
 
 Z95 = 1.959964  # two-sided 95% normal quantile used for all Wald bounds
-MAX_CELLS = 100_000
 
 
 def treatment_dummies(df: DataFrame, key: str, factors: Mapping[str, str]) -> DataFrame:
@@ -144,38 +143,6 @@ def poisson_cells(df: DataFrame, response: str, factors: Sequence[str]) -> DataF
     )
 
 
-def _irls(x: np.ndarray, n: np.ndarray, ysum: np.ndarray, family: str = "poisson", max_iter: int = 100,
-          tol: float = 1e-12):
-    """Maximum likelihood on cells (n rows, response sum ysum, design x) by iteratively reweighted least squares.
-
-    ``family="poisson"`` uses the log link, ``family="binomial"`` the logit link
-    with ysum the number of successes among the n rows.
-    """
-    ybar = ysum / n
-    if family == "poisson":
-        mu = np.where(ybar > 0, ybar, max(float(ybar.mean()), 1e-12))
-        eta = np.log(mu)
-    else:
-        mu = np.clip((ysum + 0.5) / (n + 1.0), 1e-6, 1 - 1e-6)
-        eta = np.log(mu / (1 - mu))
-    beta = np.zeros(x.shape[1])
-    for _ in range(max_iter):
-        var = mu if family == "poisson" else mu * (1 - mu)
-        w = n * var
-        zz = eta + (ybar - mu) / var
-        xtw = x.T * w
-        new = np.linalg.solve(xtw @ x, xtw @ zz)
-        eta = x @ new
-        mu = np.exp(eta) if family == "poisson" else 1.0 / (1.0 + np.exp(-eta))
-        if np.max(np.abs(new - beta)) < tol:
-            beta = new
-            break
-        beta = new
-    var = mu if family == "poisson" else mu * (1 - mu)
-    info = (x.T * (n * var)) @ x
-    return beta, np.linalg.inv(info), mu
-
-
 def glm_fit(df: DataFrame, response: str, baselines: Mapping[str, str], family: str = "poisson") -> dict:
     """Generalized linear model of ``response`` on treatment dummies of factor columns.
 
@@ -183,93 +150,107 @@ def glm_fit(df: DataFrame, response: str, baselines: Mapping[str, str], family:
     factor or a null/NaN response must already be removed. ``family`` is
     ``"poisson"`` (log link; fractional responses allowed) or ``"binomial"``
     (logit link; 0/1 response). Dispersion is 1 and the covariance is the
-    inverse information. A non-baseline level with no finite estimate (all
-    responses 0, or for binomial all 0 or all 1) gets a null term and its rows
-    are left out of the fit of the other terms.
+    inverse information.
+
+    A term without a single finite maximum-likelihood value is null: its level has only responses of 0 (or, for
+    binomial, only 1), or always occurs together with others, or the baseline does. Rows whose fitted mean tends
+    to such a limit are left out; all other terms keep the values that they tend to.
 
-    Returns a dict of term names, estimates, standard errors and fit statistics.
+    Returns a dict of term names, estimates, standard errors, rows of each term's level and fit statistics.
     """
     if family not in ("poisson", "binomial"):
         raise ValueError("family must be 'poisson' or 'binomial'")
-    factors = list(baselines)
-    cells_df = poisson_cells(df, response, factors)
-    rows = cells_df.limit(MAX_CELLS + 1).collect()
-    if len(rows) > MAX_CELLS:
-        raise ValueError("too many factor-level combinations for the model")
-    cells = [r.asDict() for r in rows]
-    dropped: set[tuple[str, str]] = set()
-    while True:
-        kept = [c for c in cells if not any((f, c[f]) in dropped for f in factors)]
-        changed = False
-        for f in factors:
-            totals: dict = {}
-            for c in kept:
-                y, m = totals.get(c[f], (0.0, 0.0))
-                totals[c[f]] = (y + c["_y"], m + c["_n"])
-            for level, (tot, m) in totals.items():
-                degenerate = tot == 0 or (family == "binomial" and tot == m)
-                if level != baselines[f] and degenerate and (f, level) not in dropped:
-                    dropped.add((f, level))
-                    changed = True
-        if not changed:
+    cells = Cells(poisson_cells(df, response, list(baselines)), baselines)
+    size = len(cells.terms)
+    result = {"terms": cells.terms, "estimates": dict.fromkeys(cells.terms, (None, None)), "stats": None}
+    total, rows = cells.sums(lambda c: [c["_y"].sum(), c["_n"].sum()]) or (0.0, 0.0)
+    result["rows"] = dict(zip(cells.terms, [int(rows), *cells.rows_of], strict=True))
+    if not total or (family == "binomial" and total == rows):
+        return result
+    overall = total / rows
+    gone: list[np.ndarray] = []  # steps in which some cells' means went on towards a limit
+
+    def mean_of(eta: np.ndarray) -> np.ndarray:
+        return np.exp(eta) if family == "poisson" else 1.0 / (1.0 + np.exp(-eta))
+
+    def leaving(c: pd.DataFrame, design: np.ndarray, change: np.ndarray) -> np.ndarray:
+        """Cells without a finite fit move by one whole unit in every step, for ever."""
+        moved, y = fitted(design, change), c["_y"].to_numpy()
+        return ((y == 0) & (moved < -0.5)) | ((family == "binomial") & (y == c["_n"].to_numpy()) & (moved > 0.5))
+
+    def kept(c: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+        design = cells.design(c)
+        stay = ~np.any([leaving(c, design, g) for g in gone], axis=0) if gone else np.ones(len(c), bool)
+        return c[stay], design[stay]
+
+    def step(c: pd.DataFrame, terms: np.ndarray | None, change: np.ndarray | None) -> list:
+        c, design = kept(c)
+        n, mean = c["_n"].to_numpy(), (c["_y"] / c["_n"]).to_numpy()
+        eta = fitted(design, terms) if terms is not None else None
+        mu = mean_of(eta) if terms is not None else (mean + overall) / 2
+        if eta is None:
+            eta = np.log(mu) if family == "poisson" else np.log(mu / (1 - mu))
+        weight = mu if family == "poisson" else mu * (1 - mu)
+        out = leaving(c, design, change) if change is not None else np.zeros(len(c), bool)
+        unsteady = (np.abs(fitted(design, change)) > 1e-7) & ~out if change is not None else ~out
+        return [*equations(design, size, n * weight, eta + (mean - mu) / weight), int(unsteady.sum()), int(out.sum())]
+
+    terms = change = None
+    for _ in range(200):  # each step about squares the error, so the one after a steady step is exact
+        left, right, unsteady, leaves = cells.sums(lambda c, t=terms, d=change: step(c, t, d))
+        if not unsteady and leaves:
+            gone.append(change)
+            change = None
+            continue
+        new, inverse, known = solve(left, right)
+        if not unsteady:
             break
-    all_levels = {f: sorted({c[f] for c in cells}) for f in factors}
-    terms = ["intercept"] + [f"{f}={lvl}" for f in factors for lvl in all_levels[f] if lvl != baselines[f]]
-    fit_levels = {f: sorted({c[f] for c in kept}) for f in factors}
-    active = ["intercept"] + [f"{f}={lvl}" for f in factors for lvl in fit_levels[f] if lvl != baselines[f]]
-    result = {t: (None, None) for t in terms}
-    stats = None
-    if kept:
-        x = np.zeros((len(kept), len(active)))
-        x[:, 0] = 1.0
-        for i, c in enumerate(kept):
-            for f in factors:
-                name = f"{f}={c[f]}"
-                if name in active:
-                    x[i, active.index(name)] = 1.0
-        n = np.array([c["_n"] for c in kept])
-        ysum = np.array([c["_y"] for c in kept])
-        beta, cov, mu = _irls(x, n, ysum, family)
-        for j, t in enumerate(active):
-            result[t] = (float(beta[j]), float(math.sqrt(cov[j, j])))
-        y2 = np.array([c["_y2"] for c in kept])
+        terms, change = new, new - (terms if terms is not None else 0.0)
+    else:
+        raise RuntimeError("the model has not converged")
+    for j, term in enumerate(cells.terms):
+        if known[j] and left[j, j] > 0:
+            result["estimates"][term] = (float(new[j]), math.sqrt(inverse[j, j]))
+
+    n, total = cells.sums(lambda c: [x[k].sum() for x in [kept(c)[0]] for k in ("_n", "_y")])
+    overall = total / n
+
+    def statistics(c: pd.DataFrame) -> list:
+        c, design = kept(c)
+        m, y, y2 = (c[k].to_numpy() for k in ("_n", "_y", "_y2"))
+        mu = mean_of(fitted(design, new))
         if family == "poisson":
-            ylogy = np.array([c["_ylogy"] for c in kept])
-            lgam = np.array([c["_lgamma"] for c in kept])
-            ll = float(np.sum(np.where(ysum > 0, ysum * np.log(mu), 0.0) - n * mu - lgam))
-            mu0 = ysum.sum() / n.sum()
-            ll0 = float((ysum.sum() * math.log(mu0) if ysum.sum() > 0 else 0.0) - n.sum() * mu0 - lgam.sum())
-            deviance = float(2.0 * np.sum(ylogy - np.where(ysum > 0, ysum * np.log(mu), 0.0) - ysum + n * mu))
-            pearson = float(np.sum((y2 - 2.0 * mu * ysum + n * mu * mu) / mu))
-        else:
-            def loglik(p, y, m):
-                return float(np.sum(np.where(y > 0, y * np.log(p), 0.0) + np.where(m - y > 0, (m - y) * np.log(1 - p), 0.0)))
-            ll = loglik(mu, ysum, n)
-            p0 = ysum.sum() / n.sum()
-            ll0 = loglik(np.full_like(mu, p0), ysum, n)
-            deviance = -2.0 * ll
-            pearson = float(np.sum((y2 - 2.0 * mu * ysum + n * mu * mu) / (mu * (1 - mu))))
-        stats = {"n_obs": int(n.sum()), "df_model": len(active) - 1, "df_resid": int(n.sum()) - len(active),
-                 "log_likelihood": ll, "null_log_likelihood": ll0, "deviance": deviance, "pearson_chi2": pearson}
-    return {"terms": terms, "estimates": result, "stats": stats}
+            fit = y * np.log(mu)
+            return [
+                (fit - m * mu - c["_lgamma"]).sum(), (y * np.log(overall) - m * overall - c["_lgamma"]).sum(),
+                2.0 * (c["_ylogy"] - fit - y + m * mu).sum(), ((y2 - 2.0 * mu * y + m * mu * mu) / mu).sum(),
+            ]
+
+        def loglik(p):
+            return (np.where(y > 0, y * np.log(p), 0.0) + np.where(m > y, (m - y) * np.log(1 - p), 0.0)).sum()
+        return [loglik(mu), loglik(np.full(len(c), overall)), -2.0 * loglik(mu), ((y2 - 2.0 * mu * y + m * mu * mu) / (mu * (1 - mu))).sum()]
+
+    rank = round(float(np.trace(inverse @ left)))
+    names = ("log_likelihood", "null_log_likelihood", "deviance", "pearson_chi2")
+    result["stats"] = {"n_obs": int(n), "df_model": rank - 1, "df_resid": int(n) - rank} | dict(zip(names, map(float, cells.sums(statistics)), strict=True))
+    return result
 
 
 def poisson_fit(df: DataFrame, response: str, baselines: Mapping[str, str]) -> dict:
     """Poisson regression, log link, of ``response`` (fractional values allowed) on factor dummies.
 
-    See :func:`glm_fit`; a non-baseline level whose responses are all 0 has
-    no finite estimate, so its term is null and its rows are left out.
+    See :func:`glm_fit`.
     """
     return glm_fit(df, response, baselines, "poisson")
 
 
 def coefficient_table(spark: SparkSession, fit: dict, ratio: str = "rate_ratio") -> DataFrame:
-    """Estimate, standard error, z, two-sided p, exponentiated estimate and 95% Wald bounds per term."""
-    base = spark.createDataFrame([(t, *fit["estimates"][t]) for t in fit["terms"]],
-                                 "term string, estimate double, std_error double")
+    """Rows of the level, estimate, standard error, z, two-sided p, exponentiated estimate and 95% Wald bounds per term."""
+    base = spark.createDataFrame([(t, fit["rows"][t], *fit["estimates"][t]) for t in fit["terms"]],
+                                 "term string, n bigint, estimate double, std_error double")
     z = F.col("estimate") / F.col("std_error")
     return base.select(
-        "term", "estimate", "std_error", z.alias("z"), normal_two_sided(z).alias("p_value"),
+        "term", "n", "estimate", "std_error", z.alias("z"), normal_two_sided(z).alias("p_value"),
         F.exp("estimate").alias(ratio),
         F.exp(F.col("estimate") - Z95 * F.col("std_error")).alias("ci_lower"),
         F.exp(F.col("estimate") + Z95 * F.col("std_error")).alias("ci_upper"),

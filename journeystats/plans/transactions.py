@@ -7,6 +7,8 @@ NaN revenue is treated as missing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +101,12 @@ def device_anova(spark: SparkSession, base: str) -> DataFrame:
     return _per_measure(spark, base, inf.anova_oneway)
 
 
+def device_continent_anova(spark: SparkSession, base: str) -> DataFrame:
+    """Two-factor analysis of variance of items and of revenue: device given continent, and continent given device."""
+    rows = transactions(spark, base)
+    return reduce(DataFrame.unionAll, [inf.anova_factors(rows, m, FACTORS).select(F.lit(m).alias("measure"), "*") for m in MEASURES])
+
+
 def device_ols_fit(spark: SparkSession, base: str) -> DataFrame:
     """Least squares of items and of revenue on device category."""
     return _per_measure(spark, base, inf.ols_one_factor)
@@ -134,7 +142,7 @@ def _poisson(spark: SparkSession, base: str) -> dict:
 
 def revenue_poisson_report(spark: SparkSession, base: str) -> DataFrame:
     """Poisson model of revenue on device and continent with rate ratios and 95% intervals."""
-    return rg.coefficient_table(spark, _poisson(spark, base), ratio="rate_ratio")
+    return rg.coefficient_table(spark, _poisson(spark, base), ratio="rate_ratio").drop("n")
 
 
 def revenue_rate_ratios(spark: SparkSession, base: str) -> DataFrame:
