@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from journeystats.functions.recode import binary_recode
 from journeystats.plans.ab_testing import NO, VARIANTS, YES
 from journeystats.sources import EXPOSURES_SCHEMA, source_key, table_path, work_dir
+from journeystats.streaming.state import with_rocksdb
 
 
 def update_variant_counts(spark: SparkSession, source: str, checkpoint: str, table: str,
                           files_per_batch: int | None = None, max_batches: int | None = None) -> None:
     """Consume new exposure files under ``source`` into the counts table at ``table``."""
-    reader = spark.readStream.schema(EXPOSURES_SCHEMA)
+    reader = with_rocksdb(spark).readStream.schema(EXPOSURES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     records = reader.parquet(source)

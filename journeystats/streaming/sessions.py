@@ -1,50 +1,94 @@
 """Keep the time-to-first-purchase table current as session shards arrive.
 
-Each micro-batch of session rows is reduced to distinct (visitor, date,
-device) rows with a purchase flag and appended to the day table in a new
-folder named by the batch id and a fresh attempt id; nothing is ever
-overwritten. Because the table is read as a set, a batch replayed after a
-restart (which writes a second attempt) changes nothing, and neither do
-repeats, restated copies or late shards. The durations are then computed from
-the day table, which grows with visitor-days, not with sessions; after each
-run the new batches are folded into a snapshot so readers do not open every
-small batch folder.
+A stateful operator keeps a few values for every visitor: the first and last visit and the first purchase, and
+the devices of those days. New rows change only the state of their own visitors, whose rows of the table are then
+written anew. Since the state is made of earliest and latest days, repeats, restated copies and late shards
+change nothing, in whatever order they come.
+
+Each micro-batch appends the changed visitors in a new folder, named by batch and attempt; nothing is ever
+overwritten. For each visitor the newest batch counts. A batch replayed after a restart writes the same rows
+again. Once the batches since the last snapshot are as large as it, all are folded into a new one, so that a row is
+rewritten only when the table has doubled.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from journeystats.operators import clickstream as cs
+from journeystats.functions.dates import parse_yyyymmdd
+from journeystats.operators.clickstream import VISITOR
 from journeystats.sources import SESSIONS_SCHEMA, source_key, table_path, work_dir
+from journeystats.streaming.state import with_rocksdb
+
+STATE = "first INT, last INT, last_devices STRING, bought INT, bought_devices STRING"  # days since 1970; devices as JSON lists
+SUBJECT = f"{VISITOR} STRING, time BIGINT, transaction INT, devices STRING"  # devices as a JSON list, as in the state
+
+
+def _distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Repeated rows are dropped before the shuffle, so a visitor with millions of sessions sends a few."""
+    for rows in batches:
+        yield rows.drop_duplicates()
+
+
+def _with(held: tuple[int | None, list], day: int, device: str | None, latest: bool) -> tuple[int, list]:
+    """The earliest or latest day so far and the devices used on it, after one more."""
+    best, devices = held
+    if best is None or (day != best and (day > best) == latest):
+        return day, [device]
+    if day == best and device not in devices:
+        return day, sorted([*devices, device], key=lambda d: (d is not None, d))
+    return held
+
+
+def update_visitor(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in a visitor's new days; yields the visitor's subject if they change it."""
+    before = tuple(state.get) if state.exists else (None, None, "[]", None, "[]")
+    first, last, purchase = before[0], (before[1], json.loads(before[2])), (before[3], json.loads(before[4]))
+    for rows in batches:
+        for day, device, bought in zip(rows["day"].tolist(), rows["device"].tolist(), rows["bought"].tolist(), strict=True):
+            first = day if first is None else min(first, day)
+            last = _with(last, day, device, latest=True)
+            if bought:
+                purchase = _with(purchase, day, device, latest=False)
+    after = (first, last[0], json.dumps(last[1]), purchase[0], json.dumps(purchase[1]))
+    if after == before:
+        return
+    state.update(after)
+    event = purchase[0] is not None
+    devices = purchase[1] * len(last[1]) if event else last[1]  # a buyer has a row for each pair of devices of both days
+    yield pd.DataFrame({VISITOR: [key[0]], "time": [(purchase if event else last)[0] - first], "transaction": [int(event)], "devices": [json.dumps(devices)]})
 
 
-def _reduce(batch: DataFrame) -> DataFrame:
-    return cs.session_days(batch)
-
-
-def update_session_days(spark: SparkSession, source: str, checkpoint: str, days_path: str,
-                        files_per_batch: int | None = None, max_batches: int | None = None) -> None:
-    """Consume the new session files under ``source`` into the day table at ``days_path``.
+def update_durations(spark: SparkSession, source: str, checkpoint: str, table: str,
+                     files_per_batch: int | None = None, max_batches: int | None = None) -> None:
+    """Consume the new session files under ``source`` into the subjects at ``table``.
 
     Runs until all available files are processed (or ``max_batches`` batches
-    complete, which stops the query as an interruption would).
+    complete, which stops the query as an interruption would). The state is kept in RocksDB, outside the
+    executors' heaps.
     """
-    reader = spark.readStream.schema(SESSIONS_SCHEMA)
+    reader = with_rocksdb(spark).readStream.schema(SESSIONS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
+    day = F.unix_date(parse_yyyymmdd("date"))
+    bought = F.coalesce(F.exists("hits.transaction.transactionId", lambda t: t.isNotNull()), F.lit(False))
+    days = reader.parquet(source).select(VISITOR, day.alias("day"), F.col("device.deviceCategory").alias("device"), bought.alias("bought")).where("day is not null")
+    subjects = days.mapInPandas(_distinct, days.schema).groupBy(VISITOR).applyInPandasWithState(update_visitor, SUBJECT, STATE, "update", "NoTimeout")
     done = {"n": 0}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _reduce(batch).write.mode("errorifexists").parquet(f"{days_path}/part=batch-{batch_id}-{uuid.uuid4().hex}")
+        batch.write.mode("errorifexists").parquet(f"{table}/part=batch-{batch_id}-{uuid.uuid4().hex}")
         done["n"] += 1
 
-    query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (subjects.writeStream.outputMode("update").foreachBatch(write_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     if max_batches is None:
         query.awaitTermination()
         return
@@ -53,59 +97,42 @@ def update_session_days(spark: SparkSession, source: str, checkpoint: str, days_
     query.stop()
 
 
-DAYS_SCHEMA = "fullvisitorid STRING, day DATE, device STRING, bought BOOLEAN, min_tid STRING, max_tid STRING"
-
-
-def _parts(spark: SparkSession, days_path: str) -> DataFrame:
-    """Every folder of the day table with its kind (batch or snapshot) and batch number."""
+def _live(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of the newest snapshot and of all later batches, with ``kind`` and batch number ``n``."""
     # Folders are named part=<kind>-<batch number>-<attempt id>.
-    rows = spark.read.schema(DAYS_SCHEMA + ", part STRING").parquet(days_path)
     name = F.split("part", "-")
-    return rows.withColumn("_kind", name.getItem(0)).withColumn("_n", name.getItem(1).cast("long"))
-
+    rows = spark.read.schema(SUBJECT + ", part STRING").parquet(table).withColumns({"kind": name[0], "n": name[1].cast("long")})
+    newest = rows.where("kind = 'snapshot'").agg(F.max(F.struct("n", "part"))).first()[0]
+    if newest is None:
+        return rows
+    return rows.where((F.col("part") == newest.part) | ((F.col("kind") == "batch") & (F.col("n") > newest.n)))
 
-def _reduce_days(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(cs.VISITOR, "day", "device").agg(
-        F.max("bought").alias("bought"), F.min("min_tid").alias("min_tid"), F.max("max_tid").alias("max_tid"))
 
+def _subjects(live: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("time", "transaction", "devices"), "n")
+    return live.groupBy(VISITOR).agg(newest.alias("s")).select(VISITOR, "s.*")
 
-def read_session_days(spark: SparkSession, days_path: str) -> DataFrame:
-    """The day table accumulated so far: the newest snapshot plus every later batch, reduced."""
-    parts = _parts(spark, days_path)
-    newest = parts.where(F.col("_kind") == "snapshot").agg(F.max("_n").alias("_snap")).first()["_snap"]
-    if newest is None:
-        live = parts
-    else:
-        # Only the first snapshot written for that batch counts; a repeated compaction writes the same rows.
-        first = parts.where((F.col("_kind") == "snapshot") & (F.col("_n") == newest)).agg(F.min("part")).first()[0]
-        live = parts.where(((F.col("_kind") == "snapshot") & (F.col("part") == first))
-                           | ((F.col("_kind") == "batch") & (F.col("_n") > newest)))
-    return _reduce_days(live.select(*[c.split(" ")[0] for c in DAYS_SCHEMA.split(", ")]))
 
+def read_durations(spark: SparkSession, table: str) -> DataFrame:
+    """The durations table as of the last batch."""
+    return _subjects(_live(spark, table)).select(VISITOR, "time", "transaction", F.explode(F.from_json("devices", "array<string>")).alias("device"))
 
-def compact_session_days(spark: SparkSession, days_path: str) -> None:
-    """Fold the batches written since the last snapshot into a new snapshot of the day table.
 
-    Nothing is deleted: readers start from the newest snapshot and skip the
-    batches it already holds, so the many small batch folders stop being read.
-    """
-    parts = _parts(spark, days_path)
-    latest = parts.groupBy("_kind").agg(F.max("_n").alias("_n")).collect()
-    newest = {r["_kind"]: r["_n"] for r in latest}
-    upto = newest.get("batch")
-    if upto is None or (newest.get("snapshot") is not None and newest["snapshot"] >= upto):
-        return
-    _reduce_days(read_session_days(spark, days_path)).write.mode("errorifexists").parquet(
-        f"{days_path}/part=snapshot-{upto}-{uuid.uuid4().hex}")
+def compact_durations(spark: SparkSession, table: str) -> None:
+    """Fold all rows into a new snapshot if those written since the last one are as many as it holds."""
+    live = _live(spark, table)
+    sizes = {r.kind: (r["count"], r.n) for r in live.groupBy("kind").agg(F.count("*").alias("count"), F.max("n").alias("n")).collect()}
+    batches = sizes.get("batch", (0, 0))
+    if batches[0] and batches[0] >= sizes.get("snapshot", (0, 0))[0]:
+        _subjects(live).write.mode("errorifexists").parquet(f"{table}/part=snapshot-{batches[1]}-{uuid.uuid4().hex}")
 
 
-def conversion_durations_stream(spark: SparkSession, base: str, checkpoint: str | None = None,
-                                days_path: str | None = None) -> DataFrame:
+def conversion_durations_stream(spark: SparkSession, base: str, checkpoint: str | None = None, table: str | None = None) -> DataFrame:
     """The time-to-first-purchase table, maintained incrementally from the session shards under ``base``."""
     source = table_path(base, "ga_sessions")
     key = source_key(source)
-    checkpoint = checkpoint or work_dir(spark, "streams", "session_days", key, "checkpoint")
-    days_path = days_path or work_dir(spark, "streams", "session_days", key, "table")
-    update_session_days(spark, source, checkpoint, days_path)
-    compact_session_days(spark, days_path)
-    return cs.durations_from_days(read_session_days(spark, days_path), end="first")
+    checkpoint = checkpoint or work_dir(spark, "streams", "durations", key, "checkpoint")
+    table = table or work_dir(spark, "streams", "durations", key, "table")
+    update_durations(spark, source, checkpoint, table)
+    compact_durations(spark, table)
+    return read_durations(spark, table)

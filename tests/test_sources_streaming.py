@@ -52,14 +52,32 @@ def test_session_stream_restart_matches_batch(spark):
     batch = cs.duration_table(_shards(spark, folder))
     work = tempfile.mkdtemp(prefix="stream-")
     source = f"{folder}/ga_sessions*"
-    ss.update_session_days(spark, source, f"{work}/ck", f"{work}/days", files_per_batch=2, max_batches=2)
-    ss.compact_session_days(spark, f"{work}/days")
-    ss.update_session_days(spark, source, f"{work}/ck", f"{work}/days", files_per_batch=2)
-    ss.update_session_days(spark, source, f"{work}/ck", f"{work}/days", files_per_batch=2)
-    ss.compact_session_days(spark, f"{work}/days")
-    ss.compact_session_days(spark, f"{work}/days")
-    streamed = cs.durations_from_days(ss.read_session_days(spark, f"{work}/days"))
-    assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in batch.collect())
+    ss.update_durations(spark, source, f"{work}/ck", f"{work}/t", files_per_batch=2, max_batches=2)
+    ss.compact_durations(spark, f"{work}/t")
+    ss.update_durations(spark, source, f"{work}/ck", f"{work}/t", files_per_batch=2)
+    ss.update_durations(spark, source, f"{work}/ck", f"{work}/t", files_per_batch=2)
+    ss.compact_durations(spark, f"{work}/t")
+    ss.compact_durations(spark, f"{work}/t")
+    assert Counter(map(tuple, ss.read_durations(spark, f"{work}/t").collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_new_batch_writes_only_its_own_visitors(spark):
+    folder, work = tempfile.mkdtemp(prefix="shards-"), tempfile.mkdtemp(prefix="stream-")
+
+    def arrive(number, rows):
+        sessions_df(spark, rows).write.parquet(f"{folder}/ga_sessions_{number}.parquet")
+        ss.update_durations(spark, f"{folder}/ga_sessions*", f"{work}/ck", f"{work}/t")
+        parts = spark.read.schema(ss.SUBJECT + ", part STRING").parquet(f"{work}/t")
+        return {r.fullvisitorid for r in parts.where(F.col("part").startswith(f"batch-{number}-")).collect()}
+
+    bought = [hit(1, "t1", 5)]
+    first = [session("a", "20230105"), session("a", "20230105", "tablet"), session("b", "20230101"), session("c", "bad date")]
+    assert arrive(0, first) == {"a", "b"}
+    assert arrive(1, [session("b", "20230111", "mobile", bought), session("a", "20230105")]) == {"b"}  # the row of a is a repeat
+    ss.compact_durations(spark, f"{work}/t")
+    assert arrive(2, [session("b", "20230103", "tablet", bought), session("b", "20221231", None)]) == {"b"}  # late rows
+    found = Counter(map(tuple, ss.read_durations(spark, f"{work}/t").collect()))
+    assert found == Counter([("a", 0, 0, "desktop"), ("a", 0, 0, "tablet"), ("b", 3, 1, "tablet")])
 
 
 def test_exposure_stream_restart_counts_each_id_once(spark):
