@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from journeystats.functions.distributions import chi2_upper_tail, normal_two_sided
+from journeystats.operators.ordering import SpreadRows
+from journeystats.sources import cut_lineage
 
 Z95 = 1.959964  # two-sided 95% normal quantile used for all Wald bounds
 
@@ -88,6 +90,32 @@ def kaplan_meier(subjects: DataFrame, duration: str = "time", event: str = "tran
     return curve
 
 
+def fine_kaplan_meier(subjects: DataFrame, duration: str, event: str, by: Sequence[str]) -> DataFrame:
+    """As :func:`kaplan_meier` with its band, for times so fine that a segment may have millions of them.
+
+    Times are sorted over all tasks, and no task handles a whole segment. Segments must not be null.
+    """
+    by = list(by)
+    died = F.sum(F.when(F.col(event) == 1, 1).otherwise(0))
+    cells = cut_lineage(subjects.groupBy(*by, F.col(duration).cast("long").alias("time")).agg(F.count("*").alias("removed"), died.alias("observed")))
+    none = F.lit(0).cast("long")
+    starts = cells.groupBy(*by).agg(F.min("time").alias("first")).where("first > 0").select(*by, none.alias("time"), none.alias("removed"), none.alias("observed"))
+    spread = SpreadRows(cells.unionByName(starts), by, "time")
+    removed = spread.running(spread.rows, {"gone": (F.sum, F.col("removed"), 0)})
+    rows = removed.withColumn("at_risk", F.col("gone_all") - F.col("gone") + F.col("removed"))
+    d, n = F.col("observed").cast("double"), F.col("at_risk").cast("double")
+    # A time whose subjects all have the event makes the variance infinite from then on.
+    variance = F.when(d > 0, F.when(n > d, d / (n * (n - d))).otherwise(F.lit(float("inf")))).otherwise(0.0)
+    rows = spread.running(rows, {"survival": (F.product, 1.0 - d / n, 1.0), "variance": (F.sum, variance, 0.0)})
+    s = F.col("survival")
+    w = F.lit(Z95) * F.sqrt("variance") / F.abs(F.log(s))
+    bounded = (s > 0) & (s < 1) & (F.col("variance") < float("inf"))
+    return rows.select(
+        *by, "time", "at_risk", "observed", (F.col("removed") - F.col("observed")).alias("censored"), "survival",
+        F.when(bounded, F.pow(s, F.exp(w))).otherwise(s).alias("ci_lower"), F.when(bounded, F.pow(s, F.exp(-w))).otherwise(s).alias("ci_upper"),
+    )
+
+
 def survival_at(curve: DataFrame, horizons: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """The curve's value at each horizon: the survival of the largest curve time <= horizon."""
     spark = curve.sparkSession
@@ -187,6 +215,26 @@ def _comparable(t: np.ndarray, x: np.ndarray, d: np.ndarray) -> np.ndarray:
     return (onward & back)[g]
 
 
+def efron_terms(d, se, sx, s_, s1, s2, e_, e1, e2) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log partial likelihood, gradient and Hessian from sums at each time with events.
+
+    ``d`` events have linear predictors that add up to ``se`` and covariates to ``sx``. ``s`` and ``e`` are sums over the
+    risk set and over the events: of the weights, with the covariates and with their products.
+    """
+    # Efron: the l-th of d denominators is s - (l/d) e, l = 0..d-1, that is e/d times (d s/e - l).
+    logs, inverse, squares = _efron_sums(d * s_ / e_, d)
+    inverse, squares = inverse * d / e_, squares * (d / e_) ** 2
+    loglik = se.sum() - (logs + d * np.log(e_ / d)).sum()
+    mean = e1 / e_[:, None]  # each ratio of sums is the event set's mean and a rest over the denominator
+    rest = s1 - s_[:, None] * mean
+    grad = sx.sum(axis=0) - (d[:, None] * mean + inverse[:, None] * rest).sum(axis=0)
+    mean2 = e2 / e_[:, None, None]
+    cross = np.einsum("i,ij,ik->jk", inverse, mean, rest)
+    hess = np.einsum("i,ij,ik->jk", d, mean, mean) + cross + cross.T + np.einsum("i,ij,ik->jk", squares, rest, rest)
+    hess -= (d[:, None, None] * mean2 + inverse[:, None, None] * (s2 - s_[:, None, None] * mean2)).sum(axis=0)
+    return loglik, grad, hess
+
+
 class _EfronProblem:
     """Efron partial likelihood over (time, pattern) cells."""
 
@@ -202,7 +250,6 @@ class _EfronProblem:
         self.d_t = per_time_d
 
     def evaluate(self, beta: np.ndarray):
-        p = self.x.shape[1]
         eta = self.x @ beta
         w = np.exp(eta)
         start = self.bounds[:-1]
@@ -217,24 +264,8 @@ class _EfronProblem:
         se = np.add.reduceat(self.d * eta, start)
         # risk sets: cumulative over descending time
         s0, s1, s2 = np.cumsum(r0), np.cumsum(r1, axis=0), np.cumsum(r2, axis=0)
-        loglik, grad, hess = 0.0, np.zeros(p), np.zeros((p, p))
         idx = np.nonzero(self.event_times)[0]
-        loglik += se[idx].sum()
-        grad += sx[idx].sum(axis=0)
-        # Efron: the l-th of d denominators is s - (l/d) e, l = 0..d-1, that is e/d times (d s/e - l).
-        d = self.d_t[idx]
-        s_, e_ = s0[idx], e0[idx]
-        logs, inverse, squares = _efron_sums(d * s_ / e_, d)
-        inverse, squares = inverse * d / e_, squares * (d / e_) ** 2
-        loglik -= (logs + d * np.log(e_ / d)).sum()
-        mean = e1[idx] / e_[:, None]  # each ratio of sums is the event set's mean and a rest over the denominator
-        rest = s1[idx] - s_[:, None] * mean
-        grad -= (d[:, None] * mean + inverse[:, None] * rest).sum(axis=0)
-        mean2 = e2[idx] / e_[:, None, None]
-        hess -= (d[:, None, None] * mean2 + inverse[:, None, None] * (s2[idx] - s_[:, None, None] * mean2)).sum(axis=0)
-        cross = np.einsum("i,ij,ik->jk", inverse, mean, rest)
-        hess += np.einsum("i,ij,ik->jk", d, mean, mean) + cross + cross.T + np.einsum("i,ij,ik->jk", squares, rest, rest)
-        return loglik, grad, hess
+        return efron_terms(*(v[idx] for v in (self.d_t, se, sx, s0, s1, s2, e0, e1, e2)))
 
 
 def _newton(problem: _EfronProblem, p: int, max_iter: int = 200, tol: float = 1e-10):
