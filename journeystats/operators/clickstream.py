@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from journeystats.functions.dates import parse_yyyymmdd
 from journeystats.operators.ordering import weighted_positions
+from journeystats.sources.sinks import BROADCAST_BYTES, cut_lineage, takes_at_most
 
 VISITOR = "fullvisitorid"
 MILLION = 1_000_000.0
@@ -360,8 +361,13 @@ def bought_totals(history: DataFrame) -> DataFrame:
 
     The appearances are counted once by visitor, product and category, and both
     totals are sums over these counts, so no task holds more of a visitor than
-    the products they have seen. A null name has no total.
+    the products they have seen. A null name has no total. Visitors who never bought are left out before
+    anything is shuffled, unless even the buyers are too many to be sent to every executor.
     """
+    bought = F.exists("hits.transaction.transactionId", lambda t: t.isNotNull())
+    buyers = cut_lineage(history.where(bought).select(VISITOR).distinct())
+    if takes_at_most(buyers, BROADCAST_BYTES):
+        history = history.join(F.broadcast(buyers), VISITOR, "left_semi")
     parts = F.arrays_zip(F.col("hits.transaction.transactionId"), F.col("hits.product"))
     hits = history.select(VISITOR, F.col("totals.visits").alias("visits"), F.explode(parts).alias("h"))
     seen = hits.select(VISITOR, "visits", F.col("h.transactionId").isNotNull().alias("bought"), F.explode("h.product").alias("p"))

@@ -73,8 +73,7 @@ def features_csv_export(spark: SparkSession, base: str, path: str | None = None)
 
 def standardize_measures(spark: SparkSession, base: str) -> DataFrame:
     """The three purchase measures centred and scaled by their population standard deviation."""
-    features = purchase_features(spark, base)
-    z = fa.standardize(features, MEASURES, Z_COLUMNS)
+    z = fa.standardize(_checkpointed_features(spark, base), MEASURES, Z_COLUMNS)
     return z.select("ID_Transaction", "Product", "Product_Category", *MEASURES, *Z_COLUMNS)
 
 

@@ -104,45 +104,40 @@ def repeat_retention_durations(spark: SparkSession, base: str) -> DataFrame:
     return cs.duration_table(sessions(spark, base), end="last", min_transactions=2)
 
 
-# The conversion table as one SQL statement over the session view: every
-# visitor's first and last valid date, first purchase date, the devices of the
-# last date and of the purchasing sessions on the purchase date, joined back.
+# The conversion table as one SQL statement over the session view. Sessions are read once and reduced to a row for each
+# visitor, day and device; a buyer has a subject for each pair of devices of the last visit and of the purchase.
 CONVERSION_DURATIONS_SPARK_SQL = """
-WITH s AS (
-  SELECT fullvisitorid,
-         CASE WHEN date RLIKE '^[0-9]{8}$' THEN try_to_date(date, 'yyyyMMdd') END AS day,
-         device.deviceCategory AS device,
-         coalesce(exists(hits.transaction.transactionId, t -> t IS NOT NULL), false) AS bought
+WITH days AS (
+  SELECT fullvisitorid, CASE WHEN date RLIKE '^[0-9]{8}$' THEN try_to_date(date, 'yyyyMMdd') END AS day, device.deviceCategory AS device,
+         bool_or(coalesce(exists(hits.transaction.transactionId, t -> t IS NOT NULL), false)) AS bought
   FROM sessions
+  GROUP BY ALL
 ),
-valid AS (SELECT * FROM s WHERE day IS NOT NULL),
-visit AS (SELECT fullvisitorid, min(day) AS first_visit, max(day) AS last_visit FROM valid GROUP BY fullvisitorid),
-purchase AS (SELECT fullvisitorid, min(day) AS event_day FROM valid WHERE bought GROUP BY fullvisitorid),
-last_device AS (
-  SELECT DISTINCT v.fullvisitorid, s.device
-  FROM valid s JOIN visit v ON s.fullvisitorid = v.fullvisitorid AND s.day = v.last_visit
+marked AS (
+  SELECT *, min(day) OVER visitor AS first_visit, max(day) OVER visitor AS last_visit, min(if(bought, day, NULL)) OVER visitor AS event_day
+  FROM days
+  WHERE day IS NOT NULL
+  WINDOW visitor AS (PARTITION BY fullvisitorid)
 ),
-event_device AS (
-  SELECT DISTINCT p.fullvisitorid, s.device
-  FROM valid s JOIN purchase p ON s.fullvisitorid = p.fullvisitorid AND s.day = p.event_day
-  WHERE s.bought
+subjects AS (
+  SELECT fullvisitorid, first_visit, last_visit, event_day,
+         collect_list(struct(device)) FILTER (WHERE day = last_visit) AS last_devices,
+         collect_list(struct(device)) FILTER (WHERE day = event_day AND bought) AS event_devices
+  FROM marked
+  GROUP BY fullvisitorid, first_visit, last_visit, event_day
 )
-SELECT v.fullvisitorid,
-       CAST(datediff(coalesce(p.event_day, v.last_visit), v.first_visit) AS BIGINT) AS time,
-       CAST(p.event_day IS NOT NULL AS INT) AS transaction,
-       coalesce(e.device, l.device) AS device
-FROM visit v
-LEFT JOIN purchase p ON v.fullvisitorid = p.fullvisitorid
-LEFT JOIN last_device l ON v.fullvisitorid = l.fullvisitorid
-LEFT JOIN event_device e ON v.fullvisitorid = e.fullvisitorid
+SELECT fullvisitorid,
+       CAST(datediff(coalesce(event_day, last_visit), first_visit) AS BIGINT) AS time,
+       CAST(event_day IS NOT NULL AS INT) AS transaction,
+       explode(if(event_day IS NULL, last_devices.device,
+                  flatten(transform(last_devices, l -> transform(event_devices, e -> coalesce(e.device, l.device)))))) AS device
+FROM subjects
 """
 
 
 def conversion_durations_sql(spark: SparkSession, base: str) -> DataFrame:
     """The conversion table from a Spark SQL statement, for teams that maintain the query as SQL.
 
-    It returns the same rows as :func:`conversion_durations`; that DataFrame
-    version reduces the sessions once and needs no self-joins, so it is the
-    one the other jobs use.
+    It returns the same rows as :func:`conversion_durations`.
     """
     return sql_table(spark, CONVERSION_DURATIONS_SPARK_SQL, {"sessions": sessions(spark, base)})

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections import Counter
 
 from journeystats.operators import clickstream as cs
 from journeystats.plans.countries import summarize_countries
+from journeystats.plans.sessions import CONVERSION_DURATIONS_SPARK_SQL
+from journeystats.sources import sql_table
 from tests.conftest import hit, product, session, sessions_df
 
 
@@ -130,3 +133,22 @@ def test_sales_without_a_country_are_kept(spark):
     sale = [hit(1, "T1", 5_000_000, [product("A", "B", qty=2)])]
     row = summarize_countries(sessions_df(spark, [session("1", "20230301", hits=sale, country=None)])).first()
     assert (row["country"], row["visitors"], row["products_baught"], row["CA"]) == (None, 1, 2, 5.0)
+
+
+def test_sessions_are_read_once_by_the_sql_statement(spark):
+    df = sessions_df(spark, [session("a", "20230101", None, [hit(1, "t1")]), session("a", "20230105", "mobile"), session("a", "20230105", "tablet"), session("b", "bad")])
+    found = sql_table(spark, CONVERSION_DURATIONS_SPARK_SQL, {"sessions": df})
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, cs.duration_table(df).collect())) == Counter([("a", 0, 1, "mobile"), ("a", 0, 1, "tablet")])
+    folder = tempfile.mkdtemp(prefix="once-")
+    df.write.parquet(f"{folder}/s")
+    found = sql_table(spark, CONVERSION_DURATIONS_SPARK_SQL, {"sessions": spark.read.parquet(f"{folder}/s")})
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_visit_totals_leave_out_visitors_who_never_bought(spark):
+    seen = [hit(1, None, None, [product("p", "c")])]
+    df = sessions_df(spark, [session("a", "20230101", hits=[hit(1, "t1", 5, [product("p", "c")])]), session("a", "20230102", hits=seen), session("b", "20230102", hits=seen)])
+    totals = cs.bought_totals(df)
+    assert [tuple(r) for r in totals.collect()] == [("a", "p", "c", 2, 2)]
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and plan.index("LeftSemi") > plan.index("Aggregate")
