@@ -9,6 +9,7 @@ those that fit. When none fits, one is cut to fill the sequence up.
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -37,12 +38,23 @@ class Encoder:
     #: How texts are cut before byte pairs are merged.
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+    #: Runs of white space too long for the pattern's search; all but their last character are always one part.
+    LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
     def __init__(self, ranks: bytes):
         tokens = {base64.b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=tokens, special_tokens={"<|endoftext|>": len(tokens)})
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=tokens, special_tokens={})
 
     def __call__(self, text: str) -> bytes:
-        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+        ids, start = array("I"), 0
+        for run in self.LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids.extend(self.encoding.encode(text[start:run.start()], allowed_special="all"))
+            ids.extend(self.spaces.encode(text[run.start():end]))
+            start = end
+        ids.extend(self.encoding.encode(text[start:], allowed_special="all"))
+        return ids.tobytes()
 
 
 def place(examples: Iterable[tuple[int, int]], limits: Limits) -> Iterator[list[tuple[int, int, int]]]:

@@ -57,7 +57,7 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def packed(docs: DataFrame) -> DataFrame:
     """Pieces of packed sequences without their ids: lengths and a CRC-32 instead."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = pack_documents(docs, vocabulary, end_id=1, limits=Limits(tokens=2048, segments=512, loss_tokens=2048))
+    pieces = pack_documents(docs, vocabulary, end_id=1, limits=Limits(tokens=2048, segments=2048, loss_tokens=2048))
     return pieces.select(
         "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("length"), F.crc32("tokens").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",

@@ -300,3 +300,21 @@ def test_empty_tables(no_docs, spark):
         chat.recover_roles(spark.createDataFrame([], "conv_id int, turn int, role string, text string")),
     ]
     assert all(r.isEmpty() for r in results)
+
+
+def test_encoder_takes_very_long_white_space():
+    """A run of five million spaces, and shorter ones that the other library can still encode."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encode = packing.Encoder(file.read())
+    for text in ("ab" + " " * 12_001 + "cd", "ab " + " \n" * 12_000, "a" + "  \n" * 9000 + "!b" + "\t" * 10_000 + "'s", "　" * 10_500 + "7"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encode("x" + " " * 5_000_000 + "y")) > 0
+
+
+def test_tiny_documents_fill_whole_sequences(spark):
+    from journeystats.llm.queries import packed
+
+    docs = spark.createDataFrame([(i, "a b") for i in range(5000)], "doc_id long, text string").coalesce(1)
+    sums = [r[0] for r in packed(docs).groupBy("sequence_id").agg(F.sum("length")).collect()]
+    assert all(n == 2048 or n & (n - 1) == 0 for n in sums)
