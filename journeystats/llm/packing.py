@@ -63,11 +63,11 @@ def place(examples: Iterable[tuple[int, int]], limits: Limits) -> Iterator[list[
     Every token lies in exactly one piece. The last tokens, too few for a full sequence,
     make sequences whose lengths are powers of two, which need no padding.
     """
-    number, start, end, silent = (np.zeros(POOL, np.int64) for _ in range(4))
+    number, start, end, silent = (np.zeros(max(POOL, limits.tokens), np.int64) for _ in range(4))
     most = np.array(limits, float)
     examples, count, more = enumerate(examples), 0, True
     while more or count:
-        while more and count < POOL:
+        while more and (count < POOL or (end[:count] - start[:count]).sum() < limits.tokens):
             if (item := next(examples, None)) is None:
                 more = False
             elif item[1][0]:

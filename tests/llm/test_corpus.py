@@ -216,6 +216,22 @@ def test_common_blocks_of_main_text_stay_on_large_hosts(spark):
     assert found[3] == "Dish number 3 is a long one\n\nSalt\n\nSpice 3" and found[30] == "Dish number 30 is a long one"
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    story = "<article><p>Story</p><div class='share-price'>Price 5</div><div class='share-buttons'>Send</div></article>"
+    for names in ("page has-sidebar", "no-sidebar", "sidebar"):
+        assert html_text.main_text(f"<div class='{names}'>{story}</div><div class='site-footer'>F</div>") == "Story\n\nPrice 5"
+    assert html_text.main_text(f"<div class='related'><article>Other</article></div>{story}") == "Story\n\nPrice 5"
+
+
+def test_box_repeated_inside_articles_is_template(spark):
+    """Removed from marked articles, too; an article that many pages copy stays whole."""
+    box = "<div class='x'>Members save ten percent</div>"
+    pages = [(i, "http://h.example/a", f"<article><p>Story {i}</p>{box}<p>Its end {i}</p></article>") for i in range(40)]
+    pages += [(100 + i, "http://copy.example/a", "<article><p>One text</p></article>") for i in range(40)]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert found[3] == "Story 3\n\nIts end 3" and found[103] == "One text"
+
+
 def test_template_is_found_beside_a_long_notice(spark):
     notice = "All prices include tax and are valid while stocks last, see our terms"
     pages = [(i, "http://h.example/a", f"<div>Start Shop Basket</div><p>Mug {i}</p><div>{notice}</div>") for i in range(12)]
@@ -238,6 +254,9 @@ def test_roles_are_recovered(spark, monkeypatch):
         found = {(r.conv_id, r.turn): r.role for r in chat.recover_roles(messages).collect()}
         assert all(found[c, t] == truth for c, t, _, _, truth in rows)
     transcript = "System: be brief\nUser: hi\nhow are you?\nAssistant: fine\n### Human\nok"
+    said = "It printed:\nuser: root\nAnswer: yes"
+    given = spark.createDataFrame([(1, 0, "user", "Assistant: hello?"), (1, 1, "Assistant", said), (1, 2, "user", "ok")], "conv_id int, turn int, role string, text string")
+    assert [(r.role, r.content) for r in sorted(chat.recover_roles(given).collect(), key=lambda r: r.turn)] == [("user", "Assistant: hello?"), ("assistant", said), ("user", "ok")]
     odd = spark.createDataFrame([(1, 0, None, transcript), (None, None, None, None), (2, None, "USER", "")], "conv_id int, turn int, role string, text string")
     found = sorted((r.conv_id or 0, r.piece, r.role, r.content) for r in chat.recover_roles(odd).collect())
     assert found[1:5] == [(1, 0, "system", "be brief"), (1, 1, "user", "hi\nhow are you?"), (1, 2, "assistant", "fine"), (1, 3, "user", "ok")]
@@ -315,6 +334,6 @@ def test_encoder_takes_very_long_white_space():
 def test_tiny_documents_fill_whole_sequences(spark):
     from journeystats.llm.queries import packed
 
-    docs = spark.createDataFrame([(i, "a b") for i in range(5000)], "doc_id long, text string").coalesce(1)
-    sums = [r[0] for r in packed(docs).groupBy("sequence_id").agg(F.sum("length")).collect()]
-    assert all(n == 2048 or n & (n - 1) == 0 for n in sums)
+    docs = spark.createDataFrame([(i, "a b" if i % 9 == 0 else None) for i in range(9000)], "doc_id long, text string").coalesce(1)
+    sums = [r[1] for r in packed(docs).groupBy("sequence_id").agg(F.sum("length")).collect()]
+    assert all((n & (n - 1)) == 0 for n in sums) and sums.count(2048) >= 5
