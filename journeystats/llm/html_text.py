@@ -1,6 +1,6 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
-Every element outside the article is hashed with all it contains. Spark counts on how many
+Every element is hashed with all it contains. Spark counts on how many
 different pages of a host each such subtree occurs, and those that recur on most of
 them are deleted, along with elements that are navigation, advertising and the like by
 their tag or name.
@@ -42,9 +42,20 @@ NAMES = frozenset(
     "recommended share sharing social subscribe newsletter signup login search widget pagination pager footer copyright contentinfo "
     "complementary masthead toolbar".split()
 )
+#: Words that say nothing about what an element holds, only how it is laid out.
+LAYOUT = frozenset("site page main top bottom left right container wrapper wrap inner outer box bar list item section block area links buttons icons panel group slot unit".split())
 CLOSED_BY = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 
 
+def telling(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role names something other than main text.
+
+    All words of one name must agree: ``cookie-banner`` and ``site-footer`` do, ``has-sidebar`` and ``share-price`` do not.
+    """
+    names = [set(re.split(r"[^a-z]+", name)) - {""} for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()]
+    return any(name <= NAMES | LAYOUT and name & NAMES for name in names)
+
+
 class Element:
     """An element with its content in order; ``digest`` covers the whole subtree once the element is closed."""
 
@@ -91,9 +102,9 @@ class Page(HTMLParser):
             self._leave(depth)
         if tag in CLOSED_BY and (depth := self._inside({"dt", "dd"} if tag in ("dt", "dd") else {"td", "th"} if tag in ("td", "th") else {tag}, CLOSED_BY[tag])):
             self._leave(depth)
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
+        named = telling(attrs)
         hidden = any(k == "hidden" for k, _ in attrs)
-        element = Element(tag, tag in NEVER or tag not in ("body", "main", "article") and (hidden or not NAMES.isdisjoint(names)) or tag == "article" and "comment" in names)
+        element = Element(tag, tag in NEVER or tag not in ("body", "main", "article") and (hidden or named) or tag == "article" and any("comment" in (v or "").lower() for k, v in attrs if k == "class"))
         self.open[-1].content.append(element)
         self.open.append(element)
 
@@ -131,41 +142,43 @@ def blocks(page: Page, start: list[Element], template: frozenset[int] = frozense
 
 
 def articles(page: Page) -> list[Element]:
-    """The outermost ``article`` elements with text, or else ``main`` ones; none if the page marks no content."""
-    for tag in ("article", "main"):
-        found, waiting = [], [page.root]
-        while waiting:
-            element = waiting.pop()
-            if element.tag == tag and not element.junk:
-                found.append(element)
-            elif not element.junk:
-                waiting += [c for c in reversed(element.content) if isinstance(c, Element)]
-        if found and blocks(page, found, outside=False):
-            return found
+    """The outermost ``article`` elements with text, or else ``main`` ones; none if the page marks no content.
+
+    Only if all of them stand in elements with telling names, such a name does not count.
+    """
+    for trusted in (True, False):
+        for tag in ("article", "main"):
+            found, waiting = [], [page.root]
+            while waiting:
+                element = waiting.pop()
+                if element.tag == tag and not element.junk:
+                    found.append(element)
+                elif not element.junk or not trusted and element.tag not in NEVER:
+                    waiting += [c for c in reversed(element.content) if isinstance(c, Element)]
+            if found and blocks(page, found, outside=False):
+                return found
     return []
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
-    """The main text of a page: its article, or all that is left without junk and ``template`` subtrees."""
+    """The main text of a page: its article, or all that is left without junk, and without ``template`` subtrees in both."""
     page = Page(html)
     found = articles(page)
-    return "\n\n".join(blocks(page, found, outside=False) if found else blocks(page, [page.root], template))
+    return "\n\n".join(blocks(page, found or [page.root], template - {a.digest for a in found}, outside=not found))
 
 
-def outer_subtrees(html: str) -> tuple[int, list[int]]:
+def subtrees_of(html: str) -> tuple[int, list[int]]:
     """A digest of the page's text, and those of the subtrees that may belong to the site's template.
 
-    The text is the article's, or all text outside junk if the page marks none. Subtrees inside the article
-    or inside junk are not among those returned: the one is kept and the other left out anyway.
+    The text is the article's, or all text outside junk if the page marks none. Only subtrees of that text are
+    returned, since the rest is left out anyway. The article itself is never template.
     """
     page = Page(html)
     kept = articles(page)
-    lines = blocks(page, kept, outside=False) if kept else blocks(page, [page.root])
-    text = xxhash.xxh64_intdigest("\n".join(lines).encode("utf-8", "surrogatepass"))
-    found, waiting = set(), [page.root]
+    text = xxhash.xxh64_intdigest("\n".join(blocks(page, kept or [page.root], outside=not kept)).encode("utf-8", "surrogatepass"))
+    found, waiting = set(), kept or [page.root]
     while waiting:
-        element = waiting.pop()
-        inner = [c for c in element.content if isinstance(c, Element) and not c.junk and all(c is not k for k in kept)]
+        inner = [c for c in waiting.pop().content if isinstance(c, Element) and not c.junk]
         found.update(c.digest for c in inner if c.tag not in INLINE and c.tag != "body" and c.content)
         waiting += inner
     return text, sorted(found)
@@ -187,7 +200,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         for batch in batches:
             columns: list[list] = [[], [], [], []]
             for key, site, html in zip(batch["row_key"], batch["host"], batch["html"], strict=True):
-                text, found = outer_subtrees(html.as_py() or "")
+                text, found = subtrees_of(html.as_py() or "")
                 for column, value in zip(columns, (key.as_py(), site.as_py(), text - (1 << 63)), strict=False):
                     column += [value] * (len(found) + 1)
                 columns[3] += [None, *(x - (1 << 63) for x in found)]  # null stands for the page itself
