@@ -37,25 +37,26 @@ def _marker(names: str, anchor: str) -> str:
 
 
 def pieces(messages: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """Messages cut at lines that name a speaker, with the features of :data:`LEVELS`.
+    """Messages without a role cut at lines that name a speaker, with the features of :data:`LEVELS`.
 
-    ``known`` is the index of the given role, or null. A null text is one empty piece.
+    ``known`` is the index of the given role, or null. A message with a known role is one piece and keeps its words. A null text is one empty piece.
     Rows without a conversation are one conversation, rows without a turn come first in theirs.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     any_name = "|".join(SPEAKERS.values())
     cuts = F.filter(F.split(F.regexp_replace(text, _marker(any_name, "^"), "\u0001$0"), "\u0001"), lambda x: F.trim(x) != "")
+    role = F.array_position(F.array(*map(F.lit, ROLES)), F.lower(F.trim(F.col(role_col)))) - 1
+    known = F.when(role >= 0, role).cast("int")
     rows = messages.select(
-        F.col(id_col).alias("conv_id"), F.col(turn_col).alias("turn"), F.lower(F.trim(F.col(role_col))).alias("given"),
-        F.posexplode(F.when(F.size(cuts) > 0, cuts).otherwise(F.array(F.lit("")))).alias("piece", "raw"),
+        F.col(id_col).alias("conv_id"), F.col(turn_col).alias("turn"), known.alias("known"),
+        F.posexplode(F.when(known.isNotNull(), F.array(text)).when(F.size(cuts) > 0, cuts).otherwise(F.array(F.lit("")))).alias("piece", "raw"),
     )
     marker: Column = F.lit(0)
     for number, names in enumerate(SPEAKERS.values(), 1):
         marker = F.when(F.col("raw").rlike(_marker(names, r"\A")), number).otherwise(marker)
-    content = F.regexp_replace("raw", _marker(any_name, r"\A"), "")
-    known = F.when(F.col("piece") == 0, F.array_position(F.array(*map(F.lit, ROLES)), F.col("given")) - 1)
+    content = F.when(F.col("known").isNotNull(), F.col("raw")).otherwise(F.regexp_replace("raw", _marker(any_name, r"\A"), ""))
     rows = rows.select(
-        "conv_id", "turn", "piece", F.regexp_replace(content, r"\A\s+|\s+\z", "").alias("content"), marker.alias("marker"), F.when(known >= 0, known).cast("int").alias("known"),
+        "conv_id", "turn", "piece", F.regexp_replace(content, r"\A\s+|\s+\z", "").alias("content"), marker.alias("marker"), "known",
     )
     size = F.length("content")
     return rows.withColumns({
