@@ -164,6 +164,60 @@ def test_quality_statistics_and_outliers(spark, odd_docs):
     assert len(judged) == len(rows)
 
 
+def test_scatter_matches_a_search_from_many_halves(spark):
+    """The estimate ignores a fifth of junk, and no half found from 50 random starts lies closer together."""
+    rng = np.random.default_rng(4)
+    mix = np.array([[1.0, 0, 0, 0], [0.5, 0.3, 0, 0], [0.2, 0.1, 2.0, 0], [0, 0, 0.3, 0.5]])
+    groups = {"a": rng.normal(size=(400, 4)) @ mix.T, "b": 5 + rng.normal(size=(300, 4))}
+    groups["a"][:80] += 30
+    rows = [("all", name, *map(float, x)) for name, xs in groups.items() for x in xs]
+    names = quality.STATISTICS
+    table = spark.createDataFrame(rows, ["corpus", "lang", *names])
+    prior = quality._quartile_scatter(table, ["corpus"], names)
+    start = prior.first()
+    lower = np.tril_indices(4)
+
+    def full(triangle):
+        out = np.zeros((4, 4))
+        out[lower] = triangle
+        return out + np.tril(out, -1).T
+
+    for found in quality.robust_scatter(table, ["corpus", "lang"], names, prior).collect():
+        xs = groups[found.lang]
+        own = len(xs) / (len(xs) + quality.PRIOR_DOCUMENTS)
+        best = (np.inf, None, None)
+        for _ in range(50):
+            near, last = xs[rng.permutation(len(xs))[: len(xs) // 2]], np.inf
+            while True:
+                centre = near.mean(0)
+                scatter = own * quality.HALF_FACTOR * np.cov(near.T, bias=True) + (1 - own) * full(start.scatter)
+                volume = np.linalg.slogdet(scatter)[1]
+                if volume > last - 1e-9:
+                    break
+                last = volume
+                distance = np.einsum("ij,jk,ik->i", xs - centre, np.linalg.inv(scatter), xs - centre)
+                near = xs[np.argsort(distance)[: len(xs) // 2]]
+            best = min(best, (volume, centre, scatter), key=lambda x: x[0])
+        assert np.linalg.slogdet(full(found.scatter))[1] < best[0] + 0.05
+        spread = np.sqrt(np.diag(best[2]))
+        assert np.allclose(found.centre / spread, (own * best[1] + (1 - own) * np.array(start.centre)) / spread, atol=0.2)
+        assert np.allclose(full(found.scatter) / np.outer(spread, spread), best[2] / np.outer(spread, spread), atol=0.2)
+
+
+def test_each_source_sets_its_own_norm(spark):
+    """Texts full of signs are usual in one source and outliers in the other, though the rules and limits are the same."""
+    rng = random.Random(12)
+
+    def rows(first, n, source, signs):
+        return [(first + i, " ".join(w + "+=" * (rng.random() < signs) for w in words(rng, rng.randint(200, 400), 3000).split()), "en", source, "x", 1) for i in range(n)]
+
+    docs = rows(0, 300, "prose", 0.05) + rows(1000, 300, "code", 0.8) + rows(2000, 15, "prose", 0.8) + rows(3000, 15, "code", 0.05)
+    docs += [(4000 + i, docs[0][1], "en", "prose", "x", 1) for i in range(900)]  # many copies of one text do not become the norm
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert np.mean([kept[d[0]] for d in docs if d[0] < 2000]) > 0.97
+    assert not any(kept[i] for i in (*range(2000, 2015), *range(3000, 3015)))
+
+
 def test_archives_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK_BYTES", 1000)
     pages = [(1, "http://a.example/x y", "é" * 3000), (2, None, None), (3, "http://b.example/", ""), (4, "u", "same"), (9, "u", "same"), (9, "u", "same")]
