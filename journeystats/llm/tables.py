@@ -42,8 +42,6 @@ def apply_decisions(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id
         .where("n_kept < n").select("row_key", (F.col("n_kept") > 0).alias("repeated")),
         "changed-rows",
     )
-    # The texts are always dealt out by key: the changed rows grow with the corpus and cannot be sent to every executor.
-    changed = changed.hint("merge")
     marked = docs.withColumn("__row_key", row_key(id_col, text_col))
     rest = marked.join(changed, F.col("__row_key") == changed["row_key"], "left_anti")
     repeats = changed.where("repeated")
