@@ -85,7 +85,8 @@ def mix_sources(
     )
     fills = (F.col("hash") > F.col("first_at")) & (F.col("size") <= F.col("gap")) & (F.col("hash") < F.coalesce("second_at", F.lit(1 << 62)))
     once_more = F.coalesce((F.col("hash") < F.col("first_at")) | fills, F.lit(False)).cast("long")
-    copies = (F.col("rounds") + once_more).alias("copies")
+    # Documents without words fit into any budget, even that of a source that is taken in full.
+    copies = F.least(F.col("rounds") + once_more, F.lit(max_repeats).cast("long")).alias("copies")
     return rows.join(limits, "source_key").select(
         "doc_id", "source", "size", "source_size", "target", copies, (F.col("size") * copies).alias("taken"), "row_key"
     )

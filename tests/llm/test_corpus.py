@@ -118,6 +118,13 @@ def test_mixture_hits_its_targets(odd_docs, spark):
     assert mix_sources(docs, cycled_weights(docs, (3, 1, 2)), 1.5).count() == len(rows)
 
 
+def test_documents_without_words_are_not_repeated_more_often(spark):
+    docs = spark.createDataFrame([(i, "" if i % 2 else "one two three", "en", "small" if i < 40 else "large", "x", 1) for i in range(400)], SCHEMA)
+    weights = spark.createDataFrame([("small", 9.0), ("large", 1.0)], "source string, weight double")
+    copies = mix_sources(docs, weights, budget=1.5, max_repeats=2).where("source = 'small'").toPandas()["copies"]
+    assert set(copies) == {2}
+
+
 def test_encoder_equals_the_tokenizer():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
