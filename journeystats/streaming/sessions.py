@@ -1,9 +1,9 @@
 """Keep the time-to-first-purchase table current as session shards arrive.
 
-A stateful operator keeps a few values for every visitor: the first and last visit and the first purchase, and
-the devices of those days. New rows change only the state of their own visitors, whose rows of the table are then
-written anew. Since the state is made of earliest and latest days, repeats, restated copies and late shards
-change nothing, in whatever order they come.
+The stream's state holds each visitor's different days, with the device and whether something was bought. Rows that
+it already holds go no further, so repeats and restated copies change nothing. New ones update the days of their own
+visitors, whose rows of the table are then written anew, in whatever order the shards come. All of this is Spark's own
+streaming deduplication and aggregation: a visitor costs no call into Python.
 
 Each micro-batch appends the changed visitors in a new folder, named by batch and attempt; nothing is ever
 overwritten. For each visitor the newest batch counts. A batch replayed after a restart writes the same rows
@@ -13,57 +13,38 @@ rewritten only when the table has doubled.
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from journeystats.functions.dates import parse_yyyymmdd
 from journeystats.operators.clickstream import VISITOR
 from journeystats.sources import SESSIONS_SCHEMA, source_key, table_path, work_dir
 from journeystats.streaming.state import with_rocksdb
 
-STATE = "first INT, last INT, last_devices STRING, bought INT, bought_devices STRING"  # days since 1970; devices as JSON lists
-SUBJECT = f"{VISITOR} STRING, time BIGINT, transaction INT, devices STRING"  # devices as a JSON list, as in the state
-
-
-def _distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated rows are dropped before the shuffle, so a visitor with millions of sessions sends a few."""
-    for rows in batches:
-        yield rows.drop_duplicates()
-
-
-def _with(held: tuple[int | None, list], day: int, device: str | None, latest: bool) -> tuple[int, list]:
-    """The earliest or latest day so far and the devices used on it, after one more."""
-    best, devices = held
-    if best is None or (day != best and (day > best) == latest):
-        return day, [device]
-    if day == best and device not in devices:
-        return day, sorted([*devices, device], key=lambda d: (d is not None, d))
-    return held
-
-
-def update_visitor(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a visitor's new days; yields the visitor's subject if they change it."""
-    before = tuple(state.get) if state.exists else (None, None, "[]", None, "[]")
-    first, last, purchase = before[0], (before[1], json.loads(before[2])), (before[3], json.loads(before[4]))
-    for rows in batches:
-        for day, device, bought in zip(rows["day"].tolist(), rows["device"].tolist(), rows["bought"].tolist(), strict=True):
-            first = day if first is None else min(first, day)
-            last = _with(last, day, device, latest=True)
-            if bought:
-                purchase = _with(purchase, day, device, latest=False)
-    after = (first, last[0], json.dumps(last[1]), purchase[0], json.dumps(purchase[1]))
-    if after == before:
-        return
-    state.update(after)
-    event = purchase[0] is not None
-    devices = purchase[1] * len(last[1]) if event else last[1]  # a buyer has a row for each pair of devices of both days
-    yield pd.DataFrame({VISITOR: [key[0]], "time": [(purchase if event else last)[0] - first], "transaction": [int(event)], "devices": [json.dumps(devices)]})
+SUBJECT = f"{VISITOR} STRING, time BIGINT, transaction INT, devices ARRAY<STRING>"  # one device for each row of the visitor
+
+
+def visitor_subjects(days: DataFrame) -> DataFrame:
+    """One subject per visitor from the visitor's different ``day``, ``device`` and ``bought``."""
+    held = days.groupBy(VISITOR).agg(
+        F.min("day").alias("first"), F.max("day").alias("last"), F.min(F.when(F.col("bought"), F.col("day"))).alias("purchase"),
+        F.collect_list(F.struct("day", "device", "bought")).alias("days"),
+    )
+
+    def devices(those):
+        return F.array_distinct(F.transform(F.filter("days", those), lambda d: d["device"]))
+
+    on_last = devices(lambda d: d["day"] == F.col("last"))
+    on_purchase = devices(lambda d: d["bought"] & (d["day"] == F.col("purchase")))
+    # A buyer has a row for each pair of devices of both days.
+    pairs = F.flatten(F.transform(on_last, lambda last: F.transform(on_purchase, lambda bought: F.coalesce(bought, last))))
+    event = F.col("purchase").isNotNull()
+    return held.select(
+        VISITOR, (F.coalesce("purchase", "last") - F.col("first")).cast("long").alias("time"), event.cast("int").alias("transaction"),
+        F.when(event, pairs).otherwise(on_last).alias("devices"),
+    )
 
 
 def update_durations(spark: SparkSession, source: str, checkpoint: str, table: str,
@@ -80,7 +61,7 @@ def update_durations(spark: SparkSession, source: str, checkpoint: str, table: s
     day = F.unix_date(parse_yyyymmdd("date"))
     bought = F.coalesce(F.exists("hits.transaction.transactionId", lambda t: t.isNotNull()), F.lit(False))
     days = reader.parquet(source).select(VISITOR, day.alias("day"), F.col("device.deviceCategory").alias("device"), bought.alias("bought")).where("day is not null")
-    subjects = days.mapInPandas(_distinct, days.schema).groupBy(VISITOR).applyInPandasWithState(update_visitor, SUBJECT, STATE, "update", "NoTimeout")
+    subjects = visitor_subjects(days.dropDuplicates())
     done = {"n": 0}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -115,24 +96,26 @@ def _subjects(live: DataFrame) -> DataFrame:
 
 def read_durations(spark: SparkSession, table: str) -> DataFrame:
     """The durations table as of the last batch."""
-    return _subjects(_live(spark, table)).select(VISITOR, "time", "transaction", F.explode(F.from_json("devices", "array<string>")).alias("device"))
+    return _subjects(_live(spark, table)).select(VISITOR, "time", "transaction", F.explode("devices").alias("device"))
 
 
 def compact_durations(spark: SparkSession, table: str) -> None:
     """Fold all rows into a new snapshot if those written since the last one are as many as it holds."""
     live = _live(spark, table)
-    sizes = {r.kind: (r["count"], r.n) for r in live.groupBy("kind").agg(F.count("*").alias("count"), F.max("n").alias("n")).collect()}
-    batches = sizes.get("batch", (0, 0))
-    if batches[0] and batches[0] >= sizes.get("snapshot", (0, 0))[0]:
-        _subjects(live).write.mode("errorifexists").parquet(f"{table}/part=snapshot-{batches[1]}-{uuid.uuid4().hex}")
+    parts = live.groupBy("kind", "n", "part").count().collect()
+    if len(parts) < 2:  # a single part holds each visitor once
+        return
+    written = sum(p["count"] for p in parts if p.kind == "batch")
+    if written >= sum(p["count"] for p in parts if p.kind == "snapshot"):
+        _subjects(live).write.mode("errorifexists").parquet(f"{table}/part=snapshot-{max(p.n for p in parts)}-{uuid.uuid4().hex}")
 
 
 def conversion_durations_stream(spark: SparkSession, base: str, checkpoint: str | None = None, table: str | None = None) -> DataFrame:
     """The time-to-first-purchase table, maintained incrementally from the session shards under ``base``."""
     source = table_path(base, "ga_sessions")
     key = source_key(source)
-    checkpoint = checkpoint or work_dir(spark, "streams", "durations", key, "checkpoint")
-    table = table or work_dir(spark, "streams", "durations", key, "table")
+    checkpoint = checkpoint or work_dir(spark, "streams", "visitor-durations", key, "checkpoint")
+    table = table or work_dir(spark, "streams", "visitor-durations", key, "table")
     update_durations(spark, source, checkpoint, table)
     compact_durations(spark, table)
     return read_durations(spark, table)

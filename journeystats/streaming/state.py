@@ -9,4 +9,6 @@ def with_rocksdb(spark: SparkSession) -> SparkSession:
     """A session whose streaming queries keep their state in RocksDB, outside the executors' heaps; ``spark`` stays as it is."""
     own = spark.newSession()
     own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # A batch then stores its changes alone; whole copies of the state are stored now and then, beside the batches.
+    own.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     return own

@@ -80,6 +80,23 @@ def test_new_batch_writes_only_its_own_visitors(spark):
     assert found == Counter([("a", 0, 0, "desktop"), ("a", 0, 0, "tablet"), ("b", 3, 1, "tablet")])
 
 
+def test_purchase_without_device_takes_those_of_the_last_visit(spark):
+    folder, work = tempfile.mkdtemp(prefix="shards-"), tempfile.mkdtemp(prefix="stream-")
+    rows = [session("a", "20230101", None, [hit(1, "t1", 5)]), session("a", "20230104", "mobile"), session("a", "20230104", "tablet")]
+    sessions_df(spark, rows).write.parquet(f"{folder}/ga_sessions_0.parquet")
+    ss.update_durations(spark, f"{folder}/ga_sessions*", f"{work}/ck", f"{work}/t")
+    assert Counter(map(tuple, ss.read_durations(spark, f"{work}/t").collect())) == Counter([("a", 0, 1, "mobile"), ("a", 0, 1, "tablet")])
+
+
+def test_visitors_are_updated_without_python(spark, capsys):
+    days = spark.createDataFrame([("a", 3, "mobile", False), ("a", 5, "tablet", True)], "fullvisitorid string, day int, device string, bought boolean")
+    subjects = ss.visitor_subjects(days.dropDuplicates())
+    assert [tuple(r) for r in subjects.collect()] == [("a", 2, 1, ["tablet"])]
+    subjects.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and not any(step in plan for step in ("Python", "Pandas", "Arrow"))
+
+
 def test_exposure_stream_restart_counts_each_id_once(spark):
     folder = tempfile.mkdtemp(prefix="log-")
     rows = [
