@@ -14,7 +14,7 @@ from journeystats.llm.mixing import cycled_weights, mix_sources
 from journeystats.llm.quality import judge_quality
 from journeystats.llm.queries import packed
 from journeystats.llm.simhash import near_duplicates
-from journeystats.llm.tables import apply_decisions, materialize, row_key
+from journeystats.llm.tables import apply_decisions, mark_rows, materialize
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +35,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw sources by weight up to 150% of all words; a document drawn twice becomes two rows."""
     mixed = mix_sources(docs, cycled_weights(docs, (3, 1, 2)), budget=1.5, max_repeats=2)
-    drawn = materialize(mixed.where("copies > 0").select("row_key", "copies").distinct(), "drawn")
-    rows = docs.withColumn("__row_key", row_key("doc_id", "text")).join(drawn, F.col("__row_key") == drawn["row_key"])
-    return rows.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), drawn["copies"]))).select(*[docs[c] for c in docs.columns])
+    drawn = mixed.where("copies > 0").select("row_key", F.lit(True).alias("__once"), (F.col("copies") > 1).alias("__twice"))
+    copies = F.when(F.col("__twice"), F.array(F.lit(1), F.lit(2))).when(F.col("__once"), F.array(F.lit(1)))
+    return mark_rows(docs, drawn).withColumn("__copy", F.explode(copies)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

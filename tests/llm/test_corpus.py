@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from journeystats.llm import chat, html_text, language, packing, quality, secret_scan, simhash, warc
 from journeystats.llm.exact_dedup import exact_duplicates
 from journeystats.llm.mixing import cycled_weights, mix_sources
-from journeystats.llm.tables import apply_decisions
+from journeystats.llm.tables import apply_decisions, mark_rows, row_key
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, row_key string, size int"  # the last two clash with inner names
 
@@ -398,3 +398,26 @@ def test_tiny_documents_fill_whole_sequences(spark):
     docs = spark.createDataFrame([(i, "a b" if i % 9 == 0 else None) for i in range(9000)], "doc_id long, text string").coalesce(1)
     sums = [r[1] for r in packed(docs).groupBy("sequence_id").agg(F.sum("length")).collect()]
     assert all((n & (n - 1)) == 0 for n in sums) and sums.count(2048) >= 5
+
+
+def test_marks_reach_the_rows_of_many_files_without_moving_them(spark, tmp_path, capsys):
+    n = 70_000  # more rows in a file than one bitmap has bits
+    ids = spark.range(0, n, 1, 1).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'x' AS row_key")
+    ids.unionByName(ids.selectExpr("doc_id + 100000 AS doc_id", "text", "row_key")).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    chosen = F.col("doc_id") % 7 == 0
+    keys = docs.where(chosen | (F.col("doc_id") == 5)).select(row_key("doc_id", "text").alias("row_key"), chosen.alias("seventh"), (F.col("doc_id") == 5).alias("fifth"))
+    marked = mark_rows(docs, keys)
+    assert marked.columns == ["doc_id", "text", "row_key", "seventh", "fifth"] and marked.count() == 2 * n
+    assert marked.where((F.col("seventh") != chosen) | (F.col("fifth") != (F.col("doc_id") == 5))).isEmpty()
+    capsys.readouterr()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table of decisions were large
+    try:
+        decisions = docs.select(row_key("doc_id", "text").alias("row_key"), (~chosen).alias("kept"))
+        rest = apply_decisions(docs, decisions)
+        rest.explain()
+        assert rest.where(chosen).isEmpty() and rest.count() == marked.where("not seventh").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
