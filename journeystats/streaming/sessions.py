conversion_durations_stream: shuffle only visitors' days, in as many partitions as the session asks for

Symptom: The streamed durations shuffled more than the session table they read, and their state took far more disk than the table.
Evidence: 96 MB were shuffled for 93 MB of sessions (560,000 visitors), 52 MB of it on the way to the aggregation by visitor. The stream's own session ignored spark.sql.shuffle.partitions as set at run time, so 200 partitions exchanged blocks of a few rows and each kept two databases, 1.7 GB in the local folder. Three dates per visitor travelled beside the days they follow from, and reading a table of one batch shuffled it again.
Fix: The stream takes over the session's partition count. The three dates are worked out from the collected days after the aggregation. A table that consists of one part is read as it is. The state has a new form, so the default stream starts in a new folder; a checkpoint folder of your own from before cannot be continued.
Effect: at 1 GB of input CPU 721 -> 650 s, shuffle 0.88 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 84 -> 34 MB; at 6 GB of input CPU 2531 -> 2599 s, shuffle 6.04 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.19 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 34 MB; with hot keys, at 1 GB of input CPU 679 -> 736 s, shuffle 0.75 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 84 -> 34 MB.

@@ -28,9 +28,10 @@ SUBJECT = f"{VISITOR} STRING, time BIGINT, transaction INT, devices ARRAY<STRING
 
 def visitor_subjects(days: DataFrame) -> DataFrame:
     """One subject per visitor from the visitor's different ``day``, ``device`` and ``bought``."""
-    held = days.groupBy(VISITOR).agg(
-        F.min("day").alias("first"), F.max("day").alias("last"), F.min(F.when(F.col("bought"), F.col("day"))).alias("purchase"),
-        F.collect_list(F.struct("day", "device", "bought")).alias("days"),
+    # Only the days are shuffled and kept as state; the three dates follow from them.
+    held = days.groupBy(VISITOR).agg(F.collect_list(F.struct("day", "device", "bought")).alias("days")).select(
+        VISITOR, "days", F.array_min("days.day").alias("first"), F.array_max("days.day").alias("last"),
+        F.array_min(F.transform("days", lambda d: F.when(d["bought"], d["day"]))).alias("purchase"),
     )
 
     def devices(those):
@@ -96,7 +97,9 @@ def _subjects(live: DataFrame) -> DataFrame:
 
 def read_durations(spark: SparkSession, table: str) -> DataFrame:
     """The durations table as of the last batch."""
-    return _subjects(_live(spark, table)).select(VISITOR, "time", "transaction", F.explode("devices").alias("device"))
+    live = _live(spark, table)
+    once = live.select("part").distinct().count() == 1  # a single part holds each visitor once
+    return (live if once else _subjects(live)).select(VISITOR, "time", "transaction", F.explode("devices").alias("device"))
 
 
 def compact_durations(spark: SparkSession, table: str) -> None:
@@ -114,8 +117,8 @@ def conversion_durations_stream(spark: SparkSession, base: str, checkpoint: str
     """The time-to-first-purchase table, maintained incrementally from the session shards under ``base``."""
     source = table_path(base, "ga_sessions")
     key = source_key(source)
-    checkpoint = checkpoint or work_dir(spark, "streams", "visitor-durations", key, "checkpoint")
-    table = table or work_dir(spark, "streams", "visitor-durations", key, "table")
+    checkpoint = checkpoint or work_dir(spark, "streams", "visitor-day-lists", key, "checkpoint")
+    table = table or work_dir(spark, "streams", "visitor-day-lists", key, "table")
     update_durations(spark, source, checkpoint, table)
     compact_durations(spark, table)
     return read_durations(spark, table)

@@ -12,6 +12,7 @@ from journeystats.operators import clickstream as cs
 from journeystats.sources import current_version, overwrite_table, read_csv, read_sessions, write_csv_folder
 from journeystats.streaming import exposures as es
 from journeystats.streaming import sessions as ss
+from journeystats.streaming.state import with_rocksdb
 from tests.conftest import hit, session, sessions_df
 
 
@@ -97,6 +98,35 @@ def test_visitors_are_updated_without_python(spark, capsys):
     assert "Aggregate" in plan and not any(step in plan for step in ("Python", "Pandas", "Arrow"))
 
 
+def test_only_the_days_of_a_visitor_are_shuffled(spark, capsys):
+    ss.visitor_subjects(spark.createDataFrame([("a", 3, "mobile", False)], "fullvisitorid string, day int, device string, bought boolean")).explain()
+    plan = capsys.readouterr().out
+    assert "partial_collect_list" in plan and "partial_min" not in plan and "partial_max" not in plan
+
+
+def test_table_of_one_batch_is_read_without_a_shuffle(spark, capsys):
+    folder, work = tempfile.mkdtemp(prefix="shards-"), tempfile.mkdtemp(prefix="stream-")
+    bought = [hit(1, "t1", 5)]
+    rows = [session(None, "20230101", None), session(None, "20230103", "mobile", bought), session(None, "20230103", "mobile", bought),
+            session("a", "20230102", None), session("a", "20230102", "tablet"), session("b", None)]
+    sessions_df(spark, rows).write.parquet(f"{folder}/ga_sessions_0.parquet")
+    ss.update_durations(spark, f"{folder}/ga_sessions*", f"{work}/ck", f"{work}/t")
+    found = ss.read_durations(spark, f"{work}/t")
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert Counter(map(tuple, found.collect())) == Counter([(None, 2, 1, "mobile"), ("a", 0, 0, None), ("a", 0, 0, "tablet")])
+    # A later batch makes the earlier rows of its visitors outdated.
+    sessions_df(spark, [session("a", "20230107", "desktop")]).write.parquet(f"{folder}/ga_sessions_1.parquet")
+    ss.update_durations(spark, f"{folder}/ga_sessions*", f"{work}/ck", f"{work}/t")
+    assert Counter(map(tuple, ss.read_durations(spark, f"{work}/t").collect())) == Counter([(None, 2, 1, "mobile"), ("a", 5, 0, "desktop")])
+
+
+def test_stream_uses_the_partition_count_of_its_session(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "3")
+    assert with_rocksdb(own).conf.get("spark.sql.shuffle.partitions") == "3"
+
+
 def test_exposure_stream_restart_counts_each_id_once(spark):
     folder = tempfile.mkdtemp(prefix="log-")
     rows = [
