survival_comparison: compute the subjects of a survival curve once

Symptom: Kaplan-Meier curves read the shuffled session days twice per curve, so the comparison of two curves read more from the shuffle than its input holds.
Evidence: 93 MB of sessions gave 54 MB written to the shuffle and 137 MB read from it. The row for time 0 came from a second aggregation over the event table, for which Spark computed all subjects again.
Fix: Each row of the event table, one per day, now brings its own empty row for time 0, and the sum by time that was there already merges them. All curves built on the event table gain from it.
Effect: at 1 GB of input CPU 511 -> 404 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1765 -> 1264 s, shuffle 3.44 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 479 -> 374 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -44,10 +44,10 @@ def event_table(subjects: DataFrame, duration: str = "time", event: str = "trans
         F.count(F.lit(1)).alias("removed"),
         F.sum(F.when(F.col(event) == 1, 1).otherwise(0)).cast("long").alias("observed"),
     )
-    groups = cells.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where("_n > 0")
-    zero = groups.select(*by, F.lit(0).cast("long").alias("time"), F.lit(0).cast("long").alias("removed"),
-                         F.lit(0).cast("long").alias("observed"))
-    table = cells.unionByName(zero).groupBy(*by, "time").agg(
+    # Every cell brings an empty one for time 0. A second pass over the cells would compute the subjects again.
+    none = F.lit(0).cast("long")
+    own, zero = F.struct("time", "removed", "observed"), F.struct(none.alias("time"), none.alias("removed"), none.alias("observed"))
+    table = cells.select(*by, F.inline(F.array(own, zero))).groupBy(*by, "time").agg(
         F.sum("removed").cast("long").alias("removed"), F.sum("observed").cast("long").alias("observed")
     )
     w = _segment_window(by)

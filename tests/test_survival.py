@@ -52,6 +52,22 @@ def test_curve_reaches_zero_and_event_table(spark):
         assert b["at_risk"] == a["at_risk"] - a["removed"]
 
 
+def test_event_table_of_odd_rows(spark):
+    rows = [(None, 3, 1), (None, None, 0), ("a", 0, 1), ("a", 0, None), ("a", 0, 1), ("b", 2, 0)]
+    subjects = spark.createDataFrame(rows, "device string, time bigint, transaction int")
+    found = sv.event_table(subjects, by=["device"]).select("device", "time", "removed", "observed", "entrance", "at_risk")
+    assert {tuple(r) for r in found.collect()} == {
+        (None, 0, 0, 0, 1, 1), (None, 3, 1, 1, 0, 1), (None, None, 1, 0, 0, 2),
+        ("a", 0, 3, 2, 3, 3), ("b", 0, 0, 0, 1, 1), ("b", 2, 1, 0, 0, 1),
+    }
+    assert sv.event_table(subjects.where("device = 'c'")).isEmpty()
+
+
+def test_subjects_are_computed_once(spark):
+    plan = sv.kaplan_meier(_subjects(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1
+
+
 def test_logrank(spark):
     r = sv.logrank_test(_subjects(spark), group="device").first()
     assert r["statistic"] == pytest.approx(16.792941, abs=1e-5)
