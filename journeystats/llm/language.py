op5_language_id: count letter runs of a few texts at a time

Symptom: Identifying languages spent most of its CPU time in Python, counting letter runs.
Evidence: 249 CPU seconds a GB over 0.51 GB of documents, 213 of them in Python. Counts of 256 texts at once made arrays of up to tens of MB, several for each step, which fell out of the processor's cache. The letters of each text were counted as well, although only their presence matters.
Fix: The same counts are made for 16 texts at a time and used right away, in fewer passes. The runs, their hashes and the model stay as they were.
Effect: at 0.6 GB of input CPU 441 -> 324 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2545 -> 1374 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 43 -> 23 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 288 -> 234 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -21,29 +21,42 @@ FEATURES = 4096
 CENTROIDS = 4
 #: Texts per language whose vectors the centroids are fitted on, about; the document frequencies use all texts.
 SAMPLE_TEXTS = 2000
-#: Texts and characters that are turned into vectors at once.
+#: Texts and characters that are taken from a batch at once.
 TEXTS_AT_ONCE, CHARS_AT_ONCE = 256, 1 << 20
-#: One bit for each code point that is a letter.
+#: Texts whose letter runs are counted at once: so few that what is worked on stays in the processor's cache.
+TEXTS_COUNTED = 16
+#: One bit for each code point that is a letter; small, since it is sent out with the functions below.
 LETTERS = np.packbits(np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000))
+GAP = 32
 
 
-def letter_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of hashed letter runs, a row for each text, and the number of letters in each. Anything but letters is a gap."""
-    texts = [t.lower() for t in texts]
-    codes = np.frombuffer("".join(t + "\n" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
-    letter = np.unpackbits(LETTERS).view(bool)[codes]
-    counts = np.bincount(owner[letter], minlength=len(texts))
-    kept = letter | np.concatenate(([True], letter[:-1]))  # one gap after each run
-    codes, owner = np.where(letter, codes, 32)[kept].astype(np.uint64), owner[kept]
-    found = np.zeros(len(texts) * FEATURES)
-    run = np.zeros(len(codes), np.uint64)
-    for length in range(3):
-        run = run[: len(codes) - length] * np.uint64(0x9E3779B97F4A7C15) + codes[length:] + np.uint64(length + 1)
-        place = (run ^ (run >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(52)
-        same = owner[: len(run)] == owner[length:]
-        found += np.bincount((owner[: len(run)] * FEATURES + place.astype(np.int64))[same], minlength=len(found))
-    return found.reshape(len(texts), FEATURES), counts
+def letter_runs(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Counts of hashed letter runs, a row for each text, and whether each has letters, for a few texts at a time.
+
+    Anything but letters is a gap. Each run of letters has one gap after it, and the first text may also begin with one.
+    """
+    letters = np.unpackbits(LETTERS).view(bool)
+    for start in range(0, len(texts), TEXTS_COUNTED):
+        some = [t.lower() + "\n" for t in texts[start : start + TEXTS_COUNTED]]
+        codes = np.frombuffer("".join(some).encode("utf-32-le", "surrogatepass"), np.uint32).copy()
+        lengths = [len(t) for t in some]
+        letter = letters[codes]
+        codes[~letter] = GAP
+        known = np.logical_or.reduceat(letter, np.cumsum([0, *lengths[:-1]]))
+        kept = letter | np.concatenate(([start == 0], letter[:-1]))
+        codes, row = codes[kept].astype(np.uint64), np.repeat(np.arange(len(some)) * FEATURES, lengths)[kept]
+        found = np.zeros(len(some) * FEATURES, np.int64)
+        run = np.zeros(len(codes), np.uint64)
+        for length in range(3):
+            run = run[: len(codes) - length] * np.uint64(0x9E3779B97F4A7C15)
+            run += codes[length:] + np.uint64(length + 1)
+            place = run >> np.uint64(29)
+            place ^= run
+            place *= np.uint64(0xBF58476D1CE4E5B9)
+            place >>= np.uint64(52)
+            same = row[: len(run)] == row[length:]  # else the run reaches into the next text
+            found += np.bincount((place.view(np.int64) + row[: len(run)])[same], minlength=len(found))
+        yield found.reshape(len(some), FEATURES), known
 
 
 def _chunks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -80,12 +93,12 @@ class LanguageModel:
         self.languages, self.centroids, self.weights = languages, centroids, weights
 
     def classify(self, texts: list[str], max_distance: float) -> Iterator[tuple[str, float]]:
-        counts, letters = letter_runs(texts)
-        cosines = _unit(np.log1p(counts) * self.weights) @ self.centroids.T if self.languages else np.zeros((len(texts), 1))
-        for row, some in zip(cosines, letters, strict=True):
-            best, score = int(row.argmax()), float(min(1.0, row.max()))
-            known = some and self.languages and 1 - score <= max_distance
-            yield (self.languages[best], score) if known else ("und", 0.0)
+        for counts, letters in letter_runs(texts):
+            cosines = _unit(np.log1p(counts) * self.weights) @ self.centroids.T if self.languages else np.zeros((len(counts), 1))
+            for row, some in zip(cosines, letters, strict=True):
+                best, score = int(row.argmax()), float(min(1.0, row.max()))
+                known = some and self.languages and 1 - score <= max_distance
+                yield (self.languages[best], score) if known else ("und", 0.0)
 
 
 def sample_texts(rows: DataFrame) -> DataFrame:
@@ -108,15 +121,15 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         seen, total = np.zeros(FEATURES, np.int64), 0
         for batch in batches:
             for _, texts in _chunks(batch["text"]):
-                counts, _ = letter_runs(texts)
-                seen += (counts > 0).sum(0)
+                for counts, _ in letter_runs(texts):
+                    seen += np.count_nonzero(counts, axis=0)
                 total += len(texts)
         yield pa.RecordBatch.from_arrays([pa.array([seen.astype("<i8").tobytes()]), pa.array([total])], ["counts", "texts"])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in _chunks(batch["text"]):
-                counts = [c.astype("<f4").tobytes() for c in letter_runs(texts)[0]]
+                counts = [c.astype("<f4").tobytes() for rows, _ in letter_runs(texts) for c in rows]
                 yield pa.RecordBatch.from_arrays([batch["lang"].slice(start, len(texts)), pa.array(counts, pa.binary())], ["lang", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -253,6 +253,26 @@ def test_languages_are_recovered(spark):
     assert far.first().lang_pred == "und"
 
 
+def test_letter_runs_are_counted_a_few_texts_at_a_time():
+    texts = ["Ab  c1", "", "!", " é\ud800x", "ΑΣ", "a", "\n\n", "zu Fuß. "] * 9  # made up, with odd characters
+
+    def runs(text, first):
+        symbols = [ord(c) if c.isalpha() else 32 for c in text.lower() + "\n"]
+        symbols = [s for s, before in zip(symbols, [ord("a") if first else 32, *symbols]) if s != 32 or before != 32]
+        for length in (1, 2, 3):
+            for start in range(len(symbols) - length + 1):
+                run = 0
+                for i, symbol in enumerate(symbols[start : start + length]):
+                    run = (run * 0x9E3779B97F4A7C15 + symbol + i + 1) % 2**64
+                yield (run ^ run >> 29) * 0xBF58476D1CE4E5B9 % 2**64 >> 52
+
+    parts = list(language.letter_runs(texts))
+    assert max(len(counts) for counts, _ in parts) <= language.TEXTS_COUNTED < len(texts)
+    found = [{place: n for place, n in enumerate(row) if n} for counts, _ in parts for row in counts.tolist()]
+    assert found == [Counter(runs(text, i == 0)) for i, text in enumerate(texts)]
+    assert [some for _, known in parts for some in known] == [any(map(str.isalpha, text)) for text in texts]
+
+
 def test_copies_enter_the_language_sample_once(spark, monkeypatch):
     monkeypatch.setattr(language, "SAMPLE_TEXTS", 100)
     rows = [(f"text {i}" if i % 2 else "copy", "aa") for i in range(160)]
